@@ -216,3 +216,37 @@ class OrderModel:
             F.round("total_fre_value", 3).cast("double").alias("total_fre_value"),
             "shipping_limit_date",
         )
+
+    # -- true grain: each order, line and review counted once ----------------------------
+    @cached_property
+    def rollup_orders(self) -> DataFrame:
+        """Distinct ``order_id`` of the rollup rows ("kept orders")."""
+        return self.rollup_exact.select("order_id").distinct()
+
+    @cached_property
+    def grain_lines(self) -> DataFrame:
+        """Clean item lines of kept orders whose product has a clean row, each once.
+
+        A semi join on the product keeps a line once even when its product has
+        two clean categories.
+        """
+        products = self.clean.products.select("product_id")
+        return self.clean.items.join(products, "product_id", "left_semi").join(
+            self.rollup_orders, "order_id", "left_semi"
+        )
+
+    @cached_property
+    def review_stats(self) -> DataFrame:
+        """Per order: number and score sum of its distinct clean reviews."""
+        return self.clean.reviews.groupBy("order_id").agg(
+            F.count(F.lit(1)).alias("reviews"),
+            F.sum("review_score").alias("score_sum"),
+        )
+
+    @cached_property
+    def order_revenue(self) -> DataFrame:
+        """Per kept order: exact price total and number of its grain lines."""
+        return self.grain_lines.groupBy("order_id").agg(
+            F.sum(money("price")).cast(TOTAL).alias("revenue"),
+            F.count(F.lit(1)).alias("lines"),
+        )

@@ -19,18 +19,29 @@ RECOMMENDED_SETTINGS = {
 }
 
 
-def shared_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, unique folder for ``purpose`` under the shared checkpoint folder.
+def shared_base(spark: SparkSession) -> str:
+    """The folder the cluster shares for work files.
 
-    The base is ``spark.checkpoint.dir`` (or the context's checkpoint folder),
-    which on a cluster names storage every executor can reach.  Each call gets
-    its own subfolder so concurrent jobs never share output paths.
+    ``spark.checkpoint.dir`` if set, else the context's checkpoint folder, else
+    the warehouse folder (where managed tables live, so shared by definition).
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
-        raise RuntimeError(
-            "no shared folder: set spark.checkpoint.dir to storage all executors can reach"
-        )
-    return f"{base.rstrip('/')}/marketlens/{purpose}-{uuid.uuid4().hex[:12]}"
+        base = spark.conf.get("spark.sql.warehouse.dir")
+    return base.rstrip("/")
+
+
+def shared_folder(spark: SparkSession, purpose: str) -> str:
+    """A new, unique folder for ``purpose`` under the shared work folder.
+
+    Each call gets its own subfolder so concurrent jobs never share paths.
+    """
+    return f"{shared_base(spark)}/marketlens/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Give ``DataFrame.checkpoint`` a folder when the session names none."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{shared_base(spark)}/marketlens/checkpoints")
