@@ -62,8 +62,11 @@ def upsert(
 
     ``resolve`` reduces old and new rows to one row per key; by default a new
     row replaces the old one (``updates`` must then hold one row per key).
-    Keys absent from ``updates`` keep their rows; new keys are inserted.
+    Keys absent from ``updates`` keep their rows; new keys are inserted.  An
+    empty update leaves the table as it is.
     """
+    if updates.isEmpty():
+        return
     updates = updates.withColumn(BUCKET, _bucket(key, buckets))
     try:
         current = spark.read.parquet(path)
