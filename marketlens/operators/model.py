@@ -94,6 +94,20 @@ class OrderModel:
     def from_raw(cls, raw: RawTables) -> "OrderModel":
         return cls(clean_all(raw))
 
+    def shared_tables(self) -> list[DataFrame]:
+        """Tables worth persisting when several marts are built from this model.
+
+        With these kept, every input is scanned and cleaned once: items inside
+        the weighted lines, orders, payments and reviews in their own entries.
+        """
+        return [
+            self.delivered_orders,
+            self.clean.payments,
+            self.clean.reviews,
+            self.weighted_lines,
+            self.rollup_exact,
+        ]
+
     # -- the join chain, row for row -------------------------------------------------
     @cached_property
     def kept_orders(self) -> DataFrame:
@@ -176,7 +190,11 @@ class OrderModel:
 
     @cached_property
     def item_totals(self) -> DataFrame:
-        """Per order: exact price and freight over its lines, and the latest limit."""
+        """Per delivered order: exact price and freight over its lines, latest limit.
+
+        Aggregated from the weighted lines (already partitioned by order), so
+        the item table is cleaned and joined once for all marts.
+        """
         return self.weighted_lines.groupBy("order_id").agg(
             F.sum("price_m").cast(TOTAL).alias("order_price"),
             F.sum("freight_m").cast(TOTAL).alias("order_freight"),

@@ -22,14 +22,14 @@ def publish(spark: SparkSession, sink: TableSink, name: str, df: DataFrame) -> D
 def refresh_all_marts(spark: SparkSession, model: OrderModel, sink: TableSink) -> DataFrame:
     """Build the eleven marts from one model and replace each published table.
 
-    The two tables every mart reads — rollup rows and weighted item lines —
-    are persisted (memory, spilling to disk) for the duration of the refresh, so
-    cleaning and joining run once instead of once per mart; a lost executor's
-    blocks are recomputed from lineage.  Marts are written in publication order
+    The tables the marts share (see :meth:`OrderModel.shared_tables`) are
+    persisted, in memory and spilling to disk, for the duration of the
+    refresh, so each input is cleaned and joined once instead of once per
+    mart; a lost executor's blocks are recomputed from lineage.  Marts are written in publication order
     and a failed write stops the refresh by raising.  Returns one row per mart
     with the row count read back from its table.
     """
-    shared = [model.rollup_exact, model.weighted_lines]
+    shared = model.shared_tables()
     for df in shared:
         df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
