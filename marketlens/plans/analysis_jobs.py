@@ -289,3 +289,18 @@ FROM r JOIN d ON d.order_id = r.order_id JOIN l ON l.order_id = r.order_id"""
 MART_CONSISTENCY_CHECK_SQL = """
 SELECT * FROM (VALUES ('rollup_row_marts', true), ('rollup_counts', true),
                       ('delivered_counts', true), ('revenue_agrees', true)) t(check_name, passed)"""
+
+
+def late_delivery_risk_model(spark: SparkSession, location: str) -> DataFrame:
+    """Train on delivered orders and score every open order's risk of arriving late."""
+    from marketlens.operators import risk
+    from marketlens.sources.tables import read_order_items, read_order_payments, read_products
+
+    features = risk.order_risk_features(
+        read_shop_orders(spark, location),
+        read_order_items(spark, location),
+        read_products(spark, location),
+        read_order_payments(spark, location),
+    )
+    model = risk.train_late_delivery_model(features)
+    return risk.score_open_orders(model, features)
