@@ -78,9 +78,14 @@ def read_table(
     if fmt == "parquet":
         df = spark.read.parquet(path)
     elif fmt == "csv":
-        reader = spark.read.option("header", True).option("encoding", "UTF-8")
+        # Quotes inside quoted fields are doubled (RFC 4180).
+        reader = (
+            spark.read.option("header", True)
+            .option("encoding", "UTF-8")
+            .option("escape", '"')
+        )
         if table == "order_reviews":
-            reader = reader.option("multiLine", True).option("escape", '"')
+            reader = reader.option("multiLine", True)
         df = reader.csv(path)
         # A byte-order mark would otherwise stick to the first header name.
         df = df.toDF(*[c.lstrip("\ufeff") for c in df.columns])
