@@ -140,12 +140,17 @@ def _pipeline() -> Pipeline:
 
 
 def with_class_weights(labelled: DataFrame) -> DataFrame:
-    """Weight rows so late and on-time orders count equally in training."""
-    rate = labelled.agg(F.avg("late").alias("rate"))
-    return labelled.join(F.broadcast(rate), how="left").withColumn(
-        "weight",
-        F.when(F.col("late") == 1.0, 0.5 / F.col("rate")).otherwise(0.5 / (1 - F.col("rate"))),
-    ).drop("rate")
+    """Weight rows so late and on-time orders count equally in training.
+
+    The late rate is one aggregated number, fetched to the driver and used as
+    a literal.
+    """
+    rate = labelled.agg(F.avg("late")).first()[0] or 0.0
+    if rate <= 0.0 or rate >= 1.0:
+        return labelled.withColumn("weight", F.lit(1.0))
+    return labelled.withColumn(
+        "weight", F.when(F.col("late") == 1.0, 0.5 / rate).otherwise(0.5 / (1 - rate))
+    )
 
 
 def train_late_delivery_model(features: DataFrame) -> PipelineModel:
