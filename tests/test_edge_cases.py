@@ -166,3 +166,39 @@ def test_publishing_replaces_earlier_contents(spark, scratch):
     assert [tuple(r) for r in back.collect()] == [(dt.date(2020, 1, 1), 1, 2.5, 2.5)]
     again = publish(spark, sink, "fact_sales_daily", second)
     assert again.count() == 1
+
+
+def test_validation_reports_a_missing_column(spark):
+    from marketlens.operators.cleaning import validate_required_columns
+
+    frames = {
+        "shop_orders": spark.createDataFrame(
+            [("o1", None, "delivered")], "order_id string, customer_id string, order_status string"
+        ),
+        "order_items": spark.createDataFrame([("o1", float("nan"))], "order_id string, price double"),
+        "shop_customers": spark.createDataFrame([("c1",), (None,)], "customer_id string"),
+        "order_payments": spark.createDataFrame([("o1",)], "order_id string"),
+        "order_reviews": spark.createDataFrame(
+            [("o1", "r1", "n/a"), ("o1", "r2", " 5")],
+            "order_id string, review_id string, review_score string",
+        ),
+        "products": spark.createDataFrame([("p1", None)], "product_id string, product_category_name string"),
+    }
+    rows = {(r.table_name, r.column_name): (r.present, r.unusable_rows)
+            for r in validate_required_columns(frames).collect()}
+    assert len(rows) == 23
+    assert rows[("shop_orders", "customer_id")] == (True, 1)
+    assert rows[("shop_orders", "order_approved_at")] == (False, 1)
+    assert rows[("order_items", "price")] == (True, 1)
+    assert rows[("shop_customers", "customer_id")] == (True, 1)
+    assert rows[("order_reviews", "review_score")] == (True, 1)
+    assert rows[("products", "product_category_name")] == (True, 1)
+
+
+def test_catalog_sink_replaces_a_managed_table(spark):
+    from marketlens.sources.sinks import CatalogTableSink
+
+    sink = CatalogTableSink()
+    publish(spark, sink, "mart_probe", spark.range(3).withColumnRenamed("id", "n"))
+    back = publish(spark, sink, "mart_probe", spark.range(2).withColumnRenamed("id", "n"))
+    assert sorted(r.n for r in back.collect()) == [0, 1]
