@@ -3,7 +3,6 @@
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
 
 from marketlens.streaming import orders as order_streams
 from marketlens.streaming import payments, reviews, sales
