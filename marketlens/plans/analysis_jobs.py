@@ -286,9 +286,57 @@ SELECT r.order_id, r.rollup_rows, d.delivered_rows, l.clean_items,
        CAST(round(l.true_price, 2) AS DOUBLE) AS true_price,
        CAST(round(r.reported, 3) AS DOUBLE) AS reported_price
 FROM r JOIN d ON d.order_id = r.order_id JOIN l ON l.order_id = r.order_id"""
-MART_CONSISTENCY_CHECK_SQL = """
-SELECT * FROM (VALUES ('rollup_row_marts', true), ('rollup_counts', true),
-                      ('delivered_counts', true), ('revenue_agrees', true)) t(check_name, passed)"""
+
+
+def _consistency_sql() -> str:
+    """The four laws evaluated on the marts' own statements."""
+    from marketlens.plans import model_jobs as mj
+
+    def rows(stmt: str) -> str:
+        return f"(SELECT count(*) FROM ({stmt}))"
+
+    def total(stmt: str, col: str) -> str:
+        return f"(SELECT sum({col}) FROM ({stmt}))"
+
+    rollup = rows(mj.ORDER_ROLLUP_SQL)
+    delivered = rows(mj.DELIVERED_SQL)
+    daily, cat, seller = (
+        mj.FACT_SALES_DAILY_SQL, mj.PRODUCT_CATEGORY_PERFORMANCE_SQL, mj.SELLER_PERFORMANCE_SQL
+    )
+
+    def close(a, na, b, nb):
+        return f"abs({a} - {b}) <= 0.001 * ({na} + {nb})"
+
+    revenue = (total(daily, "total_revenue"), rows(daily))
+    sales = (total(cat, "total_sales"), rows(cat))
+    seller_rev = (total(seller, "total_revenue"), rows(seller))
+    laws = {
+        "rollup_row_marts": " AND ".join(
+            f"{rows(x)} = {rollup}"
+            for x in (mj.DELIVERY_PERFORMANCE_SQL, mj.ORDER_PAYMENT_BREAKDOWN_SQL,
+                      mj.ORDER_FULFILLMENT_ANALYSIS_SQL)
+        ),
+        "rollup_counts": " AND ".join(
+            f"{total(x, c)} = {rollup}"
+            for x, c in ((daily, "total_orders"), (mj.CUSTOMER_ANALYTICS_SQL, "total_orders"),
+                         (mj.REVIEW_INSIGHTS_SQL, "total_orders"),
+                         (mj.PAYMENT_ANALYTICS_SQL, "total_transactions"))
+        ),
+        "delivered_counts": " AND ".join(
+            f"{total(x, c)} = {delivered}"
+            for x, c in ((mj.PRODUCT_PERFORMANCE_SQL, "total_sales"), (cat, "total_orders"),
+                         (seller, "total_orders"))
+        ),
+        "revenue_agrees": " AND ".join(
+            (close(*revenue, *sales), close(*revenue, *seller_rev), close(*sales, *seller_rev))
+        ),
+    }
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS check_name, ({law}) AS passed" for name, law in laws.items()
+    )
+
+
+MART_CONSISTENCY_CHECK_SQL = _consistency_sql()
 
 
 def late_delivery_risk_model(spark: SparkSession, location: str) -> DataFrame:

@@ -202,3 +202,18 @@ def test_catalog_sink_replaces_a_managed_table(spark):
     publish(spark, sink, "mart_probe", spark.range(3).withColumnRenamed("id", "n"))
     back = publish(spark, sink, "mart_probe", spark.range(2).withColumnRenamed("id", "n"))
     assert sorted(r.n for r in back.collect()) == [0, 1]
+
+
+def test_cleaning_is_idempotent(spark, data_root):
+    from marketlens.operators.cleaning import clean_table
+    from marketlens.sources.tables import load_raw_tables
+
+    raw = load_raw_tables(spark, f"{data_root}/odd")
+    for name, df in raw.items():
+        once = clean_table(df, name)
+        if name == "order_reviews":
+            # Scores are integers after one pass; compare on the parsed rows.
+            twice = clean_table(once.withColumn("review_score", F.col("review_score").cast("string")), name)
+        else:
+            twice = clean_table(once, name)
+        assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0, name
