@@ -48,6 +48,10 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--jdbc-batch-size", type=int, default=10_000)
     parser.add_argument("--jdbc-num-partitions", type=int, default=None)
     parser.add_argument("--jdbc-truncate", action="store_true")
+    parser.add_argument(
+        "--durable", action="store_true",
+        help="checkpoint the shared tables to spark.checkpoint.dir instead of caching them",
+    )
     args = parser.parse_args(argv)
 
     from marketlens.operators.refresh import refresh_all_marts
@@ -55,7 +59,8 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = SparkSession.builder.appName("marketlens-refresh").getOrCreate()
     sink = parse_sink(args.sink, args)
-    result = refresh_all_marts(spark, order_model(spark, args.input, args.format), sink)
+    model = order_model(spark, args.input, args.format)
+    result = refresh_all_marts(spark, model, sink, durable=args.durable)
     for row in result.collect():
         print(f"{row.mart}\t{row.row_count}")
     return 0

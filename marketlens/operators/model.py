@@ -29,8 +29,10 @@ otherwise blow up.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,6 +46,7 @@ from marketlens.operators.joins import (
     join_products,
     join_reviews,
 )
+from marketlens.session import ensure_checkpoint_dir
 from marketlens.sources.tables import RawTables
 
 DELIVERED = "delivered"
@@ -94,6 +97,34 @@ class OrderModel:
     def from_raw(cls, raw: RawTables) -> "OrderModel":
         return cls(clean_all(raw))
 
+    def keep_shared(self, durable: bool = False) -> Callable[[], None]:
+        """Keep the shared tables for a run of several marts; returns a release.
+
+        By default every shared table is persisted (memory, spilling to disk):
+        a lost executor's blocks are recomputed from lineage.  With ``durable``
+        the two large tables the marts read — weighted lines, then rollup rows
+        built from them — are checkpointed to ``spark.checkpoint.dir`` instead,
+        which cuts their lineage, so a lost executor costs a re-read rather
+        than a re-run of the cleaning and joins.
+        """
+        small = self.shared_tables() if not durable else [
+            self.delivered_orders, self.clean.payments, self.clean.reviews
+        ]
+        for df in small:
+            df.persist(StorageLevel.MEMORY_AND_DISK)
+        if durable:
+            ensure_checkpoint_dir(self.delivered_orders.sparkSession)
+            for name in ("item_totals", "rollup_exact", "rollup"):
+                self.__dict__.pop(name, None)
+            self.__dict__["weighted_lines"] = self.weighted_lines.checkpoint(eager=True)
+            self.__dict__["rollup_exact"] = self.rollup_exact.checkpoint(eager=True)
+
+        def release() -> None:
+            for df in small:
+                df.unpersist()
+
+        return release
+
     def shared_tables(self) -> list[DataFrame]:
         """Tables worth persisting when several marts are built from this model.
 

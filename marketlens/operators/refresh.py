@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,25 +18,24 @@ def publish(spark: SparkSession, sink: TableSink, name: str, df: DataFrame) -> D
     return sink.read(spark, name)
 
 
-def refresh_all_marts(spark: SparkSession, model: OrderModel, sink: TableSink) -> DataFrame:
+def refresh_all_marts(
+    spark: SparkSession, model: OrderModel, sink: TableSink, durable: bool = False
+) -> DataFrame:
     """Build the eleven marts from one model and replace each published table.
 
-    The tables the marts share (see :meth:`OrderModel.shared_tables`) are
-    persisted, in memory and spilling to disk, for the duration of the
-    refresh, so each input is cleaned and joined once instead of once per
-    mart; a lost executor's blocks are recomputed from lineage.  Marts are written in publication order
-    and a failed write stops the refresh by raising.  Returns one row per mart
-    with the row count read back from its table.
+    The tables the marts share are kept for the duration of the refresh (see
+    :meth:`OrderModel.keep_shared`; ``durable`` checkpoints the large ones),
+    so each input is cleaned and joined once instead of once per mart.  Marts
+    are written in publication order and a failed write stops the refresh by
+    raising.  Returns one row per mart with the row count read back from its
+    table.
     """
-    shared = model.shared_tables()
-    for df in shared:
-        df.persist(StorageLevel.MEMORY_AND_DISK)
+    release = model.keep_shared(durable)
     try:
         for name, build in MARTS.items():
             sink.write(name, build(model))
     finally:
-        for df in shared:
-            df.unpersist()
+        release()
     counts = [
         sink.read(spark, name).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("mart"), "row_count"

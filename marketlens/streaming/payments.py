@@ -8,8 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.functions.money import TOTAL, half_up, money
 from marketlens.operators.cleaning import clean_table
-from marketlens.streaming.runner import start
-from marketlens.streaming.sales import replace_table
+from marketlens.streaming.runner import replace_table, start
 from marketlens.streaming.sources import stream_table
 
 
@@ -48,14 +47,14 @@ def start_payments_by_type(
         payment_totals_stream(source()),
         f"{checkpoint}/totals",
         "complete",
-        batch_writer=replace_table(f"{output}/totals", lambda df: df),
+        batch_writer=replace_table(f"{output}/totals"),
         available_now=available_now,
     )
     orders = start(
         payment_orders_stream(source()),
         f"{checkpoint}/orders",
         "complete",
-        batch_writer=replace_table(f"{output}/orders", lambda df: df),
+        batch_writer=replace_table(f"{output}/orders"),
         available_now=available_now,
     )
     return totals, orders

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.functions.scores import parse_score
-from marketlens.streaming.runner import start
-from marketlens.streaming.sales import replace_table
+from marketlens.streaming.runner import replace_table, start
 from marketlens.streaming.sources import stream_table
 
 
@@ -76,6 +75,6 @@ def start_review_scores_daily(
         review_scores_daily_stream(reviews),
         checkpoint,
         "complete",
-        batch_writer=replace_table(output, lambda df: df),
+        batch_writer=replace_table(output),
         available_now=available_now,
     )

@@ -41,6 +41,20 @@ def start(
     return writer.start()
 
 
+def replace_table(
+    path: str, shape: Callable[[DataFrame], DataFrame] | None = None
+) -> BatchWriter:
+    """A batch writer replacing the table at ``path`` with each complete result.
+
+    Writing the whole result makes a replayed batch harmless.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        (shape(batch) if shape else batch).write.mode("overwrite").parquet(path)
+
+    return write
+
+
 def finish(*queries: StreamingQuery) -> None:
     """Wait until each query has stopped; re-raise a query's failure."""
     for q in queries:

@@ -11,7 +11,7 @@ from marketlens.functions.time import order_date
 from marketlens.operators.cleaning import clean_table
 from marketlens.operators.model import DELIVERED
 from marketlens.sources.tables import read_table
-from marketlens.streaming.runner import start
+from marketlens.streaming.runner import replace_table, start
 from marketlens.streaming.sources import stream_table
 
 SALES_DAILY_COLUMNS = ["order_date", "item_lines", "revenue"]
@@ -46,15 +46,6 @@ def sales_daily_stream(items: DataFrame, order_dates: DataFrame) -> DataFrame:
     )
 
 
-def replace_table(path: str, shape):
-    """A batch writer that replaces the table at ``path`` with each complete result."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        shape(batch).write.mode("overwrite").parquet(path)
-
-    return write
-
-
 def finish_sales_daily(df: DataFrame) -> DataFrame:
     return df.select("order_date", "item_lines", half_up("revenue_exact", 2).alias("revenue"))
 
@@ -87,5 +78,4 @@ def start_sales_daily(
         "complete",
         batch_writer=replace_table(output, finish_sales_daily),
         available_now=available_now,
-        name=None,
     )

@@ -33,3 +33,17 @@ def test_sink_specs():
     assert jdbc.write_options() == {"batchsize": "500", "truncate": "true", "numPartitions": "4"}
     with pytest.raises(ValueError):
         parse_sink("ftp://nowhere", Args)
+
+
+def test_durable_refresh_publishes_the_same_tables(spark, data_root, scratch):
+    from marketlens.operators.refresh import refresh_all_marts
+    from marketlens.plans.common import order_model
+
+    location = f"{data_root}/odd"
+    cached = ParquetTableSink(os.path.join(scratch, "cached"))
+    durable = ParquetTableSink(os.path.join(scratch, "durable"))
+    refresh_all_marts(spark, order_model(spark, location), cached)
+    refresh_all_marts(spark, order_model(spark, location), durable, durable=True)
+    for name in MARTS:
+        a, b = cached.read(spark, name), durable.read(spark, name)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
