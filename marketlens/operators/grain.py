@@ -177,3 +177,92 @@ def seller_delay_rate(model: OrderModel) -> DataFrame:
         "delayed_lines",
         (F.col("delayed_lines") / F.col("item_lines")).alias("delay_rate"),
     )
+
+
+def seller_scorecard_monthly(model: OrderModel) -> DataFrame:
+    """Per seller and purchase month, at true grain: volume, delays and rating.
+
+    A line belongs to each month of its order's rollup rows.  ``delayed_lines``
+    uses the rule of :func:`seller_delay_rate`; ``avg_rating`` is the mean over
+    the distinct clean reviews of the seller's orders of that month.
+    """
+    orders = model.rollup_exact.select(
+        "order_id", F.trunc("order_purchase_timestamp", "month").cast("date").alias("month")
+    ).distinct()
+    handover = model.rollup_exact.groupBy("order_id").agg(
+        F.max("order_delivered_carrier_date").alias("latest_handover")
+    )
+    lines = (
+        model.grain_lines.join(orders.select("order_id", "month"), "order_id")
+        .join(handover, "order_id")
+        .select(
+            "seller_id",
+            "month",
+            "order_id",
+            money("price").alias("price_m"),
+            (F.col("latest_handover") > F.col("shipping_limit_date")).cast("int").alias("late"),
+        )
+    )
+    per_order = lines.groupBy("seller_id", "month", "order_id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("price_m").cast(TOTAL).alias("revenue"),
+        F.sum("late").alias("late"),
+    )
+    with_reviews = per_order.join(model.review_stats, "order_id", "left")
+    per_month = with_reviews.groupBy("seller_id", "month").agg(
+        F.sum("lines").alias("item_lines"),
+        _rows().alias("orders"),
+        F.sum("revenue").cast(TOTAL).alias("revenue"),
+        F.sum("late").cast("bigint").alias("delayed_lines"),
+        F.sum("reviews").alias("reviews"),
+        F.sum("score_sum").alias("score_sum"),
+    )
+    return per_month.select(
+        "seller_id",
+        "month",
+        "item_lines",
+        "orders",
+        half_up("revenue", 2).alias("revenue"),
+        "delayed_lines",
+        (F.col("delayed_lines") / F.col("item_lines")).alias("delay_rate"),
+        half_up_quotient("score_sum", "reviews", 2).alias("avg_rating"),
+    )
+
+
+def repeat_customer_rate(model: OrderModel, customers: DataFrame, window_days: int = 90) -> DataFrame:
+    """Per cohort (month of a person's first kept order): persons and repeaters.
+
+    A person repeats when a second distinct kept order falls within
+    ``window_days`` days of their first purchase day.  An order's day is its
+    earliest rollup date.  The first day is a per-person minimum joined back
+    on the person, and the orders inside the window are counted per person, so
+    no person's orders are ever gathered into one list.
+    """
+    persons = (
+        customers.select("customer_id", "customer_unique_id")
+        .where(F.col("customer_id").isNotNull() & F.col("customer_unique_id").isNotNull())
+        .distinct()
+    )
+    order_days = model.rollup_exact.groupBy("order_id", "customer_id").agg(
+        F.min("order_date").alias("day")
+    )
+    person_orders = order_days.join(persons, "customer_id").groupBy(
+        "customer_unique_id", "order_id"
+    ).agg(F.min("day").alias("day"))
+    firsts = person_orders.groupBy("customer_unique_id").agg(F.min("day").alias("first_day"))
+    within = (
+        person_orders.join(firsts, "customer_unique_id")
+        .where(F.col("day") <= F.date_add("first_day", window_days))
+        .groupBy("customer_unique_id", "first_day")
+        .agg(_rows().alias("orders_in_window"))
+    )
+    cohorts = within.groupBy(F.trunc("first_day", "month").cast("date").alias("cohort_month")).agg(
+        _rows().alias("customers"),
+        F.sum((F.col("orders_in_window") >= 2).cast("int")).cast("bigint").alias("repeat_customers"),
+    )
+    return cohorts.select(
+        "cohort_month",
+        "customers",
+        "repeat_customers",
+        (F.col("repeat_customers") / F.col("customers")).alias("repeat_rate"),
+    )

@@ -39,6 +39,18 @@ def customer_analytics_person_grain(spark: SparkSession, location: str) -> DataF
     )
 
 
+def seller_scorecard_monthly(spark: SparkSession, location: str) -> DataFrame:
+    """Per seller and purchase month: lines, orders, revenue, delays and rating."""
+    return grain.seller_scorecard_monthly(order_model(spark, location))
+
+
+def repeat_customer_rate(spark: SparkSession, location: str) -> DataFrame:
+    """Per first-purchase month: persons and those with a second order within 90 days."""
+    return grain.repeat_customer_rate(
+        order_model(spark, location), read_shop_customers(spark, location)
+    )
+
+
 def seller_delay_rate(spark: SparkSession, location: str) -> DataFrame:
     """Per seller: share of lines handed to the carrier after their limit."""
     return grain.seller_delay_rate(order_model(spark, location))
@@ -208,6 +220,49 @@ SELECT l.seller_id, count(*) AS item_lines,
        CAST(count(*) FILTER (WHERE h.handover > l.shipping_limit_date) AS DOUBLE) / count(*)
          AS delay_rate
 FROM grain_lines l JOIN handover h ON h.order_id = l.order_id GROUP BY l.seller_id"""
+SELLER_SCORECARD_MONTHLY_SQL = GRAIN_SQL + f"""
+, months AS (
+  SELECT DISTINCT order_id, CAST(date_trunc('month', order_purchase_timestamp) AS DATE) AS month
+  FROM rollup_exact
+), handover AS (
+  SELECT order_id, max(order_delivered_carrier_date) AS handover FROM rollup_exact GROUP BY order_id
+), lines AS (
+  SELECT l.seller_id, m.month, l.order_id, CAST(l.price AS DECIMAL(18,2)) AS price,
+         CAST(h.handover > l.shipping_limit_date AS INTEGER) AS late
+  FROM grain_lines l JOIN months m ON m.order_id = l.order_id
+  JOIN handover h ON h.order_id = l.order_id
+), agg AS (
+  SELECT seller_id, month, count(*) AS item_lines, count(DISTINCT order_id) AS orders,
+         sum(price) AS revenue, sum(late) AS delayed_lines
+  FROM lines GROUP BY seller_id, month
+), revs AS (
+  SELECT so.seller_id, so.month, count(*) AS reviews, sum(r.review_score) AS score_sum
+  FROM (SELECT DISTINCT seller_id, month, order_id FROM lines) so
+  JOIN kept_reviews r ON r.order_id = so.order_id GROUP BY so.seller_id, so.month
+)
+SELECT a.seller_id, a.month, a.item_lines, a.orders, CAST(round(a.revenue, 2) AS DOUBLE) AS revenue,
+       a.delayed_lines, CAST(a.delayed_lines AS DOUBLE) / a.item_lines AS delay_rate,
+       {half_up_sql("r.score_sum", "r.reviews", 2)} AS avg_rating
+FROM agg a LEFT JOIN revs r ON r.seller_id = a.seller_id AND r.month = a.month"""
+REPEAT_CUSTOMER_RATE_SQL = ORDER_MODEL_SQL + """
+, persons AS (
+  SELECT DISTINCT customer_id, customer_unique_id FROM shop_customers
+  WHERE customer_id IS NOT NULL AND customer_unique_id IS NOT NULL
+), order_days AS (
+  SELECT order_id, customer_id, min(order_date) AS day FROM rollup_exact GROUP BY ALL
+), person_orders AS (
+  SELECT p.customer_unique_id, o.order_id, min(o.day) AS day
+  FROM order_days o JOIN persons p ON p.customer_id = o.customer_id GROUP BY ALL
+), per_person AS (
+  SELECT customer_unique_id, min(day) AS first_day,
+         count(*) FILTER (WHERE day <= first_day + INTERVAL 90 DAY) AS n
+  FROM (SELECT *, min(day) OVER (PARTITION BY customer_unique_id) AS first_day FROM person_orders)
+  GROUP BY customer_unique_id
+)
+SELECT CAST(date_trunc('month', first_day) AS DATE) AS cohort_month, count(*) AS customers,
+       count(*) FILTER (WHERE n >= 2) AS repeat_customers,
+       CAST(count(*) FILTER (WHERE n >= 2) AS DOUBLE) / count(*) AS repeat_rate
+FROM per_person GROUP BY ALL"""
 _CATEGORY_SQL = f"""
 , cat AS (
   SELECT product_category_name,

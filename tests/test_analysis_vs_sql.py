@@ -19,6 +19,8 @@ CASES = [
     ("customer_analytics_person_grain", aj.customer_analytics_person_grain,
      aj.CUSTOMER_ANALYTICS_PERSON_GRAIN_SQL),
     ("seller_delay_rate", aj.seller_delay_rate, aj.SELLER_DELAY_RATE_SQL),
+    ("seller_scorecard_monthly", aj.seller_scorecard_monthly, aj.SELLER_SCORECARD_MONTHLY_SQL),
+    ("repeat_customer_rate", aj.repeat_customer_rate, aj.REPEAT_CUSTOMER_RATE_SQL),
     ("category_performance_english", aj.category_performance_english,
      aj.CATEGORY_PERFORMANCE_ENGLISH_SQL),
     ("shipping_cost_analysis_english", aj.shipping_cost_analysis_english,
