@@ -52,3 +52,22 @@ def test_daily_sales_are_in_date_order(spark, data_root):
     dates = [r.order_date for r in rows]
     assert dates == sorted(dates)
     assert len(set(dates)) == len(dates)
+
+
+@pytest.mark.parametrize(
+    "name,job,sql",
+    [c for c in CASES if c[0] in ("order_rollup", "fact_sales_daily", "seller_performance",
+                                  "shipping_cost_analysis", "order_features")],
+    ids=lambda v: v if isinstance(v, str) else "",
+)
+def test_results_do_not_depend_on_session_settings(spark, data_root, name, job, sql):
+    location = f"{data_root}/odd"
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.ansi.enabled", "spark.sql.session.timeZone")}
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        actual = job(spark, location).collect()
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    assert_rows_equal(actual, duckdb_rows(sql, location))
