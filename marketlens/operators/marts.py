@@ -3,7 +3,9 @@
 Seven marts read rollup rows (one per delivered order row, score and payment),
 four read delivered rows (item × payment × review).  The delivered-row marts
 aggregate weighted item lines (see :mod:`marketlens.operators.model`), which
-gives the same numbers without building the fan-out.
+gives the same numbers without building the fan-out; given the model's
+``delivered_totals`` they read one small table of product, category and
+seller totals computed in a single aggregation.
 
 Names are the published table names.  Some are historical and mislead:
 ``total_sales`` is a row count in ``product_performance`` but money in
@@ -25,7 +27,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.money import TOTAL, half_up, half_up_quotient
 from marketlens.functions.time import delay_flag
-from marketlens.operators.model import OrderModel
+from marketlens.operators.model import TOTAL_COLUMNS, OrderModel, delivered_totals
 
 
 
@@ -117,23 +119,20 @@ def order_fulfillment_analysis(rollup_exact: DataFrame) -> DataFrame:
     )
 
 
-def _weighted(weighted_lines: DataFrame, key: str) -> DataFrame:
-    """Delivered-row totals per ``key`` from weighted lines."""
-    return weighted_lines.groupBy(key).agg(
-        F.sum("rows").alias("rows"),
-        F.sum(F.col("price_m") * F.col("rows")).cast(TOTAL).alias("price_sum"),
-        F.sum(F.col("freight_m") * F.col("rows")).cast(TOTAL).alias("freight_sum"),
-        F.sum("score_sum").alias("score_sum"),
-        F.sum("delivery_sum").alias("delivery_sum"),
-    )
+def _weighted(weighted_lines: DataFrame, key: str, totals: DataFrame | None) -> DataFrame:
+    """Delivered-row totals per ``key``: from ``totals`` when given (see
+    :func:`delivered_totals`), else aggregated from the weighted lines."""
+    if totals is None:
+        totals = delivered_totals(weighted_lines, [key])
+    return totals.where(F.col("dimension") == key).select(F.col("key").alias(key), *TOTAL_COLUMNS)
 
 
-def product_performance(weighted_lines: DataFrame) -> DataFrame:
+def product_performance(weighted_lines: DataFrame, totals: DataFrame | None = None) -> DataFrame:
     """Per product: delivered rows, mean price and mean review score.
 
     Means are weighted by the payment and review repetition of the rows.
     """
-    return _weighted(weighted_lines, "product_id").select(
+    return _weighted(weighted_lines, "product_id", totals).select(
         "product_id",
         F.col("rows").alias("total_sales"),
         half_up_quotient("price_sum", "rows", 3, numerator_scale=2).alias("average_price"),
@@ -141,9 +140,9 @@ def product_performance(weighted_lines: DataFrame) -> DataFrame:
     )
 
 
-def product_category_performance(weighted_lines: DataFrame) -> DataFrame:
+def product_category_performance(weighted_lines: DataFrame, totals: DataFrame | None = None) -> DataFrame:
     """Per category: price total, delivered rows and mean price."""
-    return _weighted(weighted_lines, "product_category_name").select(
+    return _weighted(weighted_lines, "product_category_name", totals).select(
         "product_category_name",
         half_up("price_sum", 3).alias("total_sales"),
         F.col("rows").alias("total_orders"),
@@ -151,9 +150,9 @@ def product_category_performance(weighted_lines: DataFrame) -> DataFrame:
     )
 
 
-def seller_performance(weighted_lines: DataFrame) -> DataFrame:
+def seller_performance(weighted_lines: DataFrame, totals: DataFrame | None = None) -> DataFrame:
     """Per seller: delivered rows, price total, mean delivery minutes, mean rating."""
-    return _weighted(weighted_lines, "seller_id").select(
+    return _weighted(weighted_lines, "seller_id", totals).select(
         "seller_id",
         F.col("rows").alias("total_orders"),
         half_up("price_sum", 3).alias("total_revenue"),
@@ -162,12 +161,12 @@ def seller_performance(weighted_lines: DataFrame) -> DataFrame:
     )
 
 
-def shipping_cost_analysis(weighted_lines: DataFrame) -> DataFrame:
+def shipping_cost_analysis(weighted_lines: DataFrame, totals: DataFrame | None = None) -> DataFrame:
     """Per category: mean freight, mean price, freight as a percentage of price.
 
     The percentage is null, not an error, when the category's prices sum to zero.
     """
-    return _weighted(weighted_lines, "product_category_name").select(
+    return _weighted(weighted_lines, "product_category_name", totals).select(
         "product_category_name",
         half_up_quotient("freight_sum", "rows", 3, numerator_scale=2).alias("avg_freight"),
         half_up_quotient("price_sum", "rows", 3, numerator_scale=2).alias("avg_price"),
@@ -181,13 +180,15 @@ def shipping_cost_analysis(weighted_lines: DataFrame) -> DataFrame:
 MARTS: dict[str, Callable[[OrderModel], DataFrame]] = {
     "fact_sales_daily": lambda m: fact_sales_daily(m.rollup_exact),
     "customer_analytics": lambda m: customer_analytics(m.rollup_exact),
-    "product_performance": lambda m: product_performance(m.weighted_lines),
+    "product_performance": lambda m: product_performance(m.weighted_lines, m.delivered_totals),
     "delivery_performance": lambda m: delivery_performance(m.rollup_exact),
     "review_insights": lambda m: review_insights(m.rollup_exact),
     "payment_analytics": lambda m: payment_analytics(m.rollup_exact),
     "order_payment_breakdown": lambda m: order_payment_breakdown(m.rollup_exact),
-    "product_category_performance": lambda m: product_category_performance(m.weighted_lines),
-    "seller_performance": lambda m: seller_performance(m.weighted_lines),
-    "shipping_cost_analysis": lambda m: shipping_cost_analysis(m.weighted_lines),
+    "product_category_performance": lambda m: product_category_performance(
+        m.weighted_lines, m.delivered_totals
+    ),
+    "seller_performance": lambda m: seller_performance(m.weighted_lines, m.delivered_totals),
+    "shipping_cost_analysis": lambda m: shipping_cost_analysis(m.weighted_lines, m.delivered_totals),
     "order_fulfillment_analysis": lambda m: order_fulfillment_analysis(m.rollup_exact),
 }

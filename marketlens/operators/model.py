@@ -83,6 +83,42 @@ def filter_delivered(df: DataFrame) -> DataFrame:
     return df.where(F.col("order_status") == F.lit(DELIVERED))
 
 
+DIMENSIONS = ("product_id", "product_category_name", "seller_id")
+TOTAL_COLUMNS = ["rows", "price_sum", "freight_sum", "score_sum", "delivery_sum"]
+
+
+def delivered_totals(weighted_lines: DataFrame, keys=DIMENSIONS) -> DataFrame:
+    """Delivered-row totals per value of each dimension in ``keys``.
+
+    Returns ``(dimension, key, rows, price_sum, freight_sum, score_sum,
+    delivery_sum)``: delivered rows, exact price and freight sums over them,
+    and their review-score and delivery-second sums.  Several dimensions come
+    from one grouping-sets aggregation: the lines are scanned once and
+    partially aggregated per dimension before a single shuffle.
+    """
+    sums = [
+        F.sum("rows").alias("rows"),
+        F.sum(F.col("price_m") * F.col("rows")).cast(TOTAL).alias("price_sum"),
+        F.sum(F.col("freight_m") * F.col("rows")).cast(TOTAL).alias("freight_sum"),
+        F.sum("score_sum").alias("score_sum"),
+        F.sum("delivery_sum").alias("delivery_sum"),
+    ]
+    keys = list(keys)
+    if len(keys) == 1:
+        return weighted_lines.groupBy(keys[0]).agg(*sums).select(
+            F.lit(keys[0]).alias("dimension"), F.col(keys[0]).alias("key"), *TOTAL_COLUMNS
+        )
+    grouped = weighted_lines.groupingSets([[k] for k in keys], *keys).agg(
+        *sums, *[F.grouping(k).alias(f"_g_{k}") for k in keys]
+    )
+    dimension = F.lit(None).cast("string")
+    for k in reversed(keys):
+        dimension = F.when(F.col(f"_g_{k}") == 0, F.lit(k)).otherwise(dimension)
+    return grouped.select(
+        dimension.alias("dimension"), F.coalesce(*[F.col(k) for k in keys]).alias("key"), *TOTAL_COLUMNS
+    )
+
+
 class OrderModel:
     """Cleaned inputs and the derived tables, each built once per model.
 
@@ -102,25 +138,28 @@ class OrderModel:
 
         By default every shared table is persisted (memory, spilling to disk):
         a lost executor's blocks are recomputed from lineage.  With ``durable``
-        the two large tables the marts read — weighted lines, then rollup rows
-        built from them — are checkpointed to ``spark.checkpoint.dir`` instead,
-        which cuts their lineage, so a lost executor costs a re-read rather
-        than a re-run of the cleaning and joins.
+        the two large tables — weighted lines, then rollup rows built from them
+        — are checkpointed to ``spark.checkpoint.dir`` instead, which cuts
+        their lineage, so a lost executor costs a re-read rather than a re-run
+        of the cleaning and joins.
         """
-        small = self.shared_tables() if not durable else [
-            self.delivered_orders, self.clean.payments, self.clean.reviews
-        ]
-        for df in small:
-            df.persist(StorageLevel.MEMORY_AND_DISK)
-        if durable:
+        if not durable:
+            kept = self.shared_tables()
+            for df in kept:
+                df.persist(StorageLevel.MEMORY_AND_DISK)
+        else:
+            kept = [self.delivered_orders, self.clean.payments, self.clean.reviews]
+            for df in kept:
+                df.persist(StorageLevel.MEMORY_AND_DISK)
             ensure_checkpoint_dir(self.delivered_orders.sparkSession)
-            for name in ("item_totals", "rollup_exact", "rollup"):
+            for name in ("item_totals", "rollup_exact", "rollup", "delivered_totals"):
                 self.__dict__.pop(name, None)
             self.__dict__["weighted_lines"] = self.weighted_lines.checkpoint(eager=True)
             self.__dict__["rollup_exact"] = self.rollup_exact.checkpoint(eager=True)
+            kept.append(self.delivered_totals.persist(StorageLevel.MEMORY_AND_DISK))
 
         def release() -> None:
-            for df in small:
+            for df in kept:
                 df.unpersist()
 
         return release
@@ -128,8 +167,9 @@ class OrderModel:
     def shared_tables(self) -> list[DataFrame]:
         """Tables worth persisting when several marts are built from this model.
 
-        With these kept, every input is scanned and cleaned once: items inside
-        the weighted lines, orders, payments and reviews in their own entries.
+        With these kept, every input is scanned and cleaned once (items inside
+        the weighted lines), and the product, category and seller marts read a
+        small table of totals instead of re-aggregating the lines each.
         """
         return [
             self.delivered_orders,
@@ -137,6 +177,7 @@ class OrderModel:
             self.clean.reviews,
             self.weighted_lines,
             self.rollup_exact,
+            self.delivered_totals,
         ]
 
     # -- the join chain, row for row -------------------------------------------------
@@ -219,6 +260,11 @@ class OrderModel:
             (F.col("p") * F.col("r") * F.col("d")).alias("delivery_sum"),
         )
 
+    @cached_property
+    def delivered_totals(self) -> DataFrame:
+        """Delivered-row totals per product, category and seller (one aggregation)."""
+        return delivered_totals(self.weighted_lines)
+
     @cached_property
     def item_totals(self) -> DataFrame:
         """Per delivered order: exact price and freight over its lines, latest limit.

@@ -71,3 +71,18 @@ def test_results_do_not_depend_on_session_settings(spark, data_root, name, job,
         for k, v in saved.items():
             spark.conf.set(k, v)
     assert_rows_equal(actual, duckdb_rows(sql, location))
+
+
+def test_marts_from_shared_totals_match_sql(spark, data_root):
+    from marketlens.operators.marts import MARTS
+    from marketlens.plans.common import order_model
+
+    location = f"{data_root}/odd"
+    model = order_model(spark, location)
+    for name, sql in (
+        ("product_performance", mj.PRODUCT_PERFORMANCE_SQL),
+        ("product_category_performance", mj.PRODUCT_CATEGORY_PERFORMANCE_SQL),
+        ("seller_performance", mj.SELLER_PERFORMANCE_SQL),
+        ("shipping_cost_analysis", mj.SHIPPING_COST_ANALYSIS_SQL),
+    ):
+        assert_rows_equal(MARTS[name](model).collect(), duckdb_rows(sql, location))
