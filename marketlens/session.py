@@ -11,13 +11,28 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Size shuffle partitions for the largest stage; adaptive execution
-    # coalesces small ones, so erring high is cheap.
-    "spark.sql.shuffle.partitions": "2000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
+PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def recommended_settings(input_bytes: int) -> dict[str, str]:
+    """Settings for a run over ``input_bytes`` of raw tables.
+
+    The largest shuffles (item deduplication and the item joins) carry about
+    the size of the item table, so shuffle partitions are sized for the whole
+    input at 256 MB each; adaptive execution coalesces the partitions of the
+    many smaller shuffles, so erring high is cheap.
+    """
+    partitions = max(200, -(-input_bytes // PARTITION_BYTES))
+    return {**RECOMMENDED_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}
+
 
 def shared_base(spark: SparkSession) -> str:
     """The folder the cluster shares for work files.

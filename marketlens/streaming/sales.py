@@ -59,18 +59,24 @@ def start_sales_daily(
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    clean_orders: DataFrame | None = None,
 ) -> StreamingQuery:
     """Start the streaming daily sales job.
 
-    ``items_folder`` is where order item files land; the orders are read as a
-    static table from ``orders_location`` and re-read per micro-batch, so
-    lines meet the current orders.  The complete per-day result replaces the
+    ``items_folder`` is where order item files land; the orders are a static
+    table re-read per micro-batch, so lines meet the current orders.  By
+    default the raw orders under ``orders_location`` are cleaned on each
+    batch; on large tables pass ``clean_orders``, for instance the cleaned
+    orders a batch job publishes, so a micro-batch only scans their delivered
+    rows' id and purchase date (pruned and filtered at the scan).  The complete per-day result replaces the
     table at ``output`` after each batch; progress and state live in
     ``checkpoint``, so a restart with the same folders resumes where the last
     committed batch ended.
     """
     items = stream_table(spark, items_folder, "order_items", file_glob, max_files_per_trigger)
-    orders = clean_table(read_table(spark, orders_location, "shop_orders"), "shop_orders")
+    orders = clean_orders
+    if orders is None:
+        orders = clean_table(read_table(spark, orders_location, "shop_orders"), "shop_orders")
     result = sales_daily_stream(items, delivered_order_dates(orders))
     return start(
         result,

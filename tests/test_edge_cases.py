@@ -217,3 +217,11 @@ def test_cleaning_is_idempotent(spark, data_root):
         else:
             twice = clean_table(once, name)
         assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0, name
+
+
+def test_recommended_partitions_follow_input_size():
+    from marketlens.session import recommended_settings
+
+    assert recommended_settings(10 * 1024**2)["spark.sql.shuffle.partitions"] == "200"
+    big = int(recommended_settings(100 * 1024**4)["spark.sql.shuffle.partitions"])
+    assert big == 100 * 1024**4 // (256 * 1024**2)

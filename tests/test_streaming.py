@@ -146,3 +146,21 @@ def test_latest_status_never_goes_back_and_alerts_once(spark, scratch):
         spark, folder, alerts_out, os.path.join(scratch, "ck2"), max_files_per_trigger=1))
     alerts = [tuple(r) for r in spark.read.parquet(alerts_out).drop("_bucket").collect()]
     assert alerts == [("o1", 6)]
+
+
+def test_sales_daily_with_published_clean_orders(spark, scratch):
+    from marketlens.operators.cleaning import clean_table
+    from marketlens.sources.tables import read_table
+
+    location = _orders_folder(spark, scratch)
+    published = os.path.join(scratch, "clean_orders")
+    clean_table(read_table(spark, location, "shop_orders"), "shop_orders").write.parquet(published)
+    batches = [[_item("o1", 1, 10.0)], [_item("o2", 1, 2.5), _item("o1", 1, 10.0)]]
+    folder = _land_flat(spark, os.path.join(scratch, "items"), batches, ITEMS_DDL)
+    out = os.path.join(scratch, "out")
+    finish(sales.start_sales_daily(
+        spark, folder, location, out, os.path.join(scratch, "ck"), max_files_per_trigger=1,
+        clean_orders=spark.read.parquet(published),
+    ))
+    rows = sorted(tuple(r) for r in spark.read.parquet(out).collect())
+    assert rows == [(dt.date(2020, 1, 1), 1, 10.0), (dt.date(2020, 1, 2), 1, 2.5)]
