@@ -71,8 +71,14 @@ def read_table(
     fmt: str = "parquet",
     path: str | None = None,
     strict: bool = True,
+    infer_schema: bool = False,
 ) -> DataFrame:
-    """Read one raw table and conform it to its declared layout (see :func:`conform`)."""
+    """Read one raw table and conform it to its declared layout (see :func:`conform`).
+
+    CSV columns are read as text and converted to their declared types by
+    default; ``infer_schema`` lets Spark infer types first (an extra pass over
+    the file), after which declared types still apply.
+    """
     layout = LAYOUTS[table]
     path = path or table_path(location, table, fmt)
     if fmt == "parquet":
@@ -86,6 +92,8 @@ def read_table(
         )
         if table == "order_reviews":
             reader = reader.option("multiLine", True)
+        if infer_schema:
+            reader = reader.option("inferSchema", True)
         df = reader.csv(path)
         # A byte-order mark would otherwise stick to the first header name.
         df = df.toDF(*[c.lstrip("\ufeff") for c in df.columns])

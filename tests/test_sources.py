@@ -82,3 +82,18 @@ def test_parquet_and_csv_give_the_same_marts(spark, data_root, scratch):
         a = sorted(map(tuple, build(parquet_model).collect()))
         b = sorted(map(tuple, build(csv_model).collect()))
         assert a == b, name
+
+
+def test_csv_with_inferred_types_gives_declared_types(spark, scratch):
+    _write(
+        scratch,
+        "order_items.csv",
+        "order_id,order_item_id,product_id,seller_id,shipping_limit_date,price,freight_value\n"
+        "o1,1,p1,s1,2018-01-02 00:00:00,10.5,1\n",
+    )
+    df = read_table(spark, scratch, "order_items", fmt="csv", infer_schema=True)
+    types = dict(df.dtypes)
+    assert types["price"] == "double" and types["order_item_id"] == "int"
+    assert types["freight_value"] == "double"
+    assert types["shipping_limit_date"] == "timestamp_ntz"
+    assert df.first().freight_value == 1.0
