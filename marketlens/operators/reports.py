@@ -172,3 +172,83 @@ def approx_delivery_time_quantiles(model: OrderModel, accuracy: int = 10_000) ->
         F.col("q")[0].alias("p50_minutes"),
         F.col("q")[1].alias("p90_minutes"),
     )
+
+
+def payment_reconciliation(model: OrderModel, payments: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """Per kept order: amount billed (items plus freight) against amount paid.
+
+    Billed sums every clean item line of the order once; paid sums the raw
+    payments with exact repeated rows removed, so two equal vouchers both
+    count (the cleaned payments of the marts would merge them).  ``status`` is
+    ``match`` within ``tolerance``, ``overpaid`` above it (instalment interest
+    shows up here) and ``underpaid`` below it.  Amounts are exact decimals.
+    """
+    items = model.clean.items.join(model.rollup_orders, "order_id", "left_semi").groupBy(
+        "order_id"
+    ).agg(
+        F.count(F.lit(1)).alias("items"),
+        (F.sum(money("price")) + F.sum(money("freight_value"))).cast(TOTAL).alias("billed"),
+    )
+    paid = (
+        payments.where(F.col("payment_value").isNotNull() & ~F.isnan("payment_value"))
+        .join(model.rollup_orders, "order_id", "left_semi")
+        .distinct()
+        .groupBy("order_id")
+        .agg(
+            F.count(F.lit(1)).alias("payments"),
+            F.sum(money("payment_value")).cast(TOTAL).alias("paid"),
+        )
+    )
+    joined = items.join(paid, "order_id", "left").select(
+        "order_id",
+        "items",
+        F.coalesce("payments", F.lit(0)).cast("bigint").alias("payments"),
+        "billed",
+        F.coalesce("paid", F.lit(0).cast(TOTAL)).alias("paid"),
+    )
+    diff = (F.col("paid") - F.col("billed")).cast(TOTAL)
+    return joined.select(
+        "order_id",
+        "items",
+        "payments",
+        half_up("billed", 2).alias("billed"),
+        half_up("paid", 2).alias("paid"),
+        half_up(diff, 2).alias("difference"),
+        F.when(F.abs(diff) <= F.lit(tolerance), "match")
+        .when(diff > 0, "overpaid")
+        .otherwise("underpaid")
+        .alias("status"),
+    )
+
+
+def delivery_time_by_state(model: OrderModel, customers: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per customer state: kept orders and their delivery days.
+
+    An order counts in each state its account is listed with.  Each
+    distinct (order, delivery time) pair of the rollup counts once; the median
+    and 90th percentile are approximate (rank error about ``1/accuracy``).
+    """
+    states = (
+        customers.select("customer_id", "customer_state")
+        .where(F.col("customer_id").isNotNull() & F.col("customer_state").isNotNull())
+        .distinct()
+    )
+    pairs = (
+        model.rollup_exact.select("order_id", "customer_id", "delivery_time")
+        .distinct()
+        .join(states, "customer_id")
+        .select("customer_state", "order_id", "delivery_time")
+        .distinct()
+        .withColumn("days", F.col("delivery_time") / 86400)
+    )
+    per_order = pairs.groupBy("customer_state", "order_id").agg(F.count(F.lit(1)).alias("n"))
+    orders = per_order.groupBy("customer_state").agg(F.count(F.lit(1)).alias("orders"))
+    q = F.percentile_approx("days", [0.5, 0.9], accuracy)
+    stats = pairs.groupBy("customer_state").agg(F.avg("days").alias("avg_delivery_days"), q.alias("q"))
+    return orders.join(stats, "customer_state").select(
+        "customer_state",
+        "orders",
+        "avg_delivery_days",
+        F.col("q")[0].alias("p50_delivery_days"),
+        F.col("q")[1].alias("p90_delivery_days"),
+    )

@@ -77,6 +77,22 @@ def monthly_category_sales(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def payment_reconciliation(spark: SparkSession, location: str) -> DataFrame:
+    """Per kept order: billed (items plus freight) against paid, with a status."""
+    from marketlens.sources.tables import read_order_payments
+
+    return reports.payment_reconciliation(
+        order_model(spark, location), read_order_payments(spark, location)
+    )
+
+
+def delivery_time_by_state(spark: SparkSession, location: str) -> DataFrame:
+    """Per customer state: kept orders, mean and approximate quantiles of delivery days."""
+    return reports.delivery_time_by_state(
+        order_model(spark, location), read_shop_customers(spark, location)
+    )
+
+
 def review_score_by_delay_flag(spark: SparkSession, location: str) -> DataFrame:
     """Rollup rows and mean delivery minutes per delay flag and score."""
     return reports.review_score_by_delay_flag(order_model(spark, location))
@@ -294,6 +310,26 @@ SELECT l.month, l.product_category_name, n.product_category_name_english,
        CAST(round(sum(CAST(l.price AS DECIMAL(18,2))), 2) AS DOUBLE) AS revenue
 FROM lines l LEFT JOIN category_names n ON n.product_category_name = l.product_category_name
 GROUP BY l.month, l.product_category_name, n.product_category_name_english"""
+PAYMENT_RECONCILIATION_SQL = ORDER_MODEL_SQL + """
+, kept AS (SELECT DISTINCT order_id FROM rollup_exact)
+, billed AS (
+  SELECT order_id, count(*) AS items,
+         sum(CAST(price AS DECIMAL(18,2))) + sum(CAST(freight_value AS DECIMAL(18,2))) AS billed
+  FROM clean_items WHERE order_id IN (SELECT order_id FROM kept) GROUP BY order_id
+), paid AS (
+  SELECT order_id, count(*) AS payments, sum(CAST(payment_value AS DECIMAL(18,2))) AS paid
+  FROM (SELECT DISTINCT * FROM order_payments
+        WHERE payment_value IS NOT NULL AND NOT isnan(payment_value)
+          AND order_id IN (SELECT order_id FROM kept))
+  GROUP BY order_id
+)
+SELECT b.order_id, b.items, coalesce(p.payments, 0) AS payments,
+       CAST(round(b.billed, 2) AS DOUBLE) AS billed,
+       CAST(round(coalesce(p.paid, 0), 2) AS DOUBLE) AS paid,
+       CAST(round(coalesce(p.paid, 0) - b.billed, 2) AS DOUBLE) AS difference,
+       CASE WHEN abs(coalesce(p.paid, 0) - b.billed) <= 0.01 THEN 'match'
+            WHEN coalesce(p.paid, 0) - b.billed > 0 THEN 'overpaid' ELSE 'underpaid' END AS status
+FROM billed b LEFT JOIN paid p ON p.order_id = b.order_id"""
 REVIEW_SCORE_BY_DELAY_FLAG_SQL = ORDER_MODEL_SQL + """
 SELECT CASE WHEN order_delivered_carrier_date > shipping_limit_date THEN 'delayed'
             ELSE 'on time' END AS delay_flag,

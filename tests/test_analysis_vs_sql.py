@@ -21,6 +21,7 @@ CASES = [
     ("seller_delay_rate", aj.seller_delay_rate, aj.SELLER_DELAY_RATE_SQL),
     ("seller_scorecard_monthly", aj.seller_scorecard_monthly, aj.SELLER_SCORECARD_MONTHLY_SQL),
     ("repeat_customer_rate", aj.repeat_customer_rate, aj.REPEAT_CUSTOMER_RATE_SQL),
+    ("payment_reconciliation", aj.payment_reconciliation, aj.PAYMENT_RECONCILIATION_SQL),
     ("category_performance_english", aj.category_performance_english,
      aj.CATEGORY_PERFORMANCE_ENGLISH_SQL),
     ("shipping_cost_analysis_english", aj.shipping_cost_analysis_english,
@@ -116,3 +117,29 @@ def test_approx_delivery_time_quantiles(spark, data_root, folder):
         for q, est in ((0.5, r.p50_minutes), (0.9, r.p90_minutes)):
             lo, hi = _exact_quantile(values, q - 0.01), _exact_quantile(values, q + 0.01)
             assert lo <= est <= hi, (c, q, lo, est, hi)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_delivery_time_by_state(spark, data_root, folder):
+    location = f"{data_root}/{folder}"
+    got = {r.customer_state: r for r in aj.delivery_time_by_state(spark, location).collect()}
+    pairs = duckdb_rows(
+        ORDER_MODEL_SQL
+        + """, states AS (SELECT DISTINCT customer_id, customer_state FROM shop_customers
+                         WHERE customer_id IS NOT NULL AND customer_state IS NOT NULL)
+        SELECT DISTINCT s.customer_state, r.order_id, r.delivery_time
+        FROM (SELECT DISTINCT order_id, customer_id, delivery_time FROM rollup_exact) r
+        JOIN states s ON s.customer_id = r.customer_id""",
+        location,
+    )
+    by_state = {}
+    for state, order_id, t in pairs:
+        by_state.setdefault(state, []).append((order_id, t / 86400))
+    assert set(got) == set(by_state)
+    for state, rows in by_state.items():
+        r = got[state]
+        days = [d for _, d in rows]
+        assert r.orders == len({o for o, _ in rows})
+        assert math.isclose(r.avg_delivery_days, sum(days) / len(days), rel_tol=1e-9)
+        for q, est in ((0.5, r.p50_delivery_days), (0.9, r.p90_delivery_days)):
+            assert _exact_quantile(days, q - 0.01) <= est <= _exact_quantile(days, q + 0.01)
