@@ -43,7 +43,6 @@ from marketlens.operators.joins import (
     join_customers_orders,
     join_order_items,
     join_payments,
-    join_products,
     join_reviews,
 )
 from marketlens.session import ensure_checkpoint_dir
@@ -192,7 +191,15 @@ class OrderModel:
 
     @cached_property
     def categorised_lines(self) -> DataFrame:
-        return join_products(self.order_lines, self.clean.products)
+        """Order rows × item lines × category of the line's product.
+
+        The same rows as joining the categories onto :attr:`order_lines`, but
+        items meet products first (:attr:`lines`), so orders, lines, payments
+        and reviews all join on one ``order_id`` partitioning instead of
+        shuffling the joined rows by product and back.
+        """
+        cols = self.order_lines.columns + ["product_category_name"]
+        return self.kept_orders.join(self.lines, "order_id", "inner").select(*cols)
 
     @cached_property
     def paid_lines(self) -> DataFrame:

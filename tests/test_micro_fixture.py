@@ -76,3 +76,13 @@ def test_results_do_not_depend_on_partitioning(spark, model):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert before == after
+
+
+def test_join_operators_match_the_model_chain(model):
+    from marketlens.operators.joins import join_payments, join_products, join_reviews
+
+    categorised = join_products(model.order_lines, model.clean.products)
+    assert sorted(map(tuple, categorised.collect())) == sorted(map(tuple, model.categorised_lines.collect()))
+    assert categorised.columns == model.categorised_lines.columns
+    reviewed = join_reviews(join_payments(categorised, model.clean.payments), model.clean.reviews)
+    assert sorted(map(tuple, reviewed.collect())) == sorted(map(tuple, model.reviewed_lines.collect()))
