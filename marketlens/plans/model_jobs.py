@@ -1,4 +1,8 @@
-"""Jobs exposing the shared model tables: joins, features, rollup and marts."""
+"""Jobs exposing the shared model tables: joins, features, rollup and marts.
+
+Each of the eleven mart jobs publishes its table under its own name (in a fresh
+shared folder) and returns what the table holds.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from marketlens.functions.time import delay_flag
 from marketlens.operators import marts
 from marketlens.operators.features import add_order_features as with_order_features
+from marketlens.operators.refresh import publish
 from marketlens.plans.common import ORDER_MODEL_SQL, cents_sql, half_up_sql, order_model
+from marketlens.session import shared_folder
+from marketlens.sources.sinks import ParquetTableSink
 
 
 def join_customers_orders(spark: SparkSession, location: str) -> DataFrame:
@@ -65,59 +72,77 @@ def feature_delay_flag(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def _published(spark: SparkSession, name: str, mart: DataFrame) -> DataFrame:
+    """Publish ``mart`` as table ``name`` under a fresh shared folder; return its rows."""
+    table = publish(spark, ParquetTableSink(shared_folder(spark, "marts")), name, mart)
+    # Daily sales are read back in date order, as they were written.
+    return table.orderBy("order_date") if name == "fact_sales_daily" else table
+
+
 def fact_sales_daily(spark: SparkSession, location: str) -> DataFrame:
     """Daily sales mart, in date order."""
-    return marts.fact_sales_daily(order_model(spark, location).rollup_exact)
+    mart = marts.fact_sales_daily(order_model(spark, location).rollup_exact)
+    return _published(spark, "fact_sales_daily", mart)
 
 
 def customer_analytics(spark: SparkSession, location: str) -> DataFrame:
     """Customer mart: rollup rows and mean review score per account."""
-    return marts.customer_analytics(order_model(spark, location).rollup_exact)
+    mart = marts.customer_analytics(order_model(spark, location).rollup_exact)
+    return _published(spark, "customer_analytics", mart)
 
 
 def product_performance(spark: SparkSession, location: str) -> DataFrame:
     """Product mart: delivered rows, mean price and mean score per product."""
-    return marts.product_performance(order_model(spark, location).weighted_lines)
+    mart = marts.product_performance(order_model(spark, location).weighted_lines)
+    return _published(spark, "product_performance", mart)
 
 
 def delivery_performance(spark: SparkSession, location: str) -> DataFrame:
     """Delivery mart: minutes to delivery and carrier delay flag per rollup row."""
-    return marts.delivery_performance(order_model(spark, location).rollup_exact)
+    mart = marts.delivery_performance(order_model(spark, location).rollup_exact)
+    return _published(spark, "delivery_performance", mart)
 
 
 def review_insights(spark: SparkSession, location: str) -> DataFrame:
     """Review mart: rollup rows and mean delivery minutes per score."""
-    return marts.review_insights(order_model(spark, location).rollup_exact)
+    mart = marts.review_insights(order_model(spark, location).rollup_exact)
+    return _published(spark, "review_insights", mart)
 
 
 def payment_analytics(spark: SparkSession, location: str) -> DataFrame:
     """Payment mart: rows, billed, paid and mean payment per payment type."""
-    return marts.payment_analytics(order_model(spark, location).rollup_exact)
+    mart = marts.payment_analytics(order_model(spark, location).rollup_exact)
+    return _published(spark, "payment_analytics", mart)
 
 
 def order_payment_breakdown(spark: SparkSession, location: str) -> DataFrame:
     """Payment breakdown mart: order, type and value per rollup row."""
-    return marts.order_payment_breakdown(order_model(spark, location).rollup_exact)
+    mart = marts.order_payment_breakdown(order_model(spark, location).rollup_exact)
+    return _published(spark, "order_payment_breakdown", mart)
 
 
 def product_category_performance(spark: SparkSession, location: str) -> DataFrame:
     """Category mart: price total, delivered rows and mean price per category."""
-    return marts.product_category_performance(order_model(spark, location).weighted_lines)
+    mart = marts.product_category_performance(order_model(spark, location).weighted_lines)
+    return _published(spark, "product_category_performance", mart)
 
 
 def seller_performance(spark: SparkSession, location: str) -> DataFrame:
     """Seller mart: delivered rows, revenue, mean delivery minutes, mean rating."""
-    return marts.seller_performance(order_model(spark, location).weighted_lines)
+    mart = marts.seller_performance(order_model(spark, location).weighted_lines)
+    return _published(spark, "seller_performance", mart)
 
 
 def shipping_cost_analysis(spark: SparkSession, location: str) -> DataFrame:
     """Freight mart: mean freight, mean price and freight share per category."""
-    return marts.shipping_cost_analysis(order_model(spark, location).weighted_lines)
+    mart = marts.shipping_cost_analysis(order_model(spark, location).weighted_lines)
+    return _published(spark, "shipping_cost_analysis", mart)
 
 
 def order_fulfillment_analysis(spark: SparkSession, location: str) -> DataFrame:
     """Fulfilment mart: approval, shipping and delivery minutes per rollup row."""
-    return marts.order_fulfillment_analysis(order_model(spark, location).rollup_exact)
+    mart = marts.order_fulfillment_analysis(order_model(spark, location).rollup_exact)
+    return _published(spark, "order_fulfillment_analysis", mart)
 
 
 # DuckDB statements stating each result from its definition, over views named
