@@ -140,7 +140,9 @@ def product_performance(weighted_lines: DataFrame, totals: DataFrame | None = No
     )
 
 
-def product_category_performance(weighted_lines: DataFrame, totals: DataFrame | None = None) -> DataFrame:
+def product_category_performance(
+    weighted_lines: DataFrame, totals: DataFrame | None = None
+) -> DataFrame:
     """Per category: price total, delivered rows and mean price."""
     return _weighted(weighted_lines, "product_category_name", totals).select(
         "product_category_name",
@@ -189,6 +191,8 @@ MARTS: dict[str, Callable[[OrderModel], DataFrame]] = {
         m.weighted_lines, m.delivered_totals
     ),
     "seller_performance": lambda m: seller_performance(m.weighted_lines, m.delivered_totals),
-    "shipping_cost_analysis": lambda m: shipping_cost_analysis(m.weighted_lines, m.delivered_totals),
+    "shipping_cost_analysis": lambda m: shipping_cost_analysis(
+        m.weighted_lines, m.delivered_totals
+    ),
     "order_fulfillment_analysis": lambda m: order_fulfillment_analysis(m.rollup_exact),
 }

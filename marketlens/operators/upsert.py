@@ -73,7 +73,9 @@ def upsert(
     except AnalysisException:
         current = None
     if current is None:
-        merged = resolve(updates.drop(BUCKET)).withColumn(BUCKET, _bucket(key, buckets)) if resolve else updates
+        merged = updates
+        if resolve is not None:
+            merged = resolve(updates.drop(BUCKET)).withColumn(BUCKET, _bucket(key, buckets))
     else:
         touched = updates.select(BUCKET).distinct()
         # The touched-bucket list has at most ``buckets`` rows: safe to broadcast.

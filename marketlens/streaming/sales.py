@@ -68,10 +68,10 @@ def start_sales_daily(
     default the raw orders under ``orders_location`` are cleaned on each
     batch; on large tables pass ``clean_orders``, for instance the cleaned
     orders a batch job publishes, so a micro-batch only scans their delivered
-    rows' id and purchase date (pruned and filtered at the scan).  The complete per-day result replaces the
-    table at ``output`` after each batch; progress and state live in
-    ``checkpoint``, so a restart with the same folders resumes where the last
-    committed batch ended.
+    rows' id and purchase date (pruned and filtered at the scan).  The
+    complete per-day result replaces the table at ``output`` after each
+    batch; progress and state live in ``checkpoint``, so a restart with the
+    same folders resumes where the last committed batch ended.
     """
     items = stream_table(spark, items_folder, "order_items", file_glob, max_files_per_trigger)
     orders = clean_orders
