@@ -40,21 +40,30 @@ def sales_daily_order_grain(model: OrderModel) -> DataFrame:
     ).orderBy("order_date")
 
 
-def _per_group_reviews(model: OrderModel, group: str) -> DataFrame:
+def _per_group_order(model: OrderModel, group: str) -> DataFrame:
+    """Per (``group`` value, order): the order's lines in the group and their revenue.
+
+    One row per distinct pair, so the later per-group steps reuse it instead
+    of deduplicating the pairs again.
+    """
+    return model.grain_lines.groupBy(group, "order_id").agg(
+        _rows().alias("lines"),
+        F.sum(money("price")).cast(TOTAL).alias("revenue"),
+    )
+
+
+def _per_group_reviews(model: OrderModel, per_order: DataFrame, group: str) -> DataFrame:
     """Per ``group`` value: reviews and score sum over the distinct orders of its lines."""
-    orders = model.grain_lines.select(group, "order_id").distinct()
-    return orders.join(model.review_stats, "order_id").groupBy(group).agg(
+    return per_order.select(group, "order_id").join(model.review_stats, "order_id").groupBy(
+        group
+    ).agg(
         F.sum("reviews").alias("reviews"),
         F.sum("score_sum").alias("score_sum"),
     )
 
 
-def _per_group_lines(model: OrderModel, group: str) -> DataFrame:
+def _per_group_lines(per_order: DataFrame, group: str) -> DataFrame:
     """Per ``group`` value: lines, distinct orders and exact revenue of its lines."""
-    per_order = model.grain_lines.groupBy(group, "order_id").agg(
-        _rows().alias("lines"),
-        F.sum(money("price")).cast(TOTAL).alias("revenue"),
-    )
     return per_order.groupBy(group).agg(
         F.sum("lines").alias("item_lines"),
         _rows().alias("orders"),
@@ -64,8 +73,9 @@ def _per_group_lines(model: OrderModel, group: str) -> DataFrame:
 
 def product_performance_item_grain(model: OrderModel) -> DataFrame:
     """Per product: lines, orders, mean line price, mean score of the orders' reviews."""
-    lines = _per_group_lines(model, "product_id")
-    reviews = _per_group_reviews(model, "product_id")
+    per_order = _per_group_order(model, "product_id")
+    lines = _per_group_lines(per_order, "product_id")
+    reviews = _per_group_reviews(model, per_order, "product_id")
     return lines.join(reviews, "product_id", "left").select(
         "product_id",
         "item_lines",
@@ -77,9 +87,10 @@ def product_performance_item_grain(model: OrderModel) -> DataFrame:
 
 def seller_performance_item_grain(model: OrderModel) -> DataFrame:
     """Per seller: lines, orders, revenue, mean delivery minutes per order, mean rating."""
-    lines = _per_group_lines(model, "seller_id")
-    reviews = _per_group_reviews(model, "seller_id")
-    seller_orders = model.grain_lines.select("seller_id", "order_id").distinct()
+    per_order = _per_group_order(model, "seller_id")
+    lines = _per_group_lines(per_order, "seller_id")
+    reviews = _per_group_reviews(model, per_order, "seller_id")
+    seller_orders = per_order.select("seller_id", "order_id")
     deliveries = model.rollup_exact.select("order_id", "delivery_time").distinct()
     delivery = seller_orders.join(deliveries, "order_id").groupBy("seller_id").agg(
         (F.avg("delivery_time") / 60).alias("avg_delivery_minutes")
