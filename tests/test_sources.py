@@ -97,3 +97,14 @@ def test_csv_with_inferred_types_gives_declared_types(spark, scratch):
     assert types["freight_value"] == "double"
     assert types["shipping_limit_date"] == "timestamp_ntz"
     assert df.first().freight_value == 1.0
+
+
+def test_table_stored_as_a_folder_of_part_files(spark, data_root, scratch):
+    location = f"{data_root}/sf0.001"
+    spark.read.parquet(f"{location}/order_items.parquet").repartition(4).write.parquet(
+        os.path.join(scratch, "order_items.parquet")
+    )
+    single = read_table(spark, location, "order_items")
+    parts = read_table(spark, scratch, "order_items")
+    assert parts.columns == single.columns
+    assert parts.exceptAll(single).count() == 0 and single.exceptAll(parts).count() == 0
