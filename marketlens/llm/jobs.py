@@ -7,8 +7,22 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import decontamination, language, line_dedup, packing, simhash
+from marketlens.llm import (
+    decontamination,
+    language,
+    line_dedup,
+    line_quality,
+    packing,
+    page_text,
+    repeated_passages,
+    secret_scan,
+    sharding,
+    simhash,
+)
 from marketlens.llm.common import materialise, read_table
+from marketlens.session import shared_folder
+
+SHARDS = 16
 
 
 def tokenizer_path() -> str:
@@ -59,3 +73,59 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
     """All documents without the lines that their sources repeat from page to page."""
     return line_dedup.drop_boilerplate_lines(read_table(spark, folder, "documents"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard of every document, out of 16 of equal size, and its place there."""
+    rows = materialise(sharding.measured_documents(read_table(spark, folder, "documents")), "measured")
+    totals = materialise(sharding.slot_totals(rows), "slot-totals")
+    maps = shared_folder(spark, "slot-map")
+    sharding.save_slot_map(sharding.edit_slot_map(totals, SHARDS), maps, version=1)
+    placed = sharding.place_records(
+        rows, totals, sharding.load_slot_map(spark, maps), ["doc_id", "text_crc32", "size"]
+    )
+    return placed.select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        F.col("position").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"),
+        "virtual_slot",
+    )
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in every document: counts of the known forms, and where all spans lie."""
+    found = secret_scan.find_secrets(read_table(spark, folder, "documents"))
+    known = F.filter("spans", lambda s: s["kind"] < secret_scan.KINDS.index(secret_scan.RANDOM))
+    kinds = F.transform("spans", lambda s: s["kind"])
+    counts = [
+        (F.size(kinds) - F.size(F.array_remove(kinds, i))).cast("long").alias(f"n_{kind}")
+        for i, kind in enumerate(secret_scan.KINDS)
+    ]
+    return found.select(
+        "doc_id",
+        *counts[:-1],
+        F.sha2(secret_scan.written(known), 256).alias("base_sha256"),
+        secret_scan.written(F.col("spans")).alias("spans"),
+        counts[-1],
+    )
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Word and line statistics of every document, and whether the quality rules keep it."""
+    return line_quality.judge_documents(read_table(spark, folder, "documents"))
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page and its length."""
+    found = page_text.extract_main_text(read_table(spark, folder, "pages"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 400-byte strings that occur elsewhere."""
+    rows = repeated_passages.remove_repeated_passages(read_table(spark, folder, "documents"))
+    return rows.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -12,24 +12,21 @@ def line_hash(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
-def boilerplate_lines(pages: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
-    """(site, lines): hashes of the lines on more than ``max_ratio`` of a site's pages.
-
-    ``pages`` has columns site and text.  Equal texts of one site count as one page, so
-    that a page served under many addresses doesn't turn its own text into boilerplate.
-    A line must also be on ``min_pages`` pages.  A site's list holds fewer than its mean
-    number of lines a page divided by ``max_ratio``.
+def common_lines(pages: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
+    """(site, common): the lines on more than ``max_ratio`` of a site's pages.
+
+    ``pages`` has columns site, page and lines; page is a hash of the text and lines an
+    array of line hashes.  Equal texts of one site count as one page, so that a page served
+    under many addresses doesn't turn its own text into boilerplate.  A line must also be on
+    ``min_pages`` pages.  A site's array holds fewer lines than its mean page has, divided
+    by ``max_ratio``.
     """
-    page = F.xxhash64("text").alias("page")
-    lines = F.array_distinct(F.transform(F.split("text", "\n"), line_hash))
-    on_page = pages.dropna(subset=["text"]).select("site", page, F.explode(lines).alias("line"))
-    seen = on_page.where(F.col("line") != line_hash(F.lit(""))).groupBy("site", "line").agg(
-        F.countDistinct("page").alias("n")
-    )
-    totals = pages.groupBy(F.col("site").alias("of")).agg(F.countDistinct(F.xxhash64("text")).alias("pages"))
+    on_page = pages.select("site", "page", F.explode(F.array_distinct("lines")).alias("line"))
+    seen = on_page.groupBy("site", "line").agg(F.countDistinct("page").alias("n"))
+    totals = pages.groupBy(F.col("site").alias("of")).agg(F.countDistinct("page").alias("pages"))
     often = seen.where(F.col("n") >= min_pages).join(totals, F.col("site").eqNullSafe(F.col("of")))
     often = often.where(F.col("n") > max_ratio * F.col("pages"))
-    return often.groupBy("site").agg(F.collect_list("line").alias("lines"))
+    return often.groupBy("site").agg(F.collect_list("line").alias("common"))
 
 
 def drop_boilerplate_lines(
@@ -46,8 +43,13 @@ def drop_boilerplate_lines(
     Lines are compared as 64-bit hashes within a site.  A chance match matters only with
     one of a site's few boilerplate lines.
     """
-    pages = documents.select(F.col(site).alias("site"), "text")
-    common = materialise(boilerplate_lines(pages, max_ratio, min_pages), "boilerplate")
+    lines = F.transform(F.split("text", "\n"), line_hash)
+    pages = documents.dropna(subset=["text"]).select(
+        F.col(site).alias("site"),
+        F.xxhash64("text").alias("page"),
+        F.array_remove(lines, line_hash(F.lit(""))).alias("lines"),
+    )
+    common = materialise(common_lines(pages, max_ratio, min_pages), "boilerplate")
     common = common.toDF("__site", "__lines")
     kept = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("__lines", line_hash(line)))
     text = F.when(F.col("__lines").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
