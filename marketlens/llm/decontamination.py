@@ -16,7 +16,9 @@ MIN_SIMILARITY = 0.8
 # Windows as similar as MIN_SIMILARITY differ in about 10 of 64 bits, seldom in over 20.
 MAX_BITS = 20
 # Items searched in one pass over the documents.
-ITEMS_PER_PASS = 20_000
+ITEMS_PER_PASS = 5_000
+FILTER_SIZE = 1 << 22
+BLOCK_BITS = 8
 MARKS = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 FOUND = pa.list_(
     pa.struct(
@@ -30,9 +32,13 @@ def normal_words(text: str) -> list[bytes]:
     return text.lower().encode("utf-8", "replace").translate(None, MARKS).split()
 
 
-def simhash(hashes: np.ndarray) -> int:
-    bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(0, dtype=np.int64)
-    return int(np.packbits(2 * bits > len(hashes), bitorder="little").view("<u8")[0])
+def window_prints(hashes: np.ndarray, first: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """SimHash of each run of ``size`` hashes from ``first`` on."""
+    bits = np.unpackbits(hashes.astype("<u8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
+    ones = np.zeros((len(hashes) + 1, 64), np.int32)
+    np.cumsum(bits, axis=0, out=ones[1:])
+    common = 2 * (ones[first + size] - ones[first]) > size[:, None]
+    return np.packbits(common, axis=1, bitorder="little").view("<u8").ravel()
 
 
 class ItemIndex:
@@ -50,56 +56,79 @@ class ItemIndex:
         self.counts = [Counter(s.tolist()) for s in items]
         self.sizes = np.unique([len(s) for s in items if len(s)]).astype(int)
         self.known = np.unique(np.concatenate([np.zeros(0, np.uint64), *items]))
-        # One table for each of max_bits + 1 blocks of bits: fingerprints that differ in
-        # max_bits or fewer are equal in one block at least.
-        edges = np.linspace(0, 64, max_bits + 2).astype(int)
-        self.blocks = [(int(a), (1 << int(b - a)) - 1) for a, b in zip(edges, edges[1:])]
-        self.prints = [simhash(s) if len(s) else 0 for s in items]
-        self.tables: list[dict[int, set[int]]] = [defaultdict(set) for _ in self.blocks]
-        for item, value in enumerate(self.prints):
-            if len(items[item]):
-                for table, (shift, mask) in zip(self.tables, self.blocks):
-                    table[value >> shift & mask].add(item)
-
-    def shingles(self, numbers: list[int]) -> np.ndarray:
+        # Tells most other shingles apart by their last bits, before the exact look-up.
+        self.maybe = np.zeros(FILTER_SIZE, bool)
+        self.maybe[self.known & np.uint64(FILTER_SIZE - 1)] = True
+        lengths = np.array([len(s) for s in items], np.int64)
+        self.totals, self.filled = lengths, np.flatnonzero(lengths)
+        lengths = lengths[self.filled]
+        self.prints = window_prints(np.concatenate([np.zeros(0, np.uint64), *items]), np.cumsum(lengths) - lengths, lengths)
+        # Fingerprints that differ in max_bits or fewer differ in their part of those bits, or
+        # fewer, in one block at least.  For each value of a block: the items near it.
+        value = np.arange(1 << BLOCK_BITS, dtype=np.uint64)[:, None]
+        self.shifts = range(0, 64, BLOCK_BITS)
+        self.tables = [
+            np.bitwise_count(value ^ (self.prints >> np.uint64(shift) & np.uint64(len(value) - 1))) <= max_bits // len(self.shifts)
+            for shift in self.shifts
+        ]
+
+    def shingles(self, numbers: np.ndarray | list[int]) -> np.ndarray:
         """Hash of each run of SHINGLE_WORDS words, given as numbers; 0 is an unknown word."""
         n = max(0, len(numbers) - SHINGLE_WORDS + 1)
-        word, mixed = np.array(numbers, np.uint64), np.zeros(n, np.uint64)
+        word, mixed = np.asarray(numbers, np.uint64), np.zeros(n, np.uint64)
         for i, factor in enumerate(self.factors):
             mixed = (mixed ^ (word[i : i + n] * factor)) * np.uint64(0x9E3779B97F4A7C15)
             mixed ^= mixed >> np.uint64(29)
         return mixed
 
-    def near(self, value: int) -> set[int]:
-        """All items whose fingerprint differs from ``value`` in max_bits or fewer."""
-        found = set().union(*(t.get(value >> shift & mask, ()) for t, (shift, mask) in zip(self.tables, self.blocks)))
-        return {item for item in found if (value ^ self.prints[item]).bit_count() <= self.max_bits}
+    def near(self, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(place in ``prints``, item) of all pairs that differ in max_bits or fewer."""
+        found = np.zeros((len(prints), len(self.prints)), bool)
+        for table, shift in zip(self.tables, self.shifts):
+            found |= table[prints >> np.uint64(shift) & np.uint64((1 << BLOCK_BITS) - 1)]
+        window, item = np.nonzero(found)
+        close = np.bitwise_count(prints[window] ^ self.prints[item]) <= self.max_bits
+        return window[close], self.filled[item[close]]
 
     def search(self, text: str) -> list[dict]:
         """The best window for each item that the text holds."""
         words = normal_words(text)
-        hashes = self.shingles(list(map(self.numbers.get, words, repeat(0))))
-        if not hashes.size or not self.known.size:
+        numbers = np.fromiter(map(self.numbers.get, words, repeat(0)), np.uint64, len(words))
+        hashes = self.shingles(numbers)
+        at = np.flatnonzero(self.maybe[hashes & np.uint64(FILTER_SIZE - 1)])
+        if not at.size:
             return []
-        place = np.minimum(np.searchsorted(self.known, hashes), len(self.known) - 1)
-        shared = np.r_[0, np.cumsum(self.known[place] == hashes)]
-        if not shared[-1]:
+        place = np.minimum(np.searchsorted(self.known, hashes[at]), len(self.known) - 1)
+        at = at[self.known[place] == hashes[at]]
+        if at.size < self.min_similarity * min(self.sizes[0], len(hashes)):
             return []
-        best: dict[int, tuple] = {}
-        for size in self.sizes:
+        shared = np.zeros(len(hashes) + 1, np.int64)
+        shared[at + 1] = 1
+        shared = np.cumsum(shared)
+        windows = []
+        for size in np.unique(np.minimum(self.sizes, len(hashes))):
             # A window as similar as asked for shares that part of its shingles with an item.
-            within = shared[size:] - shared[:-size] if size < len(shared) else shared[-1:]
-            for first in np.flatnonzero(within >= self.min_similarity * min(size, len(hashes))):
-                window = hashes[first : first + size]
-                counts = None
-                for item in self.near(simhash(window)):
-                    counts = counts or Counter(window.tolist())
-                    other = self.counts[item]
-                    both = sum(min(n, other[s]) for s, n in counts.items())
-                    similarity = both / (len(window) + other.total() - both)
-                    if similarity >= self.min_similarity:
-                        found = (similarity, -int(first), int(len(window)) + SHINGLE_WORDS - 1)
-                        best[item] = max(best.get(item, found), found)
+            within = shared[size:] - shared[:-size]
+            first = np.flatnonzero(within >= self.min_similarity * size)
+            windows.append(np.stack([first, np.full(first.size, size), within[first]]))
+        first, size, within = np.concatenate(windows, axis=1)
+        if not first.size:
+            return []
+        begin, end = first.min(), (first + size).max()
+        window, item = self.near(window_prints(hashes[begin:end], first - begin, size))
+        total = self.totals[item]
+        most = np.minimum(within[window], total) / np.maximum(size[window], total)
+        best: dict[int, tuple] = {}
+        for i in np.lexsort((first[window], -most)):
+            at, found = int(window[i]), int(item[i])
+            if most[i] < max(self.min_similarity, best.get(found, (0,))[0]):
+                continue
+            shingles, other = Counter(hashes[first[at] : first[at] + size[at]].tolist()), self.counts[found]
+            both = sum(min(n, other[s]) for s, n in shingles.items())
+            similarity = both / (int(size[at]) + other.total() - both)
+            if similarity >= self.min_similarity:
+                place = (similarity, -int(first[at]), int(size[at]) + SHINGLE_WORDS - 1)
+                best[found] = max(best.get(found, place), place)
         return [
             {"item": item, "first_word": -first, "n_words": n, "similarity": similarity}
             for item, (similarity, first, n) in sorted(best.items())
@@ -140,7 +169,7 @@ def find_benchmark_items(
     null and empty texts hold nothing.  Items of fewer than five words say too little to be
     found and are passed over.
 
-    Items are searched in passes of about 20,000, which bounds what each task holds.
+    Items are searched in passes of about 5,000, which bounds what each task holds.
     """
     item_type = benchmark.schema["item_id"].dataType
     found = documents.where("false").select(

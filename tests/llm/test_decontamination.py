@@ -1,5 +1,7 @@
 import random
 
+import numpy as np
+
 from marketlens.llm.decontamination import ItemIndex, drop_contaminated, find_benchmark_items, normal_words
 from tests.llm.rows import documents, odd_documents
 
@@ -40,9 +42,10 @@ def test_finds_planted_items_and_nothing_else(spark):
 def test_index_returns_all_within_the_radius():
     rng = random.Random(5)
     index = ItemIndex([made_up(rng, rng.randint(15, 60)) for _ in range(200)], max_bits=12)
-    for _ in range(300):
-        value = index.prints[rng.randrange(200)] ^ sum(1 << b for b in rng.sample(range(64), rng.randint(0, 16)))
-        assert index.near(value) == {i for i, p in enumerate(index.prints) if (p ^ value).bit_count() <= 12}
+    prints = [int(p) for p in index.prints]
+    near = [rng.choice(prints) ^ sum(1 << b for b in rng.sample(range(64), rng.randint(0, 16))) for _ in range(300)]
+    found = set(zip(*(x.tolist() for x in index.near(np.array(near, np.uint64)))))
+    assert found == {(i, k) for i, v in enumerate(near) for k, p in enumerate(prints) if (p ^ v).bit_count() <= 12}
 
 
 def test_every_exact_passage_of_the_tables(spark, data_root):
