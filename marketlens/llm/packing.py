@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -16,45 +18,69 @@ from marketlens.llm.common import materialise
 WINDOW = 4096
 END_OF_DOCUMENT = 2
 # Words whose token ids a worker remembers; it starts anew beyond that.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 500_000
 TRAILING_MARKS = ",.!?;:*#$%&|"
-# Special tokens may touch other words, and only Python splits at these four controls:
-# the tokenizer sees texts with such marks whole.
-SEEN_WHOLE = ("<|", "\x1c", "\x1d", "\x1e", "\x1f")
+WORD_END = "</w>"
+# Special tokens may touch other words, only Python splits at these four controls, and it
+# alone lower-cases a final sigma: the tokenizer sees texts with such marks whole.
+SEEN_WHOLE = ("<|", "\x1c", "\x1d", "\x1e", "\x1f", "Σ")
 # Pieces of one length are numbered in this many groups, so that a very common length
 # doesn't end up in one task.
 RANK_GROUPS = 256
 
 
+def whole_word_encoding(vocabulary: dict[str, int]) -> tiktoken.Encoding:
+    """The merges of a vocabulary whose last tokens of a word end in ``</w>``.
+
+    Ids are in merge order there, so the same merges can be read as ranks.  A zero byte
+    stands for the end of a word.  Encodes single words of letters, several times faster
+    than the tokenizer that the vocabulary comes from.
+    """
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    byte = {chr(c): b for c, b in zip([*printable, *range(256, 256 + len(others))], [*printable, *others])}
+    ranks = {}
+    for token, number in vocabulary.items():
+        letters = token.removesuffix(WORD_END) or token
+        if all(c in byte for c in letters):
+            ranks[bytes(byte[c] for c in letters) + bytes(letters != token)] = number
+    return tiktoken.Encoding("words", pat_str=r"[^\x00]+\x00", mergeable_ranks=ranks, special_tokens={})
+
+
 class WordTokens(dict):
-    """Little-endian 32-bit token ids of words, for tokenizers that split at white space.
+    """Little-endian 32-bit token ids of words, remembered from text to text.
 
-    Splitting a word from its trailing marks and lower-casing it first lets many words
-    share an entry.  That is done only for tokenizers that themselves ignore case and
-    separate letters from marks, which the constructor finds out.
+    If the tokenizer ignores case and splits at white space and between letters and marks,
+    which the constructor finds out, words are looked up one by one; their lower-case letters
+    and trailing marks then have entries of their own.  Any other tokenizer reads whole texts.
     """
 
     def __init__(self, path: str):
         super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task a core
         self.tokenizer = Tokenizer.from_file(path)
-        self.by_word = self._same("One two\n\tTHREE, l'été... x")
-        self.folds = self.by_word and self._ids("Abc,.") == self._ids("abc") + self._ids(",.")
+        self.by_word = all(
+            self._ids(text) == b"".join(map(self._ids, parts))
+            for text, parts in (("One two\n\tl'été... x", ["one", "two", "l'été...", "x"]), ("Abc,.", ["abc", ",."]))
+        )
+        if self.by_word and f"a{WORD_END}" in (vocabulary := self.tokenizer.get_vocab(with_added_tokens=False)):
+            words = whole_word_encoding(vocabulary)
+            self._word = lambda word: array("I", words.encode_ordinary(word + "\0")).tobytes()
+        else:
+            self._word = self._ids
 
     def _ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def _same(self, text: str) -> bool:
-        return self._ids(text) == b"".join(map(self._ids, text.split()))
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def __missing__(self, word: str) -> bytes:
         letters = word.rstrip(TRAILING_MARKS)
-        lower = letters.lower()
         # Below U+0250 letters are composed and lower-cased alike everywhere.
-        if self.folds and lower != word and letters.isalpha() and max(letters) < "ɐ":
+        if not letters.isalpha() or not (letters.isascii() or max(letters) < "ɐ"):
+            ids = self._ids(word)
+        elif (lower := letters.lower()) != word:
             ids = self[lower] + (self[word[len(letters) :]] if len(letters) < len(word) else b"")
         else:
-            ids = self._ids(word)
+            ids = self._word(word)
         self[word] = ids
         return ids
 
@@ -63,7 +89,7 @@ class WordTokens(dict):
             return self._ids(text)
         if len(self) > REMEMBERED_WORDS:
             self.clear()
-        return b"".join(map(self.__getitem__, text.split()))
+        return b"".join(map(self.__getitem__, text.lower().split()))
 
 
 _tokens: dict[str, WordTokens] = {}

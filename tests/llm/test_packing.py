@@ -52,13 +52,20 @@ def test_round_trip_and_padding(spark, data_root, tokenizer):
 
 def test_words_encode_as_whole_texts_do(tokenizer):
     tokens = packing.WordTokens(jobs.tokenizer_path())
-    assert tokens.by_word and tokens.folds
+    assert tokens.by_word and tokens._word != tokens._ids
     texts = ["It's THE dog's, isn't it?", "don't.'s ...end", "ÉTÉ, İstanbul ǅ ß ẞ", "été, x", "a b c d\u0085e"]
     texts += ["<|endoftext|> x<|startoftext|>", "1234.5 ab12 \x00 \x1c x", "ΟΔΟΣ ΟΔΟΣ, Σ.", "日本語 text", "​x​ y", "😀!! 😀"]
     for text in texts:
         assert np.frombuffer(tokens.of(text), "<u4").tolist() == ids_of(tokenizer, text)[:-1], text
 
 
+def test_every_word_of_the_tables(spark, data_root, tokenizer):
+    texts = [r.text for r in spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("text").collect()]
+    tokens = packing.WordTokens(jobs.tokenizer_path())
+    for text, expected in zip(texts, tokenizer.encode_batch(texts, add_special_tokens=False)):
+        assert tokens.of(text) == np.array(expected.ids, "<u4").tobytes()
+
+
 def test_fullest_window_matches_a_full_search():
     rng = random.Random(6)
     for _ in range(200):
