@@ -16,7 +16,7 @@ UNDETERMINED = "und"
 # Letter trigrams are counted in this many hashed buckets, which bounds the model.
 BUCKETS = 1 << 15
 # Code points scored at once.
-CHUNK = 1 << 21
+CHUNK = 1 << 19
 # Cost of changing language between two words, in nats.
 SWITCH_PENALTY = 12.0
 # A language is a candidate for a script that holds at least this share of its letters.
@@ -221,13 +221,13 @@ IDENTIFIED = pa.struct([("lang", pa.string()), ("score", pa.float64()), ("spans"
 def identify_texts(texts: list[str], model: LanguageModel, penalty: float = SWITCH_PENALTY) -> pa.Array:
     """One IDENTIFIED struct for each text."""
     languages, n = len(model.languages), len(texts)
-    parts = [(begin, Words.of(part)) for begin, part in chunks(texts)] if languages else []
-    if not any(w.first.size for _, w in parts):
+    parts = []
+    for begin, part in chunks(texts) if languages else ():
+        words = Words.of(part)  # its trigrams are many times the size of the scores
+        parts.append((begin + words.text, words.start, words.length, model.word_scores(words)))
+    if not any(part[0].size for part in parts):
         return pa.array([{"lang": UNDETERMINED, "score": 0.0, "spans": []}] * n, IDENTIFIED)
-    scores = np.concatenate([model.word_scores(w) for _, w in parts])
-    text = np.concatenate([begin + w.text for begin, w in parts])
-    start = np.concatenate([w.start for _, w in parts])
-    length = np.concatenate([w.length for _, w in parts])
+    text, start, length, scores = (np.concatenate(column) for column in zip(*parts))
     del parts
     label = best_paths(scores, text, penalty)
     letters = np.bincount(text * languages + label, length, n * languages).reshape(n, languages)
