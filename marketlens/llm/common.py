@@ -11,6 +11,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+# Rows that Spark sends to a Python worker at once; its default suits short values.
+TEXTS_PER_BATCH = 2000
+
+
+def send_few_texts(spark: SparkSession) -> None:
+    """Lower the session's Arrow batches so that a batch of long texts fits a worker's memory."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= TEXTS_PER_BATCH:
+        spark.conf.set(setting, TEXTS_PER_BATCH)
+
+
 def materialise(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once to the cluster's shared folder and return it as read back.
 
@@ -19,6 +30,7 @@ def materialise(df: DataFrame, purpose: str) -> DataFrame:
     a join only below ``spark.sql.autoBroadcastJoinThreshold``.
     """
     spark = df.sparkSession
+    send_few_texts(spark)
     path = shared_folder(spark, purpose)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)

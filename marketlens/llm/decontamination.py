@@ -11,6 +11,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.llm.common import send_few_texts
+
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 # Windows as similar as MIN_SIMILARITY differ in about 10 of 64 bits, seldom in over 20.
@@ -147,6 +149,7 @@ def held_items(text: Column, index: ItemIndex) -> Column:
 
 def indexed_items(benchmark: DataFrame, max_bits: int, min_similarity: float) -> Iterator[tuple[list, ItemIndex]]:
     """(item ids, index) for passes of at most ITEMS_PER_PASS items or so."""
+    send_few_texts(benchmark.sparkSession)
     items = benchmark.select("item_id", "text").dropna(subset=["text"]).distinct()
     passes = -(-items.count() // ITEMS_PER_PASS)
     for number in range(passes):

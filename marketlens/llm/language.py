@@ -11,6 +11,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.llm.common import send_few_texts
+
 UNDETERMINED = "und"
 
 # Letter trigrams are counted in this many hashed buckets, which bounds the model.
@@ -161,6 +163,7 @@ def train(labelled: DataFrame) -> LanguageModel:
     The driver receives one count for each language and bucket: its size depends on the
     number of languages alone.  Without usable rows the model knows no language.
     """
+    send_few_texts(labelled.sparkSession)
     counts = trigram_counts(labelled).toPandas()
     languages = sorted(counts["lang"].unique())
     table = np.zeros((BUCKETS + len(SCRIPTS), len(languages)))
