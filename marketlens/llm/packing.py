@@ -18,7 +18,7 @@ from marketlens.llm.common import materialise
 WINDOW = 4096
 END_OF_DOCUMENT = 2
 # Words whose token ids a worker remembers; it starts anew beyond that.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 150_000
 TRAILING_MARKS = ",.!?;:*#$%&|"
 WORD_END = "</w>"
 # Special tokens may touch other words, only Python splits at these four controls, and it
@@ -224,9 +224,10 @@ def pack_documents(
     themselves.  Every id is in exactly one piece.  A null or empty text is one piece that
     holds the end-of-document id; repeated rows are packed once each.
     """
+    # Every document has a piece; a plain explode would tokenize twice, to filter empty arrays.
     cut = documents.select("doc_id", tokenized_pieces(F.col("text"), tokenizer_path, window).alias("pieces"))
     tokens = F.aggregate("pieces", F.lit(0).cast("long"), lambda total, p: total + p["length"])
-    pieces = cut.select("doc_id", tokens.alias("doc_tokens"), F.explode("pieces").alias("piece")).select(
+    pieces = cut.select("doc_id", tokens.alias("doc_tokens"), F.explode_outer("pieces").alias("piece")).select(
         "doc_id",
         "piece.start",
         "piece.length",
