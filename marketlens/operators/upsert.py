@@ -1,11 +1,13 @@
 """Keyed upserts into a Parquet table, without a table format that offers MERGE.
 
-The table is partitioned by a hash bucket of its key.  A merge reads only the
-buckets the update touches, picks one row per key from the old rows and the
-update, and rewrites exactly those buckets with dynamic partition overwrite.
-The merged rows are checkpointed first, so the write never reads the files it
-replaces; a merge that fails midway leaves the old buckets readable and can
-simply be run again, because picking a winner is idempotent.
+The table is partitioned by a hash bucket of its key, below a partition that
+records the number of buckets, so every merge places a key where earlier ones
+did.  A merge reads only the buckets the update touches, picks one row per key
+from the old rows and the update, and rewrites exactly those buckets with
+dynamic partition overwrite.  The merged rows are staged in the shared work
+folder first, so the write never reads the files it replaces.  The staged rows
+are removed once the table holds them; after a failed write they stay, and the
+merge can be run again, because picking a winner is idempotent.
 """
 
 from __future__ import annotations
@@ -16,8 +18,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.session import ensure_checkpoint_dir
+from marketlens.session import delete_folder, shared_folder
 
+BUCKETS = "_buckets"
 BUCKET = "_bucket"
 
 
@@ -38,18 +41,36 @@ def pick_latest(df: DataFrame, key: str, order: Sequence[Column]) -> DataFrame:
     return best.select(key, *[F.col(f"_best.{c}").alias(c) for c in values]).select(*df.columns)
 
 
-def _bucket(key: str, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+def _placed(df: DataFrame, key: str, buckets: int) -> DataFrame:
+    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+    return df.withColumn(BUCKETS, F.lit(buckets)).withColumn(BUCKET, bucket)
 
 
-def read_keyed(spark: SparkSession, path: str) -> DataFrame | None:
-    """The table at ``path`` without its bucket column, or None if there is none."""
+def _read(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        return spark.read.parquet(path).drop(BUCKET)
+        return spark.read.parquet(path)
     except AnalysisException:
         return None
 
 
+def read_keyed(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path`` without its bucket columns, or None if there is none."""
+    table = _read(spark, path)
+    return None if table is None else table.drop(BUCKETS, BUCKET)
+
+
+def recorded_buckets(table: DataFrame) -> int:
+    """The number of buckets a keyed table was created with."""
+    if BUCKETS not in table.columns:
+        raise ValueError(f"the table records no bucket count in {BUCKETS}; write it anew with upsert")
+    return table.select(BUCKETS).first()[0]
+
+
+def rows_in_buckets(table: DataFrame, numbers: Sequence[int]) -> DataFrame:
+    """Rows of the given buckets; the literal list prunes all other folders from the scan."""
+    return table.where(F.col(BUCKET).isin(list(numbers))).drop(BUCKETS, BUCKET)
+
+
 def upsert(
     spark: SparkSession,
     path: str,
@@ -63,34 +84,32 @@ def upsert(
     ``resolve`` reduces old and new rows to one row per key; by default a new
     row replaces the old one (``updates`` must then hold one row per key).
     Keys absent from ``updates`` keep their rows; new keys are inserted.  An
-    empty update leaves the table as it is.
+    empty update leaves the table as it is.  ``buckets`` applies when the table
+    is created; an existing table keeps its own number.
     """
-    if updates.isEmpty():
+    current = _read(spark, path)
+    if current is not None:
+        buckets = recorded_buckets(current)
+    # At most one number per bucket reaches the driver.
+    touched = [r[0] for r in _placed(updates, key, buckets).select(BUCKET).distinct().collect()]
+    if not touched:
         return
-    updates = updates.withColumn(BUCKET, _bucket(key, buckets))
-    try:
-        current = spark.read.parquet(path)
-    except AnalysisException:
-        current = None
-    if current is None:
-        merged = updates
-        if resolve is not None:
-            merged = resolve(updates.drop(BUCKET)).withColumn(BUCKET, _bucket(key, buckets))
-    else:
-        touched = updates.select(BUCKET).distinct()
-        # The touched-bucket list has at most ``buckets`` rows: safe to broadcast.
-        old = current.join(F.broadcast(touched), BUCKET, "left_semi").select(*updates.columns)
+    merged = updates
+    if current is not None:
+        old = rows_in_buckets(current, touched).select(*updates.columns)
         if resolve is None:
-            kept = old.join(updates.select(key), key, "left_anti")
-            merged = kept.unionByName(updates)
-        else:
-            both = old.unionByName(updates).drop(BUCKET)
-            merged = resolve(both).withColumn(BUCKET, _bucket(key, buckets))
-        ensure_checkpoint_dir(spark)
-        merged = merged.checkpoint(eager=True)
+            old = old.join(updates.select(key), key, "left_anti")
+        merged = old.unionByName(updates)
+    if resolve is not None:
+        merged = resolve(merged)
+    staged = shared_folder(spark, "upsert-staged")
+    _placed(merged, key, buckets).write.parquet(staged)
     (
-        merged.write.mode("overwrite")
+        spark.read.parquet(staged)
+        .repartition(BUCKET)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
+        .partitionBy(BUCKETS, BUCKET)
         .parquet(path)
     )
+    delete_folder(spark, staged)

@@ -21,17 +21,57 @@ RECOMMENDED_SETTINGS = {
 
 PARTITION_BYTES = 256 * 1024 * 1024
 
+# A shuffle has one block per map task and partition; beyond this many partitions
+# the blocks of a large input become too many and too small.
+MAX_PARTITIONS = 20_000
+
 
 def recommended_settings(input_bytes: int) -> dict[str, str]:
     """Settings for a run over ``input_bytes`` of raw tables.
 
     The largest shuffles (item deduplication and the item joins) carry about
     the size of the item table, so shuffle partitions are sized for the whole
-    input at 256 MB each; adaptive execution coalesces the partitions of the
-    many smaller shuffles, so erring high is cheap.
+    input at 256 MB each, up to ``MAX_PARTITIONS``; larger ones spill.  Input
+    splits grow likewise, to at most 1 GB, so that map tasks stay in bounds.
+    Adaptive execution coalesces the partitions of the many smaller shuffles.
     """
-    partitions = max(200, -(-input_bytes // PARTITION_BYTES))
-    return {**RECOMMENDED_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}
+    partitions = min(MAX_PARTITIONS, max(200, -(-input_bytes // PARTITION_BYTES)))
+    split = min(4 * PARTITION_BYTES, max(PARTITION_BYTES, input_bytes // MAX_PARTITIONS))
+    return {
+        **RECOMMENDED_SETTINGS,
+        "spark.sql.files.maxPartitionBytes": str(split),
+        "spark.sql.shuffle.partitions": str(partitions),
+    }
+
+
+def apply_recommended_settings(spark: SparkSession, input_bytes: int) -> None:
+    """Set the recommended settings that the user has not set for this session."""
+    chosen = spark.sparkContext.getConf()
+    for key, value in recommended_settings(input_bytes).items():
+        if not chosen.contains(key):
+            spark.conf.set(key, value)
+
+
+def _file_system(spark: SparkSession, path: str):
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+
+
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files under ``path``."""
+    files, located = _file_system(spark, path)
+    return files.getContentSummary(located).getLength()
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    files, located = _file_system(spark, path)
+    return files.exists(located)
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a work folder that the caller itself got from :func:`shared_folder`."""
+    files, located = _file_system(spark, path)
+    files.delete(located, True)
 
 
 def shared_base(spark: SparkSession) -> str:
@@ -45,6 +85,11 @@ def shared_base(spark: SparkSession) -> str:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
         base = spark.conf.get("spark.sql.warehouse.dir")
+        local_disk = base.startswith(("file:", "/"))
+        if local_disk and not spark.sparkContext.master.startswith("local"):
+            raise ValueError(
+                f"executors may not share {base}: set spark.checkpoint.dir to a folder they all reach"
+            )
     return base.rstrip("/")
 
 

@@ -21,6 +21,7 @@ def start_order_latest_status(
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    buckets: int = 64,
 ) -> StreamingQuery:
     """Upsert each batch of order snapshots into the current-orders table.
 
@@ -31,7 +32,7 @@ def start_order_latest_status(
     orders = stream_table(spark, folder, "shop_orders", file_glob, max_files_per_trigger)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_snapshots(batch.sparkSession, output, batch)
+        upsert_snapshots(batch.sparkSession, output, batch, buckets)
 
     return start(orders, checkpoint, "append", batch_writer=merge, available_now=available_now)
 
@@ -65,12 +66,13 @@ def start_late_delivery_alerts(
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    buckets: int = 64,
 ) -> StreamingQuery:
     """Keep one alert per late order, with its largest lateness, in ``output``."""
     orders = stream_table(spark, folder, "shop_orders", file_glob, max_files_per_trigger)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch.sparkSession, output, _most_late(batch), "order_id", _most_late)
+        upsert(batch.sparkSession, output, _most_late(batch), "order_id", _most_late, buckets)
 
     return start(late_deliveries(orders), checkpoint, "append", batch_writer=merge,
                  available_now=available_now)

@@ -1,10 +1,12 @@
 """The keyed upsert and the pick of one row per key."""
 
+import glob
 import os
 
 from pyspark.sql import functions as F
 
-from marketlens.operators.upsert import pick_latest, read_keyed, upsert
+from marketlens.operators.upsert import pick_latest, read_keyed, rows_in_buckets, upsert
+from marketlens.session import shared_base
 
 DDL = "k string, v int, note string"
 
@@ -47,3 +49,33 @@ def test_empty_update_leaves_the_table(spark, scratch):
     upsert(spark, path, spark.createDataFrame([("a", 1, "x")], DDL), "k", buckets=4)
     upsert(spark, path, spark.createDataFrame([], DDL), "k", buckets=4)
     assert _rows(spark, path) == [("a", 1, "x")]
+
+
+def test_a_table_keeps_its_bucket_count(spark, scratch):
+    path = os.path.join(scratch, "t")
+    rows = [(f"k{i}", i, "old") for i in range(200)]
+    upsert(spark, path, spark.createDataFrame(rows, DDL), "k", buckets=8)
+    for buckets in (16, 4, 8):
+        update = spark.createDataFrame([(f"k{buckets}", -1, "new")], DDL)
+        upsert(spark, path, update, "k", buckets=buckets)
+    got = _rows(spark, path)
+    assert len(got) == len({k for k, _, _ in got}) == 200
+    assert sorted(k for k, _, note in got if note == "new") == ["k16", "k4", "k8"]
+
+
+def test_a_small_update_leaves_other_buckets_alone(spark, scratch):
+    path = os.path.join(scratch, "t")
+    rows = [(f"k{i}", i, "old") for i in range(200)]
+    upsert(spark, path, spark.createDataFrame(rows, DDL), "k", buckets=8)
+    files = set(glob.glob(f"{path}/*/*/*.parquet"))
+    upsert(spark, path, spark.createDataFrame([("k1", -1, "new")], DDL), "k")
+    gone = files - set(glob.glob(f"{path}/*/*/*.parquet"))
+    assert len({os.path.dirname(f) for f in gone}) == 1
+    plan = rows_in_buckets(spark.read.parquet(path), [3])._jdf.queryExecution().executedPlan()
+    scans = [line for line in plan.toString().splitlines() if "PartitionFilters" in line]
+    assert scans and all("= 3)" in line or "IN (3)" in line for line in scans)
+
+
+def test_staged_rows_are_removed(spark, scratch):
+    upsert(spark, os.path.join(scratch, "t"), spark.createDataFrame([("a", 1, "x")], DDL), "k")
+    assert not glob.glob(f"{shared_base(spark)}/marketlens/upsert-staged-*")
