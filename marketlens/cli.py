@@ -56,8 +56,10 @@ def main(argv: list[str] | None = None) -> int:
 
     from marketlens.operators.refresh import refresh_all_marts
     from marketlens.plans.common import order_model
+    from marketlens.session import apply_recommended_settings, folder_bytes
 
     spark = SparkSession.builder.appName("marketlens-refresh").getOrCreate()
+    apply_recommended_settings(spark, folder_bytes(spark, args.input))
     sink = parse_sink(args.sink, args)
     model = order_model(spark, args.input, args.format)
     result = refresh_all_marts(spark, model, sink, durable=args.durable)

@@ -85,7 +85,9 @@ def merge_sales_daily(
 
     Afterwards the table equals the mart rebuilt from both parts.  The merged
     rows are checkpointed before the table is replaced, so the write never
-    reads the files it overwrites.  Returns the table as read back.
+    reads the files it overwrites.  With a :class:`ParquetTableSink` a failed
+    write loses nothing and the merge can be run again.  Returns the table as
+    read back.
     """
     combined = combine(earlier, batch)
     days = touched_days(combined, batch)
@@ -94,5 +96,5 @@ def merge_sales_daily(
     fresh = marts.fact_sales_daily(OrderModel.from_raw(restrict_to_days(combined, days)).rollup_exact)
     kept = sink.read(spark, name).join(F.broadcast(days), "order_date", "left_anti")
     merged = kept.unionByName(fresh).orderBy("order_date").checkpoint(eager=True)
-    sink.write(name, merged)
+    sink.replace(name, merged)
     return sink.read(spark, name)

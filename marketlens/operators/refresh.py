@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marketlens.operators.marts import MARTS
 from marketlens.operators.model import OrderModel
@@ -36,10 +33,5 @@ def refresh_all_marts(
             sink.write(name, build(model))
     finally:
         release()
-    counts = [
-        sink.read(spark, name).agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("mart"), "row_count"
-        )
-        for name in MARTS
-    ]
-    return reduce(DataFrame.unionAll, counts)
+    counts = [(name, sink.count(spark, name)) for name in MARTS]
+    return spark.createDataFrame(counts, "mart string, row_count bigint")

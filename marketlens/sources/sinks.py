@@ -19,15 +19,27 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketlens.session import path_exists
+
 
 class TableSink(Protocol):
     def write(self, name: str, df: DataFrame) -> None: ...
 
+    def replace(self, name: str, df: DataFrame) -> None:
+        """Like ``write``, for contents that cannot be rebuilt from the raw tables alone."""
+
     def read(self, spark: SparkSession, name: str) -> DataFrame: ...
 
+    def count(self, spark: SparkSession, name: str) -> int: ...
+
 
 class ParquetTableSink:
-    """Tables as Parquet folders: ``<root>/<name>``."""
+    """Tables as Parquet folders: ``<root>/<name>``.
+
+    ``replace`` writes the new contents to ``<root>/<name>.copy`` before it touches
+    the table.  Whichever write fails, one of the two folders is complete, and
+    ``read`` returns that one.  The copy stays beside the table.
+    """
 
     def __init__(self, root: str, compression: str = "snappy"):
         self.root = root.rstrip("/")
@@ -36,15 +48,41 @@ class ParquetTableSink:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def write(self, name: str, df: DataFrame) -> None:
+    def _save(self, path: str, df: DataFrame) -> None:
         (
             df.write.mode("overwrite")
             .option("compression", self.compression)
-            .parquet(self.path(name))
+            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            .parquet(path)
         )
 
+    def _complete(self, spark: SparkSession, path: str) -> bool:
+        return path_exists(spark, f"{path}/_SUCCESS")
+
+    def write(self, name: str, df: DataFrame) -> None:
+        if path_exists(df.sparkSession, f"{self.path(name)}.copy"):
+            self.replace(name, df)
+        else:
+            self._save(self.path(name), df)
+
+    def replace(self, name: str, df: DataFrame) -> None:
+        spark, table = df.sparkSession, self.path(name)
+        copy = f"{table}.copy"
+        if self._complete(spark, table) or not self._complete(spark, copy):
+            self._save(copy, df)
+            self._save(table, spark.read.parquet(copy))
+        else:
+            # An earlier write of the table failed: the copy stays until the table is whole.
+            self._save(table, df)
+
     def read(self, spark: SparkSession, name: str) -> DataFrame:
-        return spark.read.parquet(self.path(name))
+        table = self.path(name)
+        if not self._complete(spark, table) and self._complete(spark, f"{table}.copy"):
+            return spark.read.parquet(f"{table}.copy")
+        return spark.read.parquet(table)
+
+    def count(self, spark: SparkSession, name: str) -> int:
+        return self.read(spark, name).count()
 
     def __repr__(self) -> str:
         return f"ParquetTableSink({self.root!r})"
@@ -63,9 +101,16 @@ class CatalogTableSink:
     def write(self, name: str, df: DataFrame) -> None:
         df.write.mode("overwrite").format(self.fmt).saveAsTable(self._qualified(name))
 
+    def replace(self, name: str, df: DataFrame) -> None:
+        """As safe as the catalog's own overwrite: use a table format with transactions."""
+        self.write(name, df)
+
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         return spark.table(self._qualified(name))
 
+    def count(self, spark: SparkSession, name: str) -> int:
+        return self.read(spark, name).count()
+
 
 class JdbcTableSink:
     """Tables in a database reached through JDBC.
@@ -99,5 +144,17 @@ class JdbcTableSink:
         writer = df.write.mode("overwrite").options(**self.write_options())
         writer.jdbc(self.url, name, properties=self.properties)
 
+    def replace(self, name: str, df: DataFrame) -> None:
+        """Not atomic: Spark empties the table first and inserts over many connections."""
+        self.write(name, df)
+
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         return spark.read.jdbc(self.url, name, properties=self.properties)
+
+    def count_statement(self, name: str) -> str:
+        return f"SELECT count(*) AS row_count FROM {name}"
+
+    def count(self, spark: SparkSession, name: str) -> int:
+        """Counted by the database, so that no rows pass through the one connection."""
+        counted = f"({self.count_statement(name)}) counted"
+        return int(spark.read.jdbc(self.url, counted, properties=self.properties).first()[0])

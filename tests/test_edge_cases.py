@@ -224,4 +224,36 @@ def test_recommended_partitions_follow_input_size():
 
     assert recommended_settings(10 * 1024**2)["spark.sql.shuffle.partitions"] == "200"
     big = int(recommended_settings(100 * 1024**4)["spark.sql.shuffle.partitions"])
-    assert big == 100 * 1024**4 // (256 * 1024**2)
+    assert big == 20_000
+
+
+def test_settings_of_the_user_are_kept(spark):
+    from marketlens.session import apply_recommended_settings
+
+    before = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.files.maxPartitionBytes")}
+    changed = recommended = None
+    try:
+        apply_recommended_settings(spark, 100 * 1024**4)
+        changed = spark.conf.get("spark.sql.files.maxPartitionBytes")
+        recommended = spark.conf.get("spark.sql.shuffle.partitions")
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+        for key in ("spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.streaming.stateStore.providerClass"):
+            spark.conf.unset(key)
+    assert recommended == "8"  # set when the test session was built
+    assert changed == str(1024**3)
+
+
+def test_a_database_counts_its_own_rows():
+    from marketlens.sources.sinks import JdbcTableSink
+
+    statement = JdbcTableSink("jdbc:postgresql://db/marts").count_statement("fact_sales_daily")
+    assert statement == "SELECT count(*) AS row_count FROM fact_sales_daily"
+
+
+def test_latest_cohorts_are_marked_incomplete(spark, data_root):
+    from marketlens.plans import analysis_jobs
+
+    rows = analysis_jobs.repeat_customer_rate(spark, f"{data_root}/sf0.001").orderBy("cohort_month").collect()
+    assert rows[0].window_complete and not rows[-1].window_complete
