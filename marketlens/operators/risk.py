@@ -6,7 +6,7 @@ promised lead time, how long approval took, when it was bought, what and how
 much it holds (items, sellers, price, freight, weight, volume), the sellers'
 hand-over deadlines and how it was paid.  Every feature is a Spark join or
 aggregation per order; the model is a Spark ML pipeline (median imputation,
-scaling, logistic regression with class weights), trained with distributed
+scaling, logistic regression), trained with distributed
 L-BFGS, so training and scoring grow with the cluster.
 """
 
@@ -131,7 +131,6 @@ def _pipeline() -> Pipeline:
             LogisticRegression(
                 featuresCol="features",
                 labelCol="late",
-                weightCol="weight",
                 maxIter=50,
                 regParam=0.01,
             ),
@@ -139,23 +138,9 @@ def _pipeline() -> Pipeline:
     )
 
 
-def with_class_weights(labelled: DataFrame) -> DataFrame:
-    """Weight rows so late and on-time orders count equally in training.
-
-    The late rate is one aggregated number, fetched to the driver and used as
-    a literal.
-    """
-    rate = labelled.agg(F.avg("late")).first()[0] or 0.0
-    if rate <= 0.0 or rate >= 1.0:
-        return labelled.withColumn("weight", F.lit(1.0))
-    return labelled.withColumn(
-        "weight", F.when(F.col("late") == 1.0, 0.5 / rate).otherwise(0.5 / (1 - rate))
-    )
-
-
 def train_late_delivery_model(features: DataFrame) -> PipelineModel:
     """Fit the pipeline on delivered orders with a known outcome."""
-    training = with_class_weights(features.where(F.col("late").isNotNull()))
+    training = features.where(F.col("late").isNotNull())
     # Fitting makes several passes (medians, scaling, optimiser iterations);
     # keep the training rows for the duration of the fit only.
     training.persist(StorageLevel.MEMORY_AND_DISK)
@@ -172,22 +157,27 @@ def score(model: PipelineModel, features: DataFrame) -> DataFrame:
 
 
 def score_open_orders(model: PipelineModel, features: DataFrame) -> DataFrame:
-    """Open orders (not yet delivered, canceled or unavailable) with their risk."""
+    """Open orders (not yet delivered, canceled or unavailable) with their risk.
+
+    The bands compare the risk with the late rate of delivered orders: ``high``
+    from twice that rate, ``medium`` from the rate itself.
+    """
+    usual = features.agg(F.avg("late")).first()[0] or 0.0
     open_orders = features.where(_status(features).isin(*OPEN_STATUSES))
     return score(model, open_orders).select(
         "order_id",
         "order_status",
         "order_purchase_timestamp",
         "late_risk",
-        F.when(F.col("late_risk") >= 0.5, "high")
-        .when(F.col("late_risk") >= 0.25, "medium")
+        F.when(F.col("late_risk") >= 2 * usual, "high")
+        .when(F.col("late_risk") >= usual, "medium")
         .otherwise("low")
         .alias("risk_band"),
     )
 
 
-def holdout_auc(features: DataFrame, train_fraction: float = 0.8) -> float:
-    """Area under the ROC curve on the latest purchases, training on the earlier.
+def holdout_scores(features: DataFrame, train_fraction: float = 0.8) -> DataFrame:
+    """The latest purchases with known outcome, scored by a model of the earlier ones.
 
     The split point is an approximate quantile of purchase time.
     """
@@ -196,8 +186,12 @@ def holdout_auc(features: DataFrame, train_fraction: float = 0.8) -> float:
     )
     cut = labelled.approxQuantile("t", [train_fraction], 0.001)[0]
     model = train_late_delivery_model(labelled.where(F.col("t") <= cut))
-    test = score(model, labelled.where(F.col("t") > cut))
+    return score(model, labelled.where(F.col("t") > cut))
+
+
+def holdout_auc(scored: DataFrame) -> float:
+    """Area under the ROC curve of scored orders with a known outcome."""
     evaluator = BinaryClassificationEvaluator(
         labelCol="late", rawPredictionCol="rawPrediction", metricName="areaUnderROC"
     )
-    return evaluator.evaluate(test)
+    return evaluator.evaluate(scored)

@@ -1,5 +1,7 @@
 """Late-delivery risk: held-out accuracy and the set of scored orders."""
 
+from pyspark.sql import functions as F
+
 from marketlens.operators import risk
 from marketlens.plans import analysis_jobs as aj
 from marketlens.sources import tables
@@ -15,9 +17,13 @@ def _features(spark, location):
     )
 
 
-def test_holdout_auc_beats_chance(spark, data_root):
-    auc = risk.holdout_auc(_features(spark, f"{data_root}/sf0.01"))
-    assert auc >= 0.7
+def test_holdout_ranking_and_mean_risk(spark, data_root):
+    scored = risk.holdout_scores(_features(spark, f"{data_root}/sf0.01")).persist()
+    assert risk.holdout_auc(scored) >= 0.7
+    # The mean risk is a late rate: within three percentage points of the actual one.
+    mean_risk, late_rate = scored.agg(F.avg("late_risk"), F.avg("late")).first()
+    scored.unpersist()
+    assert abs(mean_risk - late_rate) <= 0.03
 
 
 def test_scores_every_open_order_once(spark, data_root):
