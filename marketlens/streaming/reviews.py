@@ -15,9 +15,13 @@ def dedup_reviews_stream(reviews: DataFrame) -> DataFrame:
     """Raw review rows with exact repeats removed, however far apart they arrive.
 
     All seven columns form the key (nulls equal), so a review id recurring on
-    another order stays.  State keeps one key per distinct row.
+    another order stays.  State keeps one key per distinct row, with SHA-256
+    hashes in place of the two comment texts.
     """
-    return reviews.dropDuplicates()
+    texts = {"_title": "review_comment_title", "_message": "review_comment_message"}
+    keyed = reviews.withColumns({short: F.sha2(text, 256) for short, text in texts.items()})
+    key = [c for c in keyed.columns if c not in texts.values()]
+    return keyed.dropDuplicates(key).drop(*texts)
 
 
 def start_dedup_reviews(

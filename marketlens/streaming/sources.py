@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from marketlens.schemas import LAYOUTS
+from marketlens.sources.tables import conform
 
 
 def layout_schema(table: str) -> StructType:
@@ -25,8 +27,19 @@ def stream_table(
 
     ``file_glob`` picks the table's files when the folder holds several
     tables; ``max_files_per_trigger`` bounds the size of one micro-batch.
-    Parquet columns bind by name, so files may hold more columns.
+    Parquet columns bind by name, so files may hold more columns.  Files present
+    at the start that lack a required column raise
+    :class:`~marketlens.sources.tables.MissingColumnError`, as batch reads do.
     """
+    landed = spark.read.option("mergeSchema", "false")
+    if file_glob:
+        landed = landed.option("pathGlobFilter", file_glob)
+    try:
+        found = landed.parquet(folder)
+    except AnalysisException:
+        found = None  # nothing has landed yet
+    if found is not None:
+        conform(found, LAYOUTS[table])
     reader = spark.readStream.schema(layout_schema(table))
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)

@@ -3,10 +3,14 @@
 import datetime as dt
 import os
 
+import pytest
 
+from marketlens.operators.upsert import read_keyed
+from marketlens.sources.tables import MissingColumnError
 from marketlens.streaming import orders as order_streams
 from marketlens.streaming import payments, reviews, sales
 from marketlens.streaming.runner import finish, stop_after
+from marketlens.streaming.sources import stream_table
 from tests.fixtures import ITEMS_DDL, ts
 
 ORDERS_FULL_DDL = (
@@ -144,7 +148,7 @@ def test_latest_status_never_goes_back_and_alerts_once(spark, scratch):
     alerts_out = os.path.join(scratch, "alerts")
     finish(order_streams.start_late_delivery_alerts(
         spark, folder, alerts_out, os.path.join(scratch, "ck2"), max_files_per_trigger=1))
-    alerts = [tuple(r) for r in spark.read.parquet(alerts_out).drop("_bucket").collect()]
+    alerts = [tuple(r) for r in read_keyed(spark, alerts_out).collect()]
     assert alerts == [("o1", 6)]
 
 
@@ -164,3 +168,10 @@ def test_sales_daily_with_published_clean_orders(spark, scratch):
     ))
     rows = sorted(tuple(r) for r in spark.read.parquet(out).collect())
     assert rows == [(dt.date(2020, 1, 1), 1, 10.0), (dt.date(2020, 1, 2), 1, 2.5)]
+
+
+def test_a_missing_column_stops_the_stream_at_its_start(spark, data_root, scratch):
+    items = spark.read.parquet(f"{data_root}/sf0.001/order_items.parquet")
+    items.drop("seller_id").write.parquet(f"{scratch}/items")
+    with pytest.raises(MissingColumnError, match="order_items.*seller_id"):
+        stream_table(spark, f"{scratch}/items", "order_items")
