@@ -9,7 +9,7 @@ partial results instead of expanding rows for a distinct aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.money import TOTAL, half_up, half_up_quotient, money
@@ -247,7 +247,9 @@ def repeat_customer_rate(model: OrderModel, customers: DataFrame, window_days: i
     ``window_days`` days of their first purchase day.  An order's day is its
     earliest rollup date.  The first day is a per-person minimum joined back
     on the person, and the orders inside the window are counted per person, so
-    no person's orders are ever gathered into one list.
+    no person's orders are ever gathered into one list.  ``window_complete`` is
+    false for a cohort whose window still runs on the latest kept purchase day:
+    its rate can only rise.
     """
     persons = (
         customers.select("customer_id", "customer_unique_id")
@@ -260,20 +262,26 @@ def repeat_customer_rate(model: OrderModel, customers: DataFrame, window_days: i
     person_orders = order_days.join(persons, "customer_id").groupBy(
         "customer_unique_id", "order_id"
     ).agg(F.min("day").alias("day"))
-    firsts = person_orders.groupBy("customer_unique_id").agg(F.min("day").alias("first_day"))
+    firsts = person_orders.groupBy("customer_unique_id").agg(
+        F.min("day").alias("first_day"), F.max("day").alias("latest_day")
+    )
     within = (
         person_orders.join(firsts, "customer_unique_id")
         .where(F.col("day") <= F.date_add("first_day", window_days))
         .groupBy("customer_unique_id", "first_day")
-        .agg(_rows().alias("orders_in_window"))
+        .agg(_rows().alias("orders_in_window"), F.max("latest_day").alias("latest_day"))
     )
     cohorts = within.groupBy(F.trunc("first_day", "month").cast("date").alias("cohort_month")).agg(
         _rows().alias("customers"),
         F.sum((F.col("orders_in_window") >= 2).cast("int")).cast("bigint").alias("repeat_customers"),
+        F.max("latest_day").alias("latest_day"),
     )
+    # One row per month, so a single window over all of them is small.
+    latest = F.max("latest_day").over(Window.partitionBy())
     return cohorts.select(
         "cohort_month",
         "customers",
         "repeat_customers",
         (F.col("repeat_customers") / F.col("customers")).alias("repeat_rate"),
+        (F.date_add(F.last_day("cohort_month"), window_days) <= latest).alias("window_complete"),
     )

@@ -277,7 +277,9 @@ REPEAT_CUSTOMER_RATE_SQL = ORDER_MODEL_SQL + """
 )
 SELECT CAST(date_trunc('month', first_day) AS DATE) AS cohort_month, count(*) AS customers,
        count(*) FILTER (WHERE n >= 2) AS repeat_customers,
-       CAST(count(*) FILTER (WHERE n >= 2) AS DOUBLE) / count(*) AS repeat_rate
+       CAST(count(*) FILTER (WHERE n >= 2) AS DOUBLE) / count(*) AS repeat_rate,
+       last_day(date_trunc('month', first_day)) + INTERVAL 90 DAY
+         <= (SELECT max(day) FROM person_orders) AS window_complete
 FROM per_person GROUP BY ALL"""
 _CATEGORY_SQL = f"""
 , cat AS (
