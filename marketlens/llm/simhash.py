@@ -204,12 +204,12 @@ def near_duplicate_groups(
 def keep_one_per_group(documents: DataFrame, shingle_words: int = 4, distance: int = 4) -> DataFrame:
     """``documents`` without near duplicates: the smallest doc_id of each group stays.
 
-    All columns and texts stay as they are; of repeated rows one is kept.
+    All columns and texts stay as they are; of repeated rows one is kept.  The texts are
+    shuffled once: rows are reduced to one per doc_id, then looked up by the same key.
     """
     groups = near_duplicate_groups(documents, shingle_words, distance)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(
-        F.col("doc_id").alias("__kept")
-    )
-    kept = materialise(kept.distinct(), "kept")
-    same = F.col("doc_id").eqNullSafe(F.col("__kept"))
-    return documents.join(kept, same, "left_semi").dropDuplicates(["doc_id"])
+    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    id_key = F.struct("doc_id").alias("__id")  # null ids are equal inside a struct
+    kept = materialise(first.select(id_key).distinct(), "kept")
+    rows = documents.select("*", id_key).dropDuplicates(["__id"])
+    return rows.join(kept, "__id", "left_semi").drop("__id")
