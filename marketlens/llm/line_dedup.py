@@ -7,23 +7,53 @@ from pyspark.sql import functions as F
 
 from marketlens.llm.common import materialise
 
+# Phrases that stand for a text, and the share of them that a text has for itself if it is no near copy.
+PHRASES = 32
+OWN_PHRASES = 0.4
+
 
 def line_hash(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
+def phrase_hashes(text: Column) -> Column:
+    """Hashes of up to ``PHRASES`` phrases of a text: those with the smallest, so that near copies give the same."""
+    phrases = F.array_remove(F.transform(F.split(text, r"[\n\p{Po}]+"), line_hash), line_hash(F.lit("")))
+    return F.slice(F.array_sort(F.array_distinct(phrases)), 1, PHRASES)
+
+
+def page_weights(pages: DataFrame) -> DataFrame:
+    """(site, page, weight): one divided by the number of a site's texts that are near copies of the page.
+
+    A text shares phrases with its near copies, whichever words differ.  The number is the
+    largest that over 1 - ``OWN_PHRASES`` of the page's phrases reach, so the weights of a
+    group of near copies add up to about one page.
+    """
+    on_page = pages.select("site", "page", F.explode("phrases").alias("phrase")).distinct()
+    shared = on_page.groupBy(F.col("site").alias("of"), F.col("phrase").alias("same")).agg(F.count("*").alias("n"))
+    same = F.col("site").eqNullSafe(F.col("of")) & (F.col("phrase") == F.col("same"))
+    counted = on_page.join(shared.where("n > 1"), same, "left").withColumn("n", F.coalesce("n", F.lit(1)))
+    copies = F.expr(f"percentile_disc({OWN_PHRASES}) within group (order by n)")
+    return counted.groupBy("site", "page").agg((1 / copies).alias("weight"))
+
+
 def common_lines(pages: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
     """(site, common): the lines on more than ``max_ratio`` of a site's pages.
 
-    ``pages`` has columns site, page and lines; page is a hash of the text and lines an
-    array of line hashes.  Equal texts of one site count as one page, so that a page served
-    under many addresses doesn't turn its own text into boilerplate.  A line must also be on
+    ``pages`` has columns site, page, lines and phrases; page is a hash of the text, lines an
+    array of line hashes and phrases one of ``phrase_hashes``.  Equal texts and near copies of
+    one site count as one page together, so that a page served under many addresses or in
+    many versions doesn't turn its own text into boilerplate.  A line must also be on
     ``min_pages`` pages.  A site's array holds fewer lines than its mean page has, divided
     by ``max_ratio``.
     """
-    on_page = pages.select("site", "page", F.explode(F.array_distinct("lines")).alias("line"))
-    seen = on_page.groupBy("site", "line").agg(F.countDistinct("page").alias("n"))
-    totals = pages.groupBy(F.col("site").alias("of")).agg(F.countDistinct("page").alias("pages"))
+    weights = materialise(page_weights(pages), "page-weights")
+    on_page = pages.select(F.col("site").alias("of"), F.col("page").alias("hash"), F.explode("lines").alias("line")).distinct()
+    same = F.col("site").eqNullSafe(F.col("of")) & (F.col("page") == F.col("hash"))
+    # Sums of fractions are rounded, so that five pages are five.
+    pages_in = F.round(F.sum("weight"), 3)
+    seen = on_page.join(weights, same).groupBy("site", "line").agg(pages_in.alias("n"))
+    totals = weights.groupBy(F.col("site").alias("of")).agg(pages_in.alias("pages"))
     often = seen.where(F.col("n") >= min_pages).join(totals, F.col("site").eqNullSafe(F.col("of")))
     often = often.where(F.col("n") > max_ratio * F.col("pages"))
     return often.groupBy("site").agg(F.collect_list("line").alias("common"))
@@ -35,7 +65,7 @@ def drop_boilerplate_lines(
     """``documents`` with boilerplate lines taken out of ``text``.
 
     A line goes if it is on more than ``max_ratio`` of the site's different pages, and on
-    ``min_pages`` at least.  Lines end at a line feed and compare without spaces at either
+    ``min_pages`` at least; near copies count as one page.  Lines end at a line feed and compare without spaces at either
     end; blank lines stay.  Rows without a site form a site of their own.  Null texts stay
     null, and a text that was all boilerplate becomes empty.  All other columns, repeated
     rows included, are returned as they are.
@@ -48,7 +78,9 @@ def drop_boilerplate_lines(
         F.col(site).alias("site"),
         F.xxhash64("text").alias("page"),
         F.array_remove(lines, line_hash(F.lit(""))).alias("lines"),
+        phrase_hashes(F.col("text")).alias("phrases"),
     )
+    pages = materialise(pages, "page-lines")
     common = materialise(common_lines(pages, max_ratio, min_pages), "boilerplate")
     common = common.toDF("__site", "__lines")
     kept = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("__lines", line_hash(line)))

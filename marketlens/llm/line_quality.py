@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from marketlens.llm.common import materialise
-from marketlens.llm.line_dedup import common_lines
+from marketlens.llm.line_dedup import common_lines, phrase_hashes
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
@@ -83,7 +83,7 @@ def judge_documents(
     A text fails at once with fewer than ``min_words`` words or when repeated windows of
     eight words hold more than ``max_repeat_percent`` of them.  Others lose the lines that
     occur in more than ``max_ratio`` of their host's different texts, and in
-    ``min_documents`` at least; one that keeps less than ``min_left`` of its words is
+    ``min_documents`` at least, near copies counting as one; one that keeps less than ``min_left`` of its words is
     depleted and rejected too.  Lines compare without case, with every number equal and
     white space as one blank.
 
@@ -91,9 +91,13 @@ def judge_documents(
     without a host share one.
     """
     rows = documents.select(
-        "doc_id", F.col(host).alias("site"), F.xxhash64("text").alias("page"), measure(F.col("text")).alias("m")
+        "doc_id",
+        F.col(host).alias("site"),
+        F.xxhash64("text").alias("page"),
+        phrase_hashes(F.col("text")).alias("phrases"),
+        measure(F.col("text")).alias("m"),
     )
-    rows = materialise(rows.select("doc_id", "site", "page", "m.*"), "line-quality")
+    rows = materialise(rows.select("doc_id", "site", "page", "phrases", "m.*"), "line-quality")
     common = materialise(common_lines(rows, max_ratio, min_documents), "common-lines").withColumnRenamed("site", "of")
     left = F.zip_with("lines", "words", lambda line, n: F.when(F.array_contains("common", line), 0).otherwise(n))
     left = F.when(F.col("common").isNull(), F.col("n_words")).otherwise(

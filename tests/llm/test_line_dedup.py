@@ -1,16 +1,27 @@
+import math
+import random
 from collections import Counter, defaultdict
 
-from marketlens.llm.line_dedup import drop_boilerplate_lines
+from marketlens.llm.line_dedup import drop_boilerplate_lines, phrase_hashes
 from tests.llm.rows import documents, odd_documents
 
 
+def page_weights(rows):
+    """{(source, text): weight}, from all phrases that stand for the text."""
+    phrases = {(r.source, r.text): r.phrases for r in rows if r.text is not None}
+    seen = Counter((source, p) for (source, _), found in phrases.items() for p in found)
+    middle = {k: sorted(seen[k[0], p] for p in found)[math.ceil(0.4 * len(found)) - 1] for k, found in phrases.items() if found}
+    return {k: 1 / n for k, n in middle.items()}
+
+
 def brute(rows, max_ratio, min_pages):
-    pages, seen = defaultdict(set), defaultdict(Counter)
-    for r in rows:
-        if r.text is not None and r.text not in pages[r.source]:
-            pages[r.source].add(r.text)
-            seen[r.source].update({line.strip(" ") for line in r.text.split("\n")} - {""})
-    common = {s: {x for x, n in c.items() if n >= min_pages and n > max_ratio * len(pages[s])} for s, c in seen.items()}
+    weights = page_weights(rows)
+    pages, seen = Counter(), defaultdict(Counter)
+    for (source, text), weight in weights.items():
+        pages[source] += weight
+        for line in {line.strip(" ") for line in text.split("\n")} - {""}:
+            seen[source][line] += weight
+    common = {s: {x for x, n in c.items() if round(n, 3) >= min_pages and n > max_ratio * pages[s]} for s, c in seen.items()}
     return {
         r.doc_id: r.text if r.text is None else "\n".join(x for x in r.text.split("\n") if x.strip(" ") not in common[r.source])
         for r in rows
@@ -19,7 +30,7 @@ def brute(rows, max_ratio, min_pages):
 
 def test_matches_a_plain_count(spark, data_root):
     table = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
-    expected = brute(table.collect(), 0.05, 5)
+    expected = brute(table.withColumn("phrases", phrase_hashes(table.text)).collect(), 0.05, 5)
     cleaned = drop_boilerplate_lines(table)
     assert cleaned.columns == table.columns
     got = {r.doc_id: r.text for r in cleaned.collect()}
@@ -37,6 +48,26 @@ def test_copies_of_a_page_count_once(spark):
     assert [r.text for r in drop_boilerplate_lines(documents(spark, texts)).orderBy("doc_id").collect()] == texts
 
 
+def story(rng, sentences=12):
+    """Sentences of random words, made up for the test, four to a line."""
+    made = [" ".join("".join(rng.choices("abcdefghij", k=5)) for _ in range(8)) + "." for _ in range(sentences)]
+    return "\n".join(" ".join(made[i : i + 4]) for i in range(0, sentences, 4))
+
+
+def test_near_copies_count_as_one_page(spark):
+    rng = random.Random(3)
+    words = story(rng, 24).split(" ")
+    copies = []
+    for i in range(60):
+        # Two words differ in each copy, anywhere in the text.
+        changed = dict.fromkeys(rng.sample([k for k, w in enumerate(words) if "." not in w], 2), f"new{i}")
+        copies.append(" ".join(changed.get(k, w) for k, w in enumerate(words)))
+    others = [story(rng) for _ in range(40)]
+    notice = "All rights reserved by the site"
+    got = drop_boilerplate_lines(documents(spark, copies + [f"{t}\n{notice}" for t in others])).orderBy("doc_id").collect()
+    assert [r.text for r in got] == copies + others
+
+
 def test_odd_rows(spark):
     rows = odd_documents(spark)
     got = drop_boilerplate_lines(rows)
