@@ -10,6 +10,10 @@ from marketlens.llm.common import materialise
 # Phrases that stand for a text, and the share of them that a text has for itself if it is no near copy.
 PHRASES = 32
 OWN_PHRASES = 0.4
+# A line that several unrelated pages repeat word for word was written for none of them, also
+# if only a site's rarer languages or sections show it.  On large sites short lines such as
+# headings meet by chance, so there it must be on one page in a thousand.
+BOILERPLATE_RATIO = 0.001
 
 
 def line_hash(line: Column) -> Column:
@@ -60,7 +64,7 @@ def common_lines(pages: DataFrame, max_ratio: float, min_pages: int) -> DataFram
 
 
 def drop_boilerplate_lines(
-    documents: DataFrame, site: str = "source", max_ratio: float = 0.05, min_pages: int = 5
+    documents: DataFrame, site: str = "source", max_ratio: float = BOILERPLATE_RATIO, min_pages: int = 5
 ) -> DataFrame:
     """``documents`` with boilerplate lines taken out of ``text``.
 

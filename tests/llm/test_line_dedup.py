@@ -30,7 +30,7 @@ def brute(rows, max_ratio, min_pages):
 
 def test_matches_a_plain_count(spark, data_root):
     table = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
-    expected = brute(table.withColumn("phrases", phrase_hashes(table.text)).collect(), 0.05, 5)
+    expected = brute(table.withColumn("phrases", phrase_hashes(table.text)).collect(), 0.001, 5)
     cleaned = drop_boilerplate_lines(table)
     assert cleaned.columns == table.columns
     got = {r.doc_id: r.text for r in cleaned.collect()}
@@ -68,6 +68,14 @@ def test_near_copies_count_as_one_page(spark):
     assert [r.text for r in got] == copies + others
 
 
+def test_notices_of_rare_languages_go(spark):
+    rng = random.Random(4)
+    others = [story(rng, 4) for _ in range(400)]
+    notice = "Tous droits réservés"
+    texts = [f"{t}\n{notice}" if i < 8 else t for i, t in enumerate(others)]
+    assert [r.text for r in drop_boilerplate_lines(documents(spark, texts)).orderBy("doc_id").collect()] == others
+
+
 def test_odd_rows(spark):
     rows = odd_documents(spark)
     got = drop_boilerplate_lines(rows)
