@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from marketlens.llm.common import materialise
-from marketlens.llm.line_dedup import common_lines, phrase_hashes
+from marketlens.llm.line_dedup import BOILERPLATE_RATIO, common_lines, phrase_hashes
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
@@ -72,7 +72,7 @@ def measure(text: Column) -> Column:
 def judge_documents(
     documents: DataFrame,
     host: str = "source",
-    max_ratio: float = 0.05,
+    max_ratio: float = BOILERPLATE_RATIO,
     min_documents: int = 5,
     min_words: int = 20,
     max_repeat_percent: int = 30,

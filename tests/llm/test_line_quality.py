@@ -1,10 +1,11 @@
+import random
 import re
 from collections import Counter, defaultdict
 
 from marketlens.llm.line_dedup import phrase_hashes
 from marketlens.llm.line_quality import judge_documents
 from tests.llm.rows import ODD_TEXTS, documents, odd_documents
-from tests.llm.test_line_dedup import page_weights
+from tests.llm.test_line_dedup import page_weights, story
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
 
@@ -39,7 +40,7 @@ def test_matches_plain_counts(spark, data_root):
         doc = texts[row.doc_id]
         assert counts(row) == brute(doc.text)
         assert row.base_failed == (row.n_words < 20 or 100 * row.n_repeat_words > 30 * row.n_words)
-        common = lambda line: round(seen[doc.source][line], 3) >= 5 and seen[doc.source][line] > 0.05 * pages[doc.source]
+        common = lambda line: round(seen[doc.source][line], 3) >= 5 and seen[doc.source][line] > 0.001 * pages[doc.source]
         left = sum(len(line.split(" ")) for line in map(normal, doc.text.split("\n")) if line and not common(line))
         assert row.n_words_left == left and row.kept == (not row.base_failed and left >= 0.5 * row.n_words)
 
@@ -54,6 +55,22 @@ def test_depleted_documents_are_rejected(spark):
     assert [r.kept for r in rows] == [False] * 10 + [True] * 10
 
 
+def test_near_copies_are_not_depleted(spark):
+    rng = random.Random(5)
+    shared = story(rng, 24)
+    texts = [f"{shared}\nversion {c}{d}" for c in "abcdefgh" for d in "abcdefgh"] + [story(rng) for _ in range(30)]
+    assert all(r.kept for r in judge_documents(documents(spark, texts)).collect())
+
+
+def test_notices_on_few_documents_count(spark):
+    rng = random.Random(6)
+    notice = "this page is provided as it is without any warranty and all rights remain with the owners of the site"
+    texts = [f"{notice}\n{story(rng, 1)}" for _ in range(2)] + [f"{story(rng)}\n{notice}" for _ in range(6)]
+    texts += [story(rng) for _ in range(300)]
+    rows = judge_documents(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r.kept for r in rows] == [False] * 2 + [True] * 306
+
+
 def test_odd_rows(spark):
     rows = odd_documents(spark)
     judged = judge_documents(rows).collect()
