@@ -35,6 +35,9 @@ APART_NAMES = re.compile(
     re.I,
 )
 
+# The start of a path up to its outermost article or main element.
+WHOLE_ARTICLE = r"^(.*?/(?:article|main)(?:\.[^/]*)?)(?:/|$)"
+
 
 def blocks(html: str) -> Iterator[tuple[str, str]]:
     """(path, text) of each block of text outside menus, notices and the like.
@@ -116,8 +119,9 @@ def host_templates(pages: DataFrame, min_pages: int = 5, min_support: float = 0.
     of occurrences is summed up as one order-free hash.  A class is valid if it is on
     ``min_pages`` different pages and on ``min_support`` of the host's.  Valid classes nest:
     their containers are the template's frame and their blocks its ``fixed`` text, while
-    everything else fills its slots.  ``content`` is the innermost framing container that
-    holds most of the host's text.
+    everything else fills its slots.  ``content`` is the whole article or main element around
+    the framing container that holds most of the host's text, or else the page, so that
+    headings and leads beside an inner container stay.
     """
     tokens = pages.select("host", F.xxhash64("html").alias("page"), F.explode(page_tokens(F.col("html"))).alias("t"))
     vectors = tokens.distinct().groupBy("host", "t.token").agg(
@@ -134,7 +138,7 @@ def host_templates(pages: DataFrame, min_pages: int = 5, min_support: float = 0.
         F.max(F.when(~is_text & (F.col("chars") > F.col("total") / 2), F.struct(F.length("token").alias("depth"), "token"))).alias("frame"),
     )
     return classes.groupBy("host").agg(
-        F.max("frame")["token"].alias("content"), F.flatten(F.collect_list("fixed")).alias("fixed")
+        F.regexp_extract(F.max("frame")["token"], WHOLE_ARTICLE, 1).alias("content"), F.flatten(F.collect_list("fixed")).alias("fixed")
     )
 
 

@@ -45,6 +45,18 @@ def test_fixed_text_of_a_host_is_template(spark):
     assert found[8] == "Read by thousands every day Title 8 story 8 o'clock"
 
 
+def test_all_parts_of_an_article_stay(spark):
+    inner = "<h1>Title {0}</h1><p>lead {0}</p><div class='body'><p>{1}</p></div><div class='more'><p>end {0}</p></div>"
+    frames = [f"<article>{inner}</article><div><p>teaser {{0}}</p></div>", f"<div class='post'>{inner}</div>"]
+    rows = [
+        (10 * k + i, f"http://site{k}/", frame.format(i, f"story {i} " * 30), None, None)
+        for k, frame in enumerate(frames)
+        for i in range(8)
+    ]
+    wanted = [f"Title {i} lead {i} {('story %d ' % i) * 30}end {i}" for i in range(8)]
+    assert texts(page_text.extract_main_text(pages(spark, rows))) == wanted * 2
+
+
 def test_odd_rows(spark):
     odd = [None, "", "   ", "plain text", "<p>cut &am", "<p>a<", "<div", "</div></p>x", '<a href="x>y', "<p>" * 5000 + "deep"]
     odd += ["<div>" * 3000 + "x", "word " * 50_000, "<!-- open", "a < b > c"]
