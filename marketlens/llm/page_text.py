@@ -30,30 +30,76 @@ CONTAINERS = set("article aside body button dialog div fieldset figure footer fo
 # Elements and names that never hold an article's text.
 APART = set("aside button dialog footer form menu nav select".split())
 APART_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|disqus\w*|footer|masthead|menu|modal|nav\w*|"
-    r"newsletter|notices?|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe)(?:$|[\s_-])",
+    r"ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|disqus\w*|footer|masthead|menu|modal|nav\w*|"
+    r"newsletter|notices?|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe",
     re.I,
 )
+# What such names are joined with, as in cookie-notice-box; with other words they mean something else.
+PLAIN_NAMES = re.compile(
+    r"aside|articles?|area|bar|block|bottom|box|buttons?|consent|container|content|footer|form|global|google|header|icons?|inner|"
+    r"items?|left|links?|list|main|mobile|outer|overlay|page|panel|posts?|primary|right|secondary|section|signup|site|"
+    r"slot|stories|sub|text|top|unit|widget|wrap|wrapper|\d*",
+    re.I,
+)
+
+
+def sets_apart(names: str) -> bool:
+    """Whether one of an element's names says that it holds no part of the article."""
+    for name in names.split():
+        words = re.split("[_-]+", name)
+        apart = [bool(APART_NAMES.fullmatch(w)) for w in words]
+        if any(apart) and all(a or PLAIN_NAMES.fullmatch(w) for a, w in zip(apart, words)):
+            return True
+    return False
+
 
 # The start of a path up to its outermost article or main element.
 WHOLE_ARTICLE = r"^(.*?/(?:article|main)(?:\.[^/]*)?)(?:/|$)"
 
 
-def blocks(html: str) -> Iterator[tuple[str, str]]:
+def blocks(html: str) -> list[tuple[str, str]]:
     """(path, text) of each block of text outside menus, notices and the like.
 
     The path names the containers around the block, with their classes.  Text inside the
     block has its character references decoded and its white space turned into single blanks.
+    A name sets no element apart that holds a main element or the page's longest article, or
+    most of the text of a page without either.
+    """
+    found = list(all_blocks(html))
+    if not any(named for _, _, named, _ in found):
+        return [(path, text) for path, text, _, _ in found]
+    inside, articles, around, total = Counter(), Counter(), {}, 0
+    for _, text, named, article in found:
+        total += len(text)
+        inside.update(dict.fromkeys(named, len(text)))
+        if article:
+            number, is_main, around[number] = article
+            articles[is_main, number] += len(text)
+    if articles:
+        longest = max((number for _, number in articles), key=lambda n: (articles[True, n], articles[False, n]))
+        kept = {n for is_main, number in articles if is_main or number == longest for n in around[number]}
+    else:
+        kept = {n for n, size in inside.items() if 2 * size > total}
+    return [(path, text) for path, text, named, _ in found if kept.issuperset(named)]
+
+
+def all_blocks(html: str) -> Iterator[tuple[str, str, tuple, tuple | None]]:
+    """(path, text, named, article) of each block outside elements that never hold an article.
+
+    ``named`` has the numbers of the elements around it whose names set them apart, and
+    ``article`` the number of the outermost article or main element, whether it is a main
+    element, and what is ``named`` around that.
     """
-    stack: list[tuple[str, str, bool]] = [("", "", False)]  # name, path, apart
+    # name, path, apart, named, article
+    stack: list[tuple[str, str, bool, tuple, tuple | None]] = [("", "", False, (), None)]
     parts: list[str] = []
     at = 0
 
-    def finished() -> Iterator[tuple[str, str]]:
+    def finished() -> Iterator[tuple[str, str, tuple, tuple | None]]:
         text = " ".join(unescape("".join(parts)).split())
         parts.clear()
         if text:
-            yield stack[-1][1], text
+            yield stack[-1][1], text, *stack[-1][3:]
 
     for tag in MARKUP.finditer(html):
         if not stack[-1][2]:
@@ -72,11 +118,15 @@ def blocks(html: str) -> Iterator[tuple[str, str]]:
                     break
             continue
         names = " ".join(filter(None, (x for m in NAMED.findall(tag["attributes"]) for x in m)))
-        inside = "article" in (open_name for open_name, _, _ in stack)
+        inside = "article" in (open_name for open_name, *_ in stack)
         apart = stack[-1][2] or name in APART or (name == "header" and not inside)
-        apart = apart or (name not in ("body", "article", "main") and bool(APART_NAMES.search(names)))
+        named, article = stack[-1][3:]
+        if name in ("article", "main"):
+            article = article or (tag.start(), name == "main", named)
+        elif name != "body" and sets_apart(names):
+            named = (*named, tag.start())
         label = ".".join([name, *sorted(w for w in names.split() if not re.search(r"\d", w))])
-        stack.append((name, f"{stack[-1][1]}/{label}", apart))
+        stack.append((name, f"{stack[-1][1]}/{label}", apart, named, article))
     if not stack[-1][2]:
         parts.append(html[at:])
     yield from finished()

@@ -57,6 +57,19 @@ def test_all_parts_of_an_article_stay(spark):
     assert texts(page_text.extract_main_text(pages(spark, rows))) == wanted * 2
 
 
+def test_names_of_wrappers_keep_the_article():
+    article = "<article><p>A story</p><div class='comments'>First!</div></article>"
+    names = ["layout with-sidebar", "no-sidebar", "post comments-open", "social-science", "sidebar", "main-nav"]
+    for name in names:
+        page = f"<div class='{name}'>{article}</div><div class='cookie-notice'>We use cookies</div>"
+        assert [text for _, text in page_text.blocks(page)] == ["A story"]
+    for name in names[:4]:
+        assert [text for _, text in page_text.blocks(f"<div class='{name}'>Short</div><p>A longer story</p>")] == ["Short", "A longer story"]
+    assert [text for _, text in page_text.blocks("<div class='promo'><p>Most of the text</p></div><p>Rest</p>")] == ["Most of the text", "Rest"]
+    comments = "<div id='comments'><article>First!</article></div>"
+    assert [text for _, text in page_text.blocks(f"<article>A whole story</article>{comments}")] == ["A whole story"]
+
+
 def test_odd_rows(spark):
     odd = [None, "", "   ", "plain text", "<p>cut &am", "<p>a<", "<div", "</div></p>x", '<a href="x>y', "<p>" * 5000 + "deep"]
     odd += ["<div>" * 3000 + "x", "word " * 50_000, "<!-- open", "a < b > c"]
