@@ -11,12 +11,11 @@ from marketlens.llm.jobs import tokenizer_path, trained_language_model
 
 
 def keep_identified(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Documents in a known language; those without a letter or a main language go."""
+    """Documents in known languages, one or several; those without a letter go."""
     model = trained_language_model(documents)
     found = language.identify(F.col("text"), model)
     named = documents.withColumn("__found", found)
-    main = (F.col("__found.lang") != language.UNDETERMINED) & (F.col("__found.score") >= 0.5)
-    return named.where(main).drop("__found")
+    return named.where(F.col("__found.lang") != language.UNDETERMINED).drop("__found")
 
 
 def remove_boilerplate(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
