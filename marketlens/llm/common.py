@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlens.session import shared_folder
 
@@ -34,3 +35,22 @@ def materialise(df: DataFrame, purpose: str) -> DataFrame:
     path = shared_folder(spark, purpose)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def join_spread(rows: DataFrame, table: DataFrame, key: str, by: str, share: int = 200) -> DataFrame:
+    """Inner join of ``rows`` with ``table`` on ``key``, also if a few keys hold most rows.
+
+    ``table`` has one row for each key.  A key that more than one in ``share`` rows hold is dealt
+    over several tasks by a hash of the column ``by``, and its row of ``table`` is sent to each of
+    them.  There are fewer than ``share`` such keys, whatever the size, so their list is
+    broadcast.  ``rows`` is read three times: pass a stored table.
+    """
+    total = rows.count()
+    counts = rows.groupBy(key).agg(F.count("*").alias("__n")).where(F.col("__n") * share > total)
+    parts = F.ceil(F.col("__n") * share / F.lit(max(total, 1))).cast("int")
+    hot = F.broadcast(counts.select(key, parts.alias("__parts")))
+    part = F.coalesce(F.pmod(F.xxhash64(by), F.col("__parts")), F.lit(0)).cast("int")
+    dealt = rows.join(hot, key, "left").withColumn("__part", part).drop("__parts")
+    every = F.explode(F.sequence(F.lit(0), F.coalesce("__parts", F.lit(1)) - 1))
+    copied = table.join(hot, key, "left").withColumn("__part", every).drop("__parts")
+    return dealt.join(copied, [key, "__part"]).drop("__part")

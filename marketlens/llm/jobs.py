@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm import (
+    collocations,
     decontamination,
     language,
     line_dedup,
     line_quality,
+    minhash,
     packing,
     page_text,
+    periodic_runs,
     repeated_passages,
     secret_scan,
     sharding,
@@ -126,6 +129,48 @@ def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
-    """What is left of every document without the 400-byte strings that occur elsewhere."""
+    """What is left of every document without the 400-byte strings that occur elsewhere.
+
+    A string may end inside a character; ``text`` has a replacement character for such a rest.
+    """
     rows = repeated_passages.remove_repeated_passages(read_table(spark, folder, "documents"))
-    return rows.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return rows.select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        "n_spans",
+        F.sha2("kept", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
+    )
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of every document among those that share 80 % of their two-word shingles."""
+    return minhash.near_duplicate_groups(read_table(spark, folder, "documents"))
+
+
+def run_digests(documents: DataFrame) -> DataFrame:
+    """The longest periodic run of every document, and digests of all runs and of the text without them."""
+    found = periodic_runs.collapse_runs(documents)
+    longest = F.array_min(
+        F.transform("runs", lambda r: F.struct((-r["length"]).alias("shorter"), r["start"].alias("start"), r["period"].alias("period")))
+    )
+    written = F.array_join(
+        F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), ""
+    )
+    length = -F.col("longest.shorter")
+    return found.withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "longest.start",
+        length.alias("length"),
+        "longest.period",
+        F.call_function("div", 1000 * length, F.col("longest.period")).alias("exponent_milli"),
+        F.sha2(written, 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def collocations_by_language(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest phrases of each language."""
+    return collocations.mine_collocations(read_table(spark, folder, "documents"))
