@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Collection, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -12,19 +12,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from marketlens.llm.common import materialise, send_few_texts
+from marketlens.llm.common import KeyFilter, key_filter, materialise, send_few_texts
 
 LONGEST = 5
 UNKNOWN_LANGUAGE = "und"
-# Largest filter of frequent phrases that tasks receive: 2 ** 30 bits, 128 MB.  A smaller one
-# is taken for fewer phrases.
-MAX_FILTER_BITS = 30
 
 PIECE_END = b"\n"
 _ENDS = b".,;:!?\x0b\x0c\r"
 _SPLIT = bytes.maketrans(_ENDS + b"\t", PIECE_END * len(_ENDS) + b" ")
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-_STRIPES = "lang string, prefix string, next string, size int, n long"
 
 
 def words_and_ends(text: bytes) -> list[bytes]:
@@ -33,116 +29,111 @@ def words_and_ends(text: bytes) -> list[bytes]:
     return [*filter(None, spaced.split(b" ")), PIECE_END]
 
 
-def phrase_hash(lang: str, words: list[bytes]) -> int:
-    value = xxh64_intdigest(lang)
-    for word in words:
-        value = (value * int(_STEP) + xxh64_intdigest(word)) % 2**64
-    return value
+class Phrases:
+    """The phrases of one language in a list of words, longer ones made from shorter ones.
 
-
-@dataclass(frozen=True)
-class PhraseFilter:
-    """A bit for each of ``2 ** bits`` hash values: set for every phrase that was put in, and some others."""
-
-    bits: int
-    marks: np.ndarray
-
-    def may_hold(self, hashes: np.ndarray) -> np.ndarray:
-        place = (hashes * _STEP) >> np.uint64(64 - self.bits)
-        return self.marks[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1) != 0
-
-
-def filter_of(phrases: DataFrame) -> PhraseFilter:
-    """A filter of (lang, phrase) rows, of fixed size at most however many there are."""
-    bits = min(MAX_FILTER_BITS, max(10, (16 * phrases.count()).bit_length()))
-
-    def places(lang: pa.Array, phrase: pa.Array) -> pa.Array:
-        hashes = [phrase_hash(x.as_py(), y.as_py().split(b" ")) for x, y in zip(lang, phrase)]
-        return pa.array((np.array(hashes, np.uint64) * _STEP >> np.uint64(64 - bits)).astype(np.int64))
-
-    place = F.arrow_udf(places, "long")("lang", F.col("phrase").cast("binary"))
-    placed = phrases.select(place.alias("place"))
-    one = F.expr("shiftleft(1L, cast(place & 63 as int))")
-    words = placed.groupBy((F.col("place") / 64).cast("long").alias("at")).agg(F.bit_or(one).alias("word"))
-    found = words.toArrow()
-    marks = np.zeros(1 << (bits - 6), np.uint64)
-    marks[found["at"].to_numpy()] = found["word"].to_numpy().view(np.uint64)
-    return PhraseFilter(bits, marks)
-
-
-def stripes_of(
-    lang: str, words: list[bytes], sizes: Collection[int], known: dict[int, PhraseFilter]
-) -> Iterator[tuple[str, bytes, bytes, int, int]]:
-    """(lang, prefix, next, size, n) of the phrases in ``words``: how often each word follows each prefix.
-
-    Only phrases count whose parts may all be in the filters of ``known``, one for each size.
+    ``value`` has a hash of the phrase at each place and ``there`` the places that count: those in
+    one piece, all of whose parts may be in the filters of ``known``, which has one for some sizes.
     """
-    numbers: defaultdict[bytes, int] = defaultdict()
-    numbers.default_factory = numbers.__len__
-    numbers[PIECE_END]
-    codes = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
-    word_hash = np.fromiter(map(xxh64_intdigest, numbers), np.uint64, len(numbers))[codes]
-    # Equal phrases have equal numbers; below 0 are those that don't count.
-    phrase, value = np.where(codes > 0, codes, -1), np.array([xxh64_intdigest(lang)], np.uint64) * _STEP + word_hash
-    for size in range(1, min(max(sizes), len(words)) + 1):
-        if size > 1:
-            both = np.flatnonzero((phrase[:-1] >= 0) & (phrase[1:] >= 0))
-            pairs = phrase[both] * len(words) + phrase[both + 1]
-            phrase = np.full(phrase.size - 1, -1)
-            phrase[both] = np.unique(pairs, return_inverse=True)[1]
-            value = value[:-1] * _STEP + word_hash[size - 1 :]
-        if size in known:
-            phrase[~known[size].may_hold(value)] = -1
-        if size in sizes:
-            at = np.flatnonzero(phrase >= 0)
-            _, first, count = np.unique(phrase[at], return_index=True, return_counts=True)
-            for start, n in zip(at[first].tolist(), count.tolist()):
-                yield lang, b" ".join(words[start : start + size - 1]), words[start + size - 1], size, n
-
-
-def merged_stripes(documents: DataFrame, sizes: Collection[int], known: dict[int, PhraseFilter]) -> DataFrame:
-    """Next-word counters of all texts: one row for each entry, so that a frequent prefix's spreads over tasks.
-
-    Each batch of texts is counted before anything is sent on, and the counters are then added
-    up entry by entry.
+
+    def __init__(self, lang: str, words: list[bytes], known: dict[int, KeyFilter]):
+        numbers: defaultdict[bytes, int] = defaultdict()
+        numbers.default_factory = numbers.__len__
+        numbers[PIECE_END]
+        self.number = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
+        self.word_hash = np.fromiter(map(xxh64_intdigest, numbers), np.uint64, len(numbers))[self.number]
+        self.value = np.array([xxh64_intdigest(lang)], np.uint64) * _STEP + self.word_hash
+        self.known, self.size = known, 1
+        self._keep(np.flatnonzero(self.number))
+
+    def _keep(self, there: np.ndarray) -> None:
+        if self.size in self.known:
+            there = there[self.known[self.size].may_hold(self.value[there])]
+        self.there = there
+
+    def lengthen(self) -> None:
+        """Go on to phrases of one more word."""
+        self.size += 1
+        next_too = np.flatnonzero(np.diff(self.there) == 1)
+        there = self.there[next_too]
+        self.value = self.value[:-1] * _STEP + self.word_hash[self.size - 1 :]
+        before = self.number
+        self._keep(there)
+        # Two phrases are equal if both their overlapping parts are.
+        self.number = np.zeros(before.size, np.int64)
+        pairs = before[self.there] * before.size + before[self.there + 1]
+        self.number[self.there] = np.unique(pairs, return_inverse=True)[1]
+
+
+def phrase_hashes(lang: str, words: list[bytes], size: int, known: dict[int, KeyFilter]) -> pa.RecordBatch:
+    """(lang, hash, n) of the phrases of ``size`` words."""
+    phrases = Phrases(lang, words, known)
+    while phrases.size < size:
+        phrases.lengthen()
+    hashes, n = np.unique(phrases.value[phrases.there], return_counts=True)
+    return pa.record_batch([pa.array([lang] * n.size, pa.string()), hashes.view(np.int64), n], ["lang", "hash", "n"])
+
+
+def stripes_of(lang: str, words: list[bytes], known: dict[int, KeyFilter]) -> pa.RecordBatch:
+    """(lang, prefix, next, size, n) of phrases of all sizes: how often each word follows each prefix."""
+    phrases, entries = Phrases(lang, words, known), []
+    while phrases.there.size:
+        size, there = phrases.size, phrases.there
+        _, first, count = np.unique(phrases.number[there], return_index=True, return_counts=True)
+        for at, n in zip(there[first].tolist(), count.tolist()):
+            entries.append((lang, b" ".join(words[at : at + size - 1]).decode(), words[at + size - 1].decode(), size, n))
+        if size == LONGEST:
+            break
+        phrases.lengthen()
+    kinds = [pa.string(), pa.string(), pa.string(), pa.int32(), pa.int64()]
+    columns = zip(*entries) if entries else [[]] * len(kinds)
+    return pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], ["lang", "prefix", "next", "size", "n"])
+
+
+def counted(documents: DataFrame, count: Callable[[str, list[bytes]], pa.RecordBatch], schema: str) -> DataFrame:
+    """What ``count`` finds in the words of each language, added up over all texts.
+
+    Each batch of texts is counted before anything is sent on.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             by_lang: defaultdict[str, list[bytes]] = defaultdict(list)
             for lang, text in zip(batch["lang"], batch["text"]):
                 by_lang[lang.as_py()] += words_and_ends(text.as_py())
             for lang, words in by_lang.items():
-                columns = list(zip(*stripes_of(lang, words, sizes, known)))
-                if columns:
-                    kinds = [pa.string(), pa.binary(), pa.binary(), pa.int32(), pa.int64()]
-                    arrays = [pa.array(c, k) for c, k in zip(columns, kinds)]
-                    arrays[1:3] = [a.cast(pa.string()) for a in arrays[1:3]]
-                    yield pa.record_batch(arrays, ["lang", "prefix", "next", "size", "n"])
+                yield count(lang, words)
 
     send_few_texts(documents.sparkSession)
     texts = documents.dropna(subset=["text"]).select(
         F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang"), F.col("text").cast("binary").alias("text")
     )
-    counted = texts.mapInArrow(count, _STRIPES)
-    return counted.groupBy("lang", "prefix", "next", "size").agg(F.sum("n").alias("n"))
+    found = texts.mapInArrow(count_batches, schema)
+    return found.groupBy(*[c for c in found.columns if c != "n"]).agg(F.sum("n").alias("n"))
 
 
 def frequent_stripes(documents: DataFrame, min_count: int) -> tuple[DataFrame, DataFrame]:
-    """Entries that reach ``min_count`` for phrases of up to ``LONGEST`` words, and (lang, words) totals.
+    """Next-word counters of all prefixes, and (lang, words) totals.
 
-    A phrase is at most as frequent as its parts.  So words are counted first, then pairs of
-    frequent words, then longer phrases made of frequent pairs.
+    Counters hold the entries that reach ``min_count``, one in each row, so that the counter of a
+    frequent prefix spreads over tasks.  A phrase is at most as frequent as its parts: hashes of
+    words, then of pairs of frequent words are counted first, and only phrases made of frequent
+    pairs are counted in full.
     """
+    known, hashed = {}, []
+    for size in (1, 2):
+        count = partial(phrase_hashes, size=size, known=dict(known))
+        found = counted(documents, count, "lang string, hash long, n long")
+        if size == 2:
+            found = found.where(F.col("n") >= min_count)
+        hashed.append(materialise(found, "phrase-hashes"))
+        known[size] = key_filter(hashed[-1].where(F.col("n") >= min_count).select("hash"))
+    stripes = counted(
+        documents, partial(stripes_of, known=known), "lang string, prefix string, next string, size int, n long"
+    )
     phrase = F.concat_ws(" ", F.nullif("prefix", F.lit("")), "next").alias("phrase")
-    words = materialise(merged_stripes(documents, [1], {}), "words")
-    found, known = [words.where(F.col("n") >= min_count)], {}
-    for sizes in ([2], range(3, LONGEST + 1)):
-        known[sizes[0] - 1] = filter_of(found[-1].select("lang", phrase))
-        counted = merged_stripes(documents, sizes, dict(known))
-        found.append(materialise(counted.where(F.col("n") >= min_count), "stripes"))
-    totals = words.groupBy("lang").agg(F.sum("n").alias("words"))
-    return found[0].union(found[1]).union(found[2]).withColumn("phrase", phrase), totals
+    totals = hashed[0].groupBy("lang").agg(F.sum("n").alias("words"))
+    return stripes.where(F.col("n") >= min_count).select("*", phrase), totals
 
 
 def _exact(c: str) -> Column:

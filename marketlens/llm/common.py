@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.session import shared_folder
@@ -54,3 +58,44 @@ def join_spread(rows: DataFrame, table: DataFrame, key: str, by: str, share: int
     every = F.explode(F.sequence(F.lit(0), F.coalesce("__parts", F.lit(1)) - 1))
     copied = table.join(hot, key, "left").withColumn("__part", every).drop("__parts")
     return dealt.join(copied, [key, "__part"]).drop("__part")
+
+
+# Largest filter that tasks receive: 2 ** 30 bits, 128 MB.  A smaller one is taken for fewer keys.
+MAX_FILTER_BITS = 30
+_STEP = np.uint64(0x9E3779B97F4A7C15)
+
+
+@dataclass(frozen=True)
+class KeyFilter:
+    """Tells which 64-bit keys can't be in a set; its size is bounded, whatever the set's.
+
+    Each key of the set marks one of ``2 ** bits`` places.  Others may meet a marked place by
+    chance, so what passes still has to be joined or counted exactly.
+    """
+
+    bits: int
+    marks: np.ndarray
+
+    def may_hold(self, keys: np.ndarray) -> np.ndarray:
+        place = (keys.astype(np.uint64) * _STEP) >> np.uint64(64 - self.bits)
+        return self.marks[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1) != 0
+
+    def column(self, key: str) -> Column:
+        """Whether the long column ``key`` passes."""
+        return F.arrow_udf(lambda keys: pa.array(self.may_hold(keys.to_numpy())), "boolean")(key)
+
+
+def key_filter(keys: DataFrame) -> KeyFilter:
+    """A filter of the one long column of ``keys``, which is read twice."""
+    bits = min(MAX_FILTER_BITS, max(10, (16 * keys.count()).bit_length()))
+
+    def place(keys: pa.Array) -> pa.Array:
+        places = (keys.to_numpy().astype(np.uint64) * _STEP) >> np.uint64(64 - bits)
+        return pa.array(places.astype(np.int64))
+
+    placed = keys.select(F.arrow_udf(place, "long")(keys.columns[0]).alias("place"))
+    one = F.expr("shiftleft(1L, cast(place & 63 as int))")
+    found = placed.groupBy(F.shiftright("place", 6).alias("at")).agg(F.bit_or(one).alias("word")).toArrow()
+    marks = np.zeros(1 << (bits - 6), np.uint64)
+    marks[found["at"].to_numpy()] = found["word"].to_numpy().view(np.uint64)
+    return KeyFilter(bits, marks)

@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from marketlens.llm import collocations
+from marketlens.llm import collocations, common
 from tests.llm.rows import documents, odd_documents
 
 
@@ -59,7 +59,7 @@ def test_phrases_match_a_plain_count(spark, top):
 def test_a_crowded_filter_loses_nothing(spark, monkeypatch):
     texts = ["one two three four five six", "two three one"] * 20
     expected = brute(texts, ["en"] * 40, 10, 2000)
-    monkeypatch.setattr(collocations, "MAX_FILTER_BITS", 6)
+    monkeypatch.setattr(common, "MAX_FILTER_BITS", 6)
     found = collocations.mine_collocations(documents(spark, texts), min_count=10)
     assert sorted(map(tuple, found.collect())) == expected
 
