@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from marketlens.llm.common import join_spread, materialise
+from marketlens.llm.common import join_spread, key_filter, materialise
 from marketlens.llm.components import connected_components
 
 # Two sets that share 80 % of their shingles agree in a band of six coordinates with
@@ -20,11 +20,8 @@ BANDS, ROWS = 40, 6
 COORDINATES = BANDS * ROWS
 # Shingles are dealt to this many places, which the second permutation reorders.
 PLACE_BITS = 20
-# Sets at the threshold agree in 80 % of the coordinates, give or take 2.6 %.  Pairs that agree in
-# fewer than this share aren't worth the comparison of their texts.
-WORTH_COMPARING = 0.65
-# Members of one bucket that a task compares at once.
-BLOCK = 4096
+# Shingles, over all its texts, of a group that one task compares.
+BLOCK_SHINGLES = 1_000_000
 
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 _PAIR = np.uint64(0xC2B2AE3D27D4EB4F)
@@ -71,20 +68,18 @@ def band_keys(coordinates: np.ndarray) -> np.ndarray:
 
 
 def signed_texts(text: Column) -> Column:
-    """(n_shingles, bands, sketch) of a text; the sketch has the lowest byte of each coordinate."""
+    """(n_shingles, bands) of a text; one without words has no bands."""
 
     def of_batch(texts: pa.Array) -> pa.Array:
-        sizes, bands, sketches = [], [], []
+        sizes, bands = [], []
         for value in texts:
             shingles = shingle_set(value.as_py())
-            coordinates = signature(shingles) if shingles.size else None
             sizes.append(shingles.size)
-            bands.append([] if coordinates is None else band_keys(coordinates).view(np.int64))
-            sketches.append(b"" if coordinates is None else coordinates.astype(np.uint8).tobytes())
-        columns = [pa.array(sizes, pa.int64()), pa.array(bands, pa.list_(pa.int64())), pa.array(sketches, pa.binary())]
-        return pa.StructArray.from_arrays(columns, ["n_shingles", "bands", "sketch"])
+            bands.append(band_keys(signature(shingles)).view(np.int64) if shingles.size else [])
+        columns = [pa.array(sizes, pa.int64()), pa.array(bands, pa.list_(pa.int64()))]
+        return pa.StructArray.from_arrays(columns, ["n_shingles", "bands"])
 
-    return F.arrow_udf(of_batch, "n_shingles long, bands array<long>, sketch binary")(text.cast("binary"))
+    return F.arrow_udf(of_batch, "n_shingles long, bands array<long>")(text.cast("binary"))
 
 
 def similar_texts(a: Column, b: Column, percent: int) -> Column:
@@ -101,37 +96,55 @@ def similar_texts(a: Column, b: Column, percent: int) -> Column:
     return F.arrow_udf(of_batch, "boolean")(a.cast("binary"), b.cast("binary"))
 
 
+def texts_of(nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """The rows of ``texts`` that may be in the one column of ``nodes``: few others are shuffled then."""
+    return texts.where(key_filter(nodes).column("node"))
+
+
 def confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The ``pairs`` (a, b) of nodes whose texts are similar enough."""
-    pairs = materialise(pairs.distinct(), "pairs")
-    named = texts.select(F.col("node").alias("b"), F.col("text").alias("text_b"))
-    counted = join_spread(pairs, texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a", by="b")
-    both = counted.join(named, "b")
-    return materialise(both.where(similar_texts(F.col("text_a"), F.col("text_b"), percent)).select("a", "b"), "links")
+    needed = texts_of(pairs.select("a").union(pairs.select("b")), texts)
+    named = join_spread(pairs, needed.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a", by="b")
+    both = named.join(needed.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
+    return both.where(similar_texts(F.col("text_a"), F.col("text_b"), percent)).select("a", "b")
+
+
+def mixed_groups(shared: DataFrame, components: DataFrame) -> DataFrame:
+    """(around, node, component) for all nodes in buckets that still hold several components.
+
+    Such buckets are put together if the same component has most of their members, so that a
+    large group meets its neighbours once and not in every band.
+    """
+    component = F.coalesce("component", "node").alias("component")
+    larger = shared.where("members > 2").join(components, "node", "left").select("bucket", "node", component)
+    larger = materialise(larger, "larger-buckets")
+    held = larger.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+    most = held.groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("most"), F.count("*").alias("held"))
+    mixed = most.where("held > 1").select("bucket", F.col("most.component").alias("around"))
+    return materialise(larger.join(mixed, "bucket").select("around", "node", "component").distinct(), "mixed-groups")
 
 
-def worthwhile_pairs(members: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) in one bucket, of different components, whose sketches agree well enough.
+def links_across(groups: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between different components of a group, by their full sets.
 
-    ``members`` has bucket, members, pivot, node, component, n_shingles and sketch.  A bucket of
-    more than ``BLOCK`` members is cut into parts, and each two parts meet in a task of their
-    own.  Pairs with the pivot have been compared before.
+    A group with more than ``BLOCK_SHINGLES`` is cut into parts, and each two parts meet in a
+    task of their own.  Only links are returned, one for each text and component.
     """
-    parts = F.ceil(F.col("members") / BLOCK).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    dealt = members.withColumn("parts", parts).withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
-    dealt = dealt.where("node != pivot").withColumn("other", other).select(
-        "bucket", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"),
-        "part", "node", "component", "n_shingles", "sketch",
+    members = groups.join(texts_of(groups.select("node"), texts).select("node", "text", "n_shingles"), "node")
+    sizes = texts.select("node", "n_shingles").join(groups, "node").groupBy("around").agg(
+        F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("parts")
+    )
+    dealt = members.join(sizes, "around").withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
+        "around", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"),
+        "part", "node", "component", F.col("text").cast("binary").alias("text"),
     )
+    keys = ["around", "low", "high"]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in sorted_groups(batches, ["bucket", "low", "high"]):
-            a, b = agreeing_pairs(group, percent)
-            if a.size:
-                yield pa.record_batch({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+        for group in sorted_groups(batches, keys):
+            yield from new_links(group, percent)
 
-    keys = ["bucket", "low", "high"]
     return dealt.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(compare, "a long, b long")
 
 
@@ -155,24 +168,27 @@ def sorted_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterato
         yield pa.Table.from_batches(held)
 
 
-def agreeing_pairs(group: pa.Table, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    node, component, part, size = (
-        group[c].to_numpy() for c in ("node", "component", "part", "n_shingles")
-    )
-    one_part = group["low"][0] == group["high"][0]
-    sketch = np.frombuffer(b"".join(group["sketch"].to_pylist()), np.uint8).reshape(-1, COORDINATES)
-    left, right = [], []
-    for i in range(node.size - 1):
-        rest = slice(i + 1, None)
-        near = (component[rest] != component[i]) & (one_part | (part[rest] != part[i]))
-        # Sets of too different sizes can't share enough.
-        near &= 100 * np.minimum(size[rest], size[i]) >= percent * np.maximum(size[rest], size[i])
-        at = np.flatnonzero(near) + i + 1
-        at = at[(sketch[at] == sketch[i]).sum(axis=1) >= WORTH_COMPARING * COORDINATES]
-        left.append(np.full(at.size, node[i]))
-        right.append(node[at])
-    empty = np.empty(0, np.int64)
-    return np.concatenate([empty, *left]), np.concatenate([empty, *right])
+def new_links(group: pa.Table, percent: int) -> Iterator[pa.RecordBatch]:
+    """Links of each text outside the main component to the other components of its group."""
+    node, component, part = (group[c].to_numpy() for c in ("node", "component", "part"))
+    across = group["low"][0] != group["high"][0]
+    sets = [shingle_set(text.as_py()) for text in group["text"]]
+    size = np.array([s.size for s in sets])
+    ends = size.cumsum()
+    shingle = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    present = np.zeros(shingle.max() + 1, np.uint8)
+    for i in np.flatnonzero(component != group["around"][0].as_py()):
+        own = shingle[ends[i] - size[i] : ends[i]]
+        present[own] = 1
+        both = np.add.reduceat(present[shingle], ends - size, dtype=np.int64)
+        present[own] = 0
+        near = (component != component[i]) & (100 * both >= percent * (size + size[i] - both))
+        if across:
+            near &= part != part[i]
+        near = np.flatnonzero(near)
+        if near.size:
+            found = node[near[np.unique(component[near], return_index=True)[1]]]
+            yield pa.record_batch({"a": np.full(found.size, node[i]), "b": found})
 
 
 def near_duplicate_groups(documents: DataFrame, percent: int = 80) -> DataFrame:
@@ -186,8 +202,8 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 80) -> DataFrame:
 
     Equal texts are compared once.  In each bucket of texts that agree in a band, all are first
     compared with one of them, which settles large groups of near copies without their pairs.
-    Only where a bucket still holds several components are other pairs looked at, by their
-    sketches and then by their full sets.
+    Only where a bucket still holds several components are their members compared with each
+    other.  Similarity is always that of full sets.
     """
     rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     key = F.unhex(F.md5("text")).alias("key")
@@ -201,19 +217,14 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 80) -> DataFrame:
     buckets = placed.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("members"))
     buckets = materialise(buckets.where("members > 1"), "buckets")
     shared = materialise(placed.join(buckets, "bucket"), "shared-buckets")
-    links = confirmed(shared.where("node != pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")), texts, percent)
-
-    component = F.coalesce("component", "node").alias("component")
-    found = materialise(connected_components(links), "components")
-    larger = shared.where("members > 2").join(found, "node", "left").select(*shared.columns, component)
-    larger = materialise(larger, "larger-buckets")
-    mixed = larger.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    members = larger.join(mixed.where("low != high").select("bucket"), "bucket", "left_semi")
-    members = members.join(texts.select("node", "n_shingles", "sketch"), "node")
-    links = links.union(confirmed(worthwhile_pairs(members, percent), texts, percent))
+    stars = shared.where("node != pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
+    links = materialise(confirmed(materialise(stars, "pairs"), texts, percent), "links")
+    groups = mixed_groups(shared, materialise(connected_components(links), "components"))
+    links = links.union(links_across(groups, texts, percent))
 
     found = connected_components(links)
     named = texts.select("node", "key", "first", "n_shingles").join(found, "node", "left")
+    component = F.coalesce("component", "node").alias("component")
     named = materialise(named.select("key", "first", "n_shingles", component), "named")
     heads = named.groupBy("component").agg(F.min("first").alias("component_id"))
     named = materialise(named.join(heads, "component").select("key", "n_shingles", "component_id"), "named")

@@ -41,7 +41,7 @@ def test_components_match_a_comparison_of_all_pairs(spark):
 
 
 def test_small_blocks_find_the_same(spark, monkeypatch):
-    monkeypatch.setattr(minhash, "BLOCK", 2)
+    monkeypatch.setattr(minhash, "BLOCK_SHINGLES", 100)
     texts = made_up_texts(random.Random(6))
     found = sorted(map(tuple, minhash.near_duplicate_groups(documents(spark, texts)).collect()))
     assert found == brute_components(texts)
