@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators.marts import MARTS
@@ -16,7 +18,11 @@ def publish(spark: SparkSession, sink: TableSink, name: str, df: DataFrame) -> D
 
 
 def refresh_all_marts(
-    spark: SparkSession, model: OrderModel, sink: TableSink, durable: bool = False
+    spark: SparkSession,
+    model: OrderModel,
+    sink: TableSink,
+    durable: bool = False,
+    marts: Mapping[str, Callable[[OrderModel], DataFrame]] = MARTS,
 ) -> DataFrame:
     """Build the eleven marts from one model and replace each published table.
 
@@ -29,9 +35,9 @@ def refresh_all_marts(
     """
     release = model.keep_shared(durable)
     try:
-        for name, build in MARTS.items():
+        for name, build in marts.items():
             sink.write(name, build(model))
     finally:
         release()
-    counts = [(name, sink.count(spark, name)) for name in MARTS]
+    counts = [(name, sink.count(spark, name)) for name in marts]
     return spark.createDataFrame(counts, "mart string, row_count bigint")

@@ -68,6 +68,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return files.exists(located)
 
 
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder; none if it doesn't exist."""
+    files, located = _file_system(spark, path)
+    return [found.getPath().getName() for found in files.listStatus(located)] if files.exists(located) else []
+
+
+def create_file(spark: SparkSession, path: str) -> None:
+    """Create an empty file, or fail if there is one of that name."""
+    files, located = _file_system(spark, path)
+    files.create(located, False).close()
+
+
 def delete_folder(spark: SparkSession, path: str) -> None:
     """Delete a work folder that the caller itself got from :func:`shared_folder`."""
     files, located = _file_system(spark, path)
