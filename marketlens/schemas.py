@@ -135,6 +135,17 @@ CATEGORY_NAMES = TableLayout(
     record_id="product_category_name",
 )
 
+SELLERS = TableLayout(
+    "sellers",
+    (
+        Column("seller_id", "string", True),
+        Column("seller_zip_code_prefix", "string"),
+        Column("seller_city", "string"),
+        Column("seller_state", "string", True),
+    ),
+    record_id="seller_id",
+)
+
 LAYOUTS: dict[str, TableLayout] = {
     t.name: t
     for t in (
@@ -145,6 +156,7 @@ LAYOUTS: dict[str, TableLayout] = {
         ORDER_REVIEWS,
         PRODUCTS,
         CATEGORY_NAMES,
+        SELLERS,
     )
 }
 

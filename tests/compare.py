@@ -16,6 +16,7 @@ RAW_TABLES = (
     "order_reviews",
     "products",
     "category_names",
+    "sellers",
 )
 
 
