@@ -7,9 +7,18 @@ from pyspark.sql import functions as F
 
 from marketlens.llm.common import materialise
 
-# Phrases that stand for a text, and the share of them that a text has for itself if it is no near copy.
-PHRASES = 32
-OWN_PHRASES = 0.4
+# A page is a near copy of others unless this share of the pieces in its own lines is on no other page.
+OWN_PIECES = 0.7
+# A page says which lines are boilerplate only if its own lines hold this share of its characters.
+# Pages with less are versions of one text, or little more than boilerplate.
+OWN_SHARE = 0.1
+# A line is boilerplate only if pages with a text of their own are this share of those that have it.
+# Among near copies with many changes, some look like pages of their own.
+TELLING_SHARE = 0.25
+# Lines are cut at punctuation and after words that end in e, so that a changed word changes one
+# piece only.  Shorter pieces are on many pages by chance.
+PIECE_ENDS = r"\p{Po}+|(?<=e)\s+"
+PIECE_CHARS = 12
 # A line that several unrelated pages repeat word for word was written for none of them, also
 # if only a site's rarer languages or sections show it.  On large sites short lines such as
 # headings meet by chance, so there it must be on one page in a thousand.
@@ -20,45 +29,59 @@ def line_hash(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
-def phrase_hashes(text: Column) -> Column:
-    """Hashes of up to ``PHRASES`` phrases of a text: those with the smallest, so that near copies give the same."""
-    phrases = F.array_remove(F.transform(F.split(text, r"[\n\p{Po}]+"), line_hash), line_hash(F.lit("")))
-    return F.slice(F.array_sort(F.array_distinct(phrases)), 1, PHRASES)
+def measured_line(line: Column) -> Column:
+    """(chars, pieces) of a line: hashes of its pieces, or of the line if all are short."""
+    pieces = F.filter(F.split(line, PIECE_ENDS), lambda piece: F.length(F.trim(piece)) >= PIECE_CHARS)
+    hashes = F.when(F.size(pieces) > 0, F.transform(pieces, line_hash)).otherwise(F.array(line_hash(line)))
+    return F.struct(F.length(line).alias("chars"), hashes.alias("pieces"))
 
 
-def page_weights(pages: DataFrame) -> DataFrame:
-    """(site, page, weight): one divided by the number of a site's texts that are near copies of the page.
+def site_key(site: str) -> Column:
+    return F.xxhash64(site)
 
-    A text shares phrases with its near copies, whichever words differ.  The number is the
-    largest that over 1 - ``OWN_PHRASES`` of the page's phrases reach, so the weights of a
-    group of near copies add up to about one page.
+
+def page_weights(pages: DataFrame, repeated: DataFrame) -> DataFrame:
+    """(site, page, weight): one divided by the number of pages that are near copies of a page.
+
+    Only the lines count that aren't ``repeated`` as they are: a page's own text, or the lines in
+    which it differs from its near copies.  Pieces of the latter are on the other copies too, so
+    the weights of a group of near copies add up to about one page.  A page where such lines hold
+    less than ``OWN_SHARE`` has no weight.
     """
-    on_page = pages.select("site", "page", F.explode("phrases").alias("phrase")).distinct()
-    shared = on_page.groupBy(F.col("site").alias("of"), F.col("phrase").alias("same")).agg(F.count("*").alias("n"))
-    same = F.col("site").eqNullSafe(F.col("of")) & (F.col("phrase") == F.col("same"))
-    counted = on_page.join(shared.where("n > 1"), same, "left").withColumn("n", F.coalesce("n", F.lit(1)))
-    copies = F.expr(f"percentile_disc({OWN_PHRASES}) within group (order by n)")
+    pieces = F.explode(F.array_distinct(F.flatten("lines.text.pieces"))).alias("piece")
+    shared = pages.select("site", pieces).groupBy("site", "piece").agg(F.count("*").alias("n")).where("n > 1")
+    lines = pages.select("site", "page", F.inline("lines")).join(repeated, ["site", "line"], "left_anti")
+    enough = pages.join(lines.groupBy("site", "page").agg(F.sum("text.chars").alias("own")), ["site", "page"]).where(
+        F.col("own") >= OWN_SHARE * F.aggregate("lines.text.chars", F.lit(0), lambda total, n: total + n)
+    )
+    own = lines.select("site", "page", F.explode("text.pieces").alias("piece"))
+    own = own.join(enough.select("site", "page"), ["site", "page"], "left_semi")
+    counted = own.join(shared, ["site", "piece"], "left").withColumn("n", F.coalesce("n", F.lit(1)))
+    copies = F.expr(f"percentile_disc({OWN_PIECES}) within group (order by n)")
     return counted.groupBy("site", "page").agg((1 / copies).alias("weight"))
 
 
 def common_lines(pages: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
     """(site, common): the lines on more than ``max_ratio`` of a site's pages.
 
-    ``pages`` has columns site, page, lines and phrases; page is a hash of the text, lines an
-    array of line hashes and phrases one of ``phrase_hashes``.  Equal texts and near copies of
-    one site count as one page together, so that a page served under many addresses or in
+    ``pages`` has columns site, a ``site_key``; page, a hash of the text; and lines, an array of
+    (line, text) with a hash of each line and its ``measured_line``.  Equal texts and near copies
+    of one site count as one page together, so that a page served under many addresses or in
     many versions doesn't turn its own text into boilerplate.  A line must also be on
-    ``min_pages`` pages.  A site's array holds fewer lines than its mean page has, divided
+    ``min_pages`` pages, and a ``TELLING_SHARE`` of those it is on must count.  A site's array holds fewer lines than its mean page has, divided
     by ``max_ratio``.
     """
-    weights = materialise(page_weights(pages), "page-weights")
-    on_page = pages.select(F.col("site").alias("of"), F.col("page").alias("hash"), F.explode("lines").alias("line")).distinct()
-    same = F.col("site").eqNullSafe(F.col("of")) & (F.col("page") == F.col("hash"))
+    pages = materialise(pages.groupBy("site", "page").agg(F.any_value("lines").alias("lines")), "pages")
+    on_page = pages.select("site", "page", F.explode(F.array_distinct("lines.line")).alias("line"))
+    repeated = on_page.groupBy("site", "line").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages)
+    repeated = materialise(repeated.select("site", "line"), "repeated-lines")
+    weights = materialise(page_weights(pages, repeated), "page-weights")
     # Sums of fractions are rounded, so that five pages are five.
     pages_in = F.round(F.sum("weight"), 3)
-    seen = on_page.join(weights, same).groupBy("site", "line").agg(pages_in.alias("n"))
-    totals = weights.groupBy(F.col("site").alias("of")).agg(pages_in.alias("pages"))
-    often = seen.where(F.col("n") >= min_pages).join(totals, F.col("site").eqNullSafe(F.col("of")))
+    seen = on_page.join(repeated, ["site", "line"]).join(weights, ["site", "page"], "left")
+    seen = seen.groupBy("site", "line").agg(pages_in.alias("n"), F.count("*").alias("found_on"))
+    seen = seen.where((F.col("n") >= min_pages) & (F.col("n") >= TELLING_SHARE * F.col("found_on")))
+    often = seen.join(weights.groupBy("site").agg(pages_in.alias("pages")), "site")
     often = often.where(F.col("n") > max_ratio * F.col("pages"))
     return often.groupBy("site").agg(F.collect_list("line").alias("common"))
 
@@ -77,17 +100,17 @@ def drop_boilerplate_lines(
     Lines are compared as 64-bit hashes within a site.  A chance match matters only with
     one of a site's few boilerplate lines.
     """
-    lines = F.transform(F.split("text", "\n"), line_hash)
+    lines = F.transform(
+        F.split("text", "\n"), lambda line: F.struct(line_hash(line).alias("line"), measured_line(line).alias("text"))
+    )
     pages = documents.dropna(subset=["text"]).select(
-        F.col(site).alias("site"),
+        site_key(site).alias("site"),
         F.xxhash64("text").alias("page"),
-        F.array_remove(lines, line_hash(F.lit(""))).alias("lines"),
-        phrase_hashes(F.col("text")).alias("phrases"),
+        F.filter(lines, lambda line: line["line"] != line_hash(F.lit(""))).alias("lines"),
     )
-    pages = materialise(pages, "page-lines")
     common = materialise(common_lines(pages, max_ratio, min_pages), "boilerplate")
     common = common.toDF("__site", "__lines")
     kept = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("__lines", line_hash(line)))
     text = F.when(F.col("__lines").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    marked = documents.join(common, F.col(site).eqNullSafe(F.col("__site")), "left")
+    marked = documents.join(common, site_key(site) == F.col("__site"), "left")
     return marked.withColumn("text", text).drop("__site", "__lines")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from marketlens.llm.common import materialise
-from marketlens.llm.line_dedup import BOILERPLATE_RATIO, common_lines, phrase_hashes
+from marketlens.llm.line_dedup import BOILERPLATE_RATIO, common_lines, measured_line, site_key
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
@@ -90,22 +90,25 @@ def judge_documents(
     Null and empty texts have no words and fail; repeated rows are judged alike; rows
     without a host share one.
     """
+    written = F.filter(F.split("text", "\n"), lambda line: line.rlike(f"[^{WHITE_SPACE}]"))
     rows = documents.select(
         "doc_id",
-        F.col(host).alias("site"),
+        site_key(host).alias("site"),
         F.xxhash64("text").alias("page"),
-        phrase_hashes(F.col("text")).alias("phrases"),
+        F.transform(written, measured_line).alias("texts"),
         measure(F.col("text")).alias("m"),
     )
-    rows = materialise(rows.select("doc_id", "site", "page", "phrases", "m.*"), "line-quality")
-    common = materialise(common_lines(rows, max_ratio, min_documents), "common-lines").withColumnRenamed("site", "of")
+    rows = materialise(rows.select("doc_id", "site", "page", "texts", "m.*"), "line-quality")
+    lines = F.zip_with("lines", "texts", lambda line, text: F.struct(line.alias("line"), text.alias("text")))
+    pages = rows.dropna(subset=["texts"]).select("site", "page", lines.alias("lines"))
+    common = materialise(common_lines(pages, max_ratio, min_documents), "common-lines")
     left = F.zip_with("lines", "words", lambda line, n: F.when(F.array_contains("common", line), 0).otherwise(n))
     left = F.when(F.col("common").isNull(), F.col("n_words")).otherwise(
         F.aggregate(left, F.lit(0).cast("long"), lambda total, n: total + n)
     )
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     return (
-        rows.join(common, F.col("site").eqNullSafe(F.col("of")), "left")
+        rows.join(common, "site", "left")
         .select("doc_id", *COUNTS, left.alias("n_words_left"), failed.alias("base_failed"))
         .withColumn("kept", ~F.col("base_failed") & (F.col("n_words_left") >= min_left * F.col("n_words")))
     )

@@ -2,35 +2,57 @@ import math
 import random
 from collections import Counter, defaultdict
 
-from marketlens.llm.line_dedup import drop_boilerplate_lines, phrase_hashes
-from tests.llm.rows import documents, odd_documents
-
+import pytest
+from pyspark.sql import functions as F
 
-def page_weights(rows):
-    """{(source, text): weight}, from all phrases that stand for the text."""
-    phrases = {(r.source, r.text): r.phrases for r in rows if r.text is not None}
-    seen = Counter((source, p) for (source, _), found in phrases.items() for p in found)
-    middle = {k: sorted(seen[k[0], p] for p in found)[math.ceil(0.4 * len(found)) - 1] for k, found in phrases.items() if found}
-    return {k: 1 / n for k, n in middle.items()}
+from marketlens.llm.line_dedup import drop_boilerplate_lines, measured_line
+from tests.llm.rows import documents, odd_documents
 
 
-def brute(rows, max_ratio, min_pages):
-    weights = page_weights(rows)
-    pages, seen = Counter(), defaultdict(Counter)
-    for (source, text), weight in weights.items():
-        pages[source] += weight
-        for line in {line.strip(" ") for line in text.split("\n")} - {""}:
+def page_weights(rows, normal, min_pages=5):
+    """{(source, text): weight}, from rows whose ``measured`` has each line's (chars, pieces)."""
+    pages, on_pages, piece_on = {}, Counter(), Counter()
+    for r in rows:
+        if r.text is not None:
+            pages[r.source, r.text] = [(normal(line), *m) for line, m in zip(r.text.split("\n"), r.measured) if normal(line)]
+    for (source, _), lines in pages.items():
+        on_pages.update({(source, line) for line, _, _ in lines})
+        piece_on.update({(source, p) for _, _, pieces in lines for p in pieces})
+    weights = {}
+    for (source, text), lines in pages.items():
+        own = [m for line, *m in lines if on_pages[source, line] < min_pages]
+        if own and sum(chars for chars, _ in own) >= 0.1 * sum(chars for _, chars, _ in lines):
+            copies = sorted(piece_on[source, p] for _, pieces in own for p in pieces)
+            weights[source, text] = 1 / copies[math.ceil(0.7 * len(copies)) - 1]
+    return weights
+
+
+def with_measured_lines(table):
+    return table.withColumn("measured", F.transform(F.split("text", "\n"), measured_line)).collect()
+
+
+def boilerplate(rows, normal, max_ratio=0.001, min_pages=5):
+    """{source: lines} that are boilerplate there."""
+    weights = page_weights(rows, normal, min_pages)
+    total, seen, found_on = Counter(), defaultdict(Counter), defaultdict(Counter)
+    for source, text in {(r.source, r.text) for r in rows if r.text is not None}:
+        weight = weights.get((source, text), 0)
+        total[source] += weight
+        for line in {normal(line) for line in text.split("\n")} - {""}:
             seen[source][line] += weight
-    common = {s: {x for x, n in c.items() if round(n, 3) >= min_pages and n > max_ratio * pages[s]} for s, c in seen.items()}
-    return {
-        r.doc_id: r.text if r.text is None else "\n".join(x for x in r.text.split("\n") if x.strip(" ") not in common[r.source])
-        for r in rows
-    }
+            found_on[source][line] += 1
+    common = lambda source, line, n: round(n, 3) >= max(min_pages, 0.25 * found_on[source][line]) and n > max_ratio * total[source]
+    return {source: {line for line, n in lines.items() if common(source, line, n)} for source, lines in seen.items()}
 
 
 def test_matches_a_plain_count(spark, data_root):
     table = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
-    expected = brute(table.withColumn("phrases", phrase_hashes(table.text)).collect(), 0.001, 5)
+    rows = with_measured_lines(table)
+    common = boilerplate(rows, lambda line: line.strip(" "))
+    expected = {
+        r.doc_id: r.text if r.text is None else "\n".join(x for x in r.text.split("\n") if x.strip(" ") not in common[r.source])
+        for r in rows
+    }
     cleaned = drop_boilerplate_lines(table)
     assert cleaned.columns == table.columns
     got = {r.doc_id: r.text for r in cleaned.collect()}
@@ -68,6 +90,30 @@ def test_near_copies_count_as_one_page(spark):
     assert [r.text for r in got] == copies + others
 
 
+@pytest.mark.parametrize("menu, own", [(6, 2), (3, 3), (20, 1)])
+def test_menus_go_also_where_they_are_most_of_the_page(spark, menu, own):
+    rng = random.Random(5)
+    stories = ["\n".join(story(rng, own * 4).split("\n")) for _ in range(300)]
+    menus = "\n".join(f"Section {i}" for i in range(menu))
+    got = drop_boilerplate_lines(documents(spark, [f"{menus}\n{t}" for t in stories])).orderBy("doc_id").collect()
+    assert [r.text for r in got] == stories
+
+
+def test_near_copies_in_long_texts_without_punctuation_stay(spark):
+    rng = random.Random(6)
+    lines = [story(rng, 1).strip(".") for _ in range(80)]
+    copies = []
+    for i in range(200):
+        changed = list(lines)
+        for at in rng.sample(range(80), 2):
+            words = lines[at].split(" ")
+            words[rng.randrange(8)] = f"new{i}"
+            changed[at] = " ".join(words)
+        copies.append("\n".join(changed))
+    got = drop_boilerplate_lines(documents(spark, copies)).orderBy("doc_id").collect()
+    assert [r.text for r in got] == copies
+
+
 def test_notices_of_rare_languages_go(spark):
     rng = random.Random(4)
     others = [story(rng, 4) for _ in range(400)]

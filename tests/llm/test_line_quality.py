@@ -1,11 +1,10 @@
 import random
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 
-from marketlens.llm.line_dedup import phrase_hashes
 from marketlens.llm.line_quality import judge_documents
 from tests.llm.rows import ODD_TEXTS, documents, odd_documents
-from tests.llm.test_line_dedup import page_weights, story
+from tests.llm.test_line_dedup import boilerplate, story, with_measured_lines
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
 
@@ -30,18 +29,13 @@ def test_matches_plain_counts(spark, data_root):
     texts = {r.doc_id: r for r in table.collect()}
     rows = judge_documents(table).collect()
     assert len(rows) == len(texts)
-    pages, seen = Counter(), defaultdict(Counter)
     normal = lambda line: " ".join(WORD.findall(re.sub("[0-9]+", "0", re.sub("[A-Z]+", lambda m: m[0].lower(), line))))
-    for (source, text), weight in page_weights(table.withColumn("phrases", phrase_hashes(table.text)).collect()).items():
-        pages[source] += weight
-        for line in {normal(line) for line in text.split("\n")} - {""}:
-            seen[source][line] += weight
+    common = boilerplate(with_measured_lines(table), normal)
     for row in rows:
         doc = texts[row.doc_id]
         assert counts(row) == brute(doc.text)
         assert row.base_failed == (row.n_words < 20 or 100 * row.n_repeat_words > 30 * row.n_words)
-        common = lambda line: round(seen[doc.source][line], 3) >= 5 and seen[doc.source][line] > 0.001 * pages[doc.source]
-        left = sum(len(line.split(" ")) for line in map(normal, doc.text.split("\n")) if line and not common(line))
+        left = sum(len(line.split(" ")) for line in map(normal, doc.text.split("\n")) if line and line not in common[doc.source])
         assert row.n_words_left == left and row.kept == (not row.base_failed and left >= 0.5 * row.n_words)
 
 
