@@ -18,7 +18,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     relinked to the smallest node next to it, then its smaller neighbours are.  Each
     round keeps the components and never adds links, and the rounds needed grow with
     the logarithm of the longest path.  Minimums are taken by partial aggregation and
-    joined back, so a node with very many links is never gathered in one task.
+    joined back; adaptive execution splits the join where a node has very many links.
     """
     a, b = links.columns
     edges = links.dropna().select(F.greatest(a, b).alias("hi"), F.least(a, b).alias("lo"))

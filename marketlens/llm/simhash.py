@@ -187,8 +187,15 @@ def near_duplicate_groups(
     and are linked like others; repeated rows stay repeated; a null doc_id never becomes
     a component_id unless its whole group has none.
     """
+    return grouped_rows(documents, shingle_words, distance).select("doc_id", "fingerprint", "component_id")
+
+
+def grouped_rows(documents: DataFrame, shingle_words: int, distance: int) -> DataFrame:
+    """As :func:`near_duplicate_groups`, with a hash of each text and a number of each group."""
     rows = materialise(
-        documents.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("fingerprint")),
+        documents.select(
+            "doc_id", F.xxhash64("text").alias("text_hash"), fingerprint(F.col("text"), shingle_words).alias("fingerprint")
+        ),
         "fingerprints",
     )
     firsts = materialise(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "fingerprints")
@@ -197,19 +204,23 @@ def near_duplicate_groups(
         "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component")
     )
     heads = member.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = materialise(member.join(heads, "component").select("fingerprint", "component_id"), "groups")
-    return rows.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    named = materialise(member.join(heads, "component").select("fingerprint", "component", "component_id"), "groups")
+    return rows.join(named, "fingerprint")
 
 
 def keep_one_per_group(documents: DataFrame, shingle_words: int = 4, distance: int = 4) -> DataFrame:
     """``documents`` without near duplicates: the smallest doc_id of each group stays.
 
-    All columns and texts stay as they are; of repeated rows one is kept.  The texts are
-    shuffled once: rows are reduced to one per doc_id, then looked up by the same key.
+    Rows are told apart by doc_id and text, so different texts under one id, or without an id,
+    each stay unless they are near duplicates.  All columns and texts stay as they are; of
+    repeated rows one is kept.  The texts are shuffled once: rows are reduced to one per id and
+    text, then looked up by the same key.
     """
-    groups = near_duplicate_groups(documents, shingle_words, distance)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    id_key = F.struct("doc_id").alias("__id")  # null ids are equal inside a struct
-    kept = materialise(first.select(id_key).distinct(), "kept")
+    groups = grouped_rows(documents, shingle_words, distance)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")).alias("first")
+    chosen = groups.groupBy("component").agg(first)
+    kept = materialise(chosen.select(F.struct("first.doc_id", "first.text_hash").alias("__id")), "kept")
+    # Null ids are equal inside a struct.
+    id_key = F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("__id")
     rows = documents.select("*", id_key).dropDuplicates(["__id"])
     return rows.join(kept, "__id", "left_semi").drop("__id")
