@@ -115,25 +115,30 @@ def products_bought_together(model: OrderModel, block: int = 1000) -> DataFrame:
     )
 
 
+def sums_below(amounts: DataFrame, span: int = 10_000) -> DataFrame:
+    """(value, below): for each value, the sum of ``amount`` over all lower values.
+
+    ``amounts`` has long columns value and amount, and repeats no value.  Sums run first over
+    spans of values, of which there are few, then inside each span: nothing is sorted as a whole.
+    """
+    amounts = amounts.withColumn("span", F.floor(F.col("value") / span))
+    before = Window.orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy("span").orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
+    total = lambda window: F.coalesce(F.sum("amount").over(window), F.lit(0))
+    spans = amounts.groupBy("span").agg(F.sum("amount").alias("amount")).select("span", total(before).alias("earlier"))
+    return amounts.join(spans, "span").select("value", (F.col("earlier") + total(inside)).alias("below"))
+
+
 def score_limits(values: DataFrame, groups: int = 5, span: int = 10_000) -> list[int]:
     """Smallest value of each score above 1, where higher values are better.
 
     A value scores 1 + the whole part of ``groups`` × (rows with lower values) ÷ (all rows).
-    ``values`` has one long column.  Rows are counted per value, and ranks are added up first over
-    spans of values, of which there are few, then inside each span: nothing is sorted as a
-    whole.  A score that no value gets has the limit of the next.
+    ``values`` has one long column.  A score that no value gets has the limit of the next.
     """
     (name,) = values.columns
-    counts = values.groupBy(F.col(name).alias("value")).agg(_rows().alias("n"))
-    counts = counts.withColumn("span", F.floor(F.col("value") / span))
-    spans = counts.groupBy("span").agg(F.sum("n").alias("n"))
-    before = Window.orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
-    spans = spans.select("span", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("lower"))
-    inside = Window.partitionBy("span").orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
-    lower = F.col("lower") + F.coalesce(F.sum("n").over(inside), F.lit(0))
-    ranked = counts.join(spans, "span").select("value", lower.alias("lower"))
     total = values.count()
-    scored = ranked.select("value", F.floor(groups * F.col("lower") / F.lit(max(total, 1))).alias("above"))
+    ranked = sums_below(values.groupBy(F.col(name).alias("value")).agg(_rows().alias("amount")), span)
+    scored = ranked.select("value", F.floor(groups * F.col("below") / F.lit(max(total, 1))).alias("above"))
     found = {r["above"]: r["least"] for r in scored.groupBy("above").agg(F.min("value").alias("least")).collect()}
     return [min(v for a, v in found.items() if a >= k) for k in range(1, groups) if any(a >= k for a in found)]
 
@@ -170,6 +175,25 @@ def customer_rfm_scores(model: OrderModel, customers: DataFrame) -> DataFrame:
     )
 
 
+def product_abc_classes(model: OrderModel) -> DataFrame:
+    """Products by revenue: A until 80 % of the total is reached, B until 95 %, and C for the long tail.
+
+    A product's class goes by the revenue of all products that earn more, so equal ones share it.
+    """
+    products = model.grain_lines.groupBy("product_id").agg((F.sum(money("price")) * 100).cast("long").alias("cents"))
+    # Higher revenue has to come first, hence the sign.
+    earned = products.groupBy((-F.col("cents")).alias("value")).agg(F.sum("cents").alias("amount"))
+    above = sums_below(earned).select((-F.col("value")).alias("cents"), F.col("below").alias("above"))
+    total = F.lit(earned.agg(F.sum("amount")).first()[0])
+    under = lambda percent: F.col("above").cast("decimal(38,0)") * 100 < total.cast("decimal(38,0)") * percent
+    return products.join(above, "cents").select(
+        "product_id",
+        (F.col("cents") / 100).alias("revenue"),
+        (F.col("above") / 100).alias("revenue_above"),
+        F.when(under(80), "A").when(under(95), "B").otherwise("C").alias("abc_class"),
+    )
+
+
 def seller_state_flows(model: OrderModel, customers: DataFrame, sellers: DataFrame) -> DataFrame:
     """Per seller state and customer state: delivered item lines and mean days to delivery.
 

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.operators import forecast, insights
+from marketlens.operators import backlog, forecast, insights, star_schema
 from marketlens.operators.refresh import publish
 from marketlens.plans.common import ORDER_MODEL_SQL, order_model
 from marketlens.session import shared_folder
 from marketlens.sources.sinks import ParquetTableSink
-from marketlens.sources.tables import read_shop_customers, read_table
+from marketlens.sources.tables import load_raw_tables, read_shop_customers, read_table
 
 
 def sales_dashboard_cube(spark: SparkSession, location: str) -> DataFrame:
@@ -45,6 +45,24 @@ def category_sales_forecast(spark: SparkSession, location: str) -> DataFrame:
     return forecast.forecast_sales(forecast.daily_category_sales(order_model(spark, location)))
 
 
+def product_abc_classes(spark: SparkSession, location: str) -> DataFrame:
+    """Products that earn most of the revenue, the middle and the long tail."""
+    return insights.product_abc_classes(order_model(spark, location))
+
+
+def order_backlog_daily(spark: SparkSession, location: str) -> DataFrame:
+    """Orders waiting for approval, handover and arrival at the end of each day."""
+    return backlog.order_backlog_daily(read_table(spark, location, "shop_orders"))
+
+
+def sales_star_schema(spark: SparkSession, location: str) -> DataFrame:
+    """Facts and dimensions for dashboard tools, and how many of their rows match nothing."""
+    sink = ParquetTableSink(shared_folder(spark, "star-schema"))
+    return star_schema.write_star_schema(
+        spark, load_raw_tables(spark, location), read_table(spark, location, "sellers"), sink
+    )
+
+
 SALES_DASHBOARD_CUBE_SQL = ORDER_MODEL_SQL + """
 , facts AS (
   SELECT date_trunc('month', d.order_date)::DATE AS month, c.customer_state, d.product_category_name,
@@ -134,3 +152,63 @@ REVIEW_TERMS_SQL = ORDER_MODEL_SQL + r"""
 )
 SELECT term, count(*), avg(review_score)
 FROM (SELECT DISTINCT * FROM comments) GROUP BY term"""
+
+
+PRODUCT_ABC_CLASSES_SQL = ORDER_MODEL_SQL + """
+, earned AS (
+  SELECT product_id, sum(price::DECIMAL(18,2)) AS revenue FROM clean_items
+  WHERE product_id IN (SELECT product_id FROM clean_products) AND order_id IN (SELECT order_id FROM rollup_exact)
+  GROUP BY ALL
+), ranked AS (
+  SELECT *, coalesce(sum(revenue) OVER (ORDER BY revenue DESC RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+                     - sum(revenue) OVER (PARTITION BY revenue), 0) AS above, sum(revenue) OVER () AS total
+  FROM earned
+)
+SELECT product_id, revenue::DOUBLE, above::DOUBLE,
+       CASE WHEN above * 100 < total * 80 THEN 'A' WHEN above * 100 < total * 95 THEN 'B' ELSE 'C' END
+FROM ranked"""
+
+ORDER_BACKLOG_DAILY_SQL = """
+WITH orders AS (
+  SELECT order_id, min(order_purchase_timestamp)::DATE AS p, min(order_approved_at)::DATE AS a,
+         min(order_delivered_carrier_date)::DATE AS h, min(order_delivered_customer_date)::DATE AS c
+  FROM shop_orders GROUP BY order_id
+  HAVING NOT bool_or(lower(trim(order_status)) IN ('canceled', 'unavailable'))
+    AND NOT (bool_or(lower(trim(order_status)) = 'delivered') AND count(order_delivered_customer_date) = 0)
+), days AS (
+  SELECT unnest(generate_series(min(least(p, a, h, c)), max(greatest(p, a, h, c)), INTERVAL 1 DAY))::DATE AS day FROM orders
+), standing AS (
+  SELECT day, CASE WHEN c <= day THEN 4 WHEN h <= day THEN 3 WHEN a <= day THEN 2 WHEN p <= day THEN 1 END AS step
+  FROM days, orders
+)
+SELECT day, count(*) FILTER (step = 1), count(*) FILTER (step = 2), count(*) FILTER (step = 3)
+FROM standing GROUP BY day"""
+
+SALES_STAR_SCHEMA_SQL = """
+WITH current AS (
+  SELECT order_id, customer_id, order_purchase_timestamp FROM shop_orders WHERE order_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY
+    list_position(['created', 'approved', 'invoiced', 'processing', 'shipped', 'unavailable', 'canceled', 'delivered'],
+                  lower(trim(order_status))) DESC NULLS LAST,
+    (order_purchase_timestamp IS NOT NULL)::INT + (order_approved_at IS NOT NULL)::INT
+      + (order_delivered_carrier_date IS NOT NULL)::INT + (order_delivered_customer_date IS NOT NULL)::INT DESC,
+    order_estimated_delivery_date DESC NULLS LAST, customer_id) = 1
+), orders AS (
+  SELECT order_id, customer_id IN (SELECT customer_id FROM shop_customers) AS customer, order_purchase_timestamp IS NOT NULL AS day
+  FROM current
+), facts AS (
+  SELECT 'fact_items' AS name, order_id, product_id, seller_id FROM (SELECT DISTINCT * FROM order_items)
+  UNION ALL SELECT 'fact_payments', order_id, NULL, NULL FROM (SELECT DISTINCT * FROM order_payments)
+  UNION ALL SELECT 'fact_reviews', order_id, NULL, NULL FROM (SELECT DISTINCT * FROM order_reviews)
+)
+SELECT 'dim_customer', count(DISTINCT customer_id) + 1, NULL, NULL, NULL, NULL FROM shop_customers
+UNION ALL SELECT 'dim_product', count(DISTINCT product_id) + 1, NULL, NULL, NULL, NULL FROM products
+UNION ALL SELECT 'dim_seller', count(DISTINCT seller_id) + 1, NULL, NULL, NULL, NULL FROM sellers
+UNION ALL SELECT 'dim_date', max(order_purchase_timestamp)::DATE - min(order_purchase_timestamp)::DATE + 2, NULL, NULL, NULL, NULL
+FROM shop_orders
+UNION ALL SELECT 'fact_orders', count(*), count(*) FILTER (customer IS NOT TRUE), count(*) FILTER (NOT day), NULL, NULL FROM orders
+UNION ALL
+SELECT name, count(*), count(*) FILTER (customer IS NOT TRUE), count(*) FILTER (day IS NOT TRUE),
+       CASE WHEN name = 'fact_items' THEN count(*) FILTER (product_id IS NULL OR product_id NOT IN (SELECT product_id FROM products WHERE product_id IS NOT NULL)) END,
+       CASE WHEN name = 'fact_items' THEN count(*) FILTER (seller_id IS NULL OR seller_id NOT IN (SELECT seller_id FROM sellers WHERE seller_id IS NOT NULL)) END
+FROM facts LEFT JOIN orders USING (order_id) GROUP BY name"""

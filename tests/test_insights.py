@@ -15,6 +15,9 @@ CASES = {
     "customer_rfm_scores": jobs.CUSTOMER_RFM_SCORES_SQL,
     "seller_state_flows": jobs.SELLER_STATE_FLOWS_SQL,
     "review_terms": jobs.REVIEW_TERMS_SQL,
+    "product_abc_classes": jobs.PRODUCT_ABC_CLASSES_SQL,
+    "order_backlog_daily": jobs.ORDER_BACKLOG_DAILY_SQL,
+    "sales_star_schema": jobs.SALES_STAR_SCHEMA_SQL,
 }
 
 
