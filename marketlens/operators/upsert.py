@@ -4,24 +4,28 @@ The table is partitioned by a hash bucket of its key, below a partition that
 records the number of buckets, so every merge places a key where earlier ones
 did.  A merge reads only the buckets the update touches, picks one row per key
 from the old rows and the update, and rewrites exactly those buckets with
-dynamic partition overwrite.  The merged rows are staged in the shared work
-folder first, so the write never reads the files it replaces.  The staged rows
-are removed once the table holds them; after a failed write they stay, and the
-merge can be run again, because picking a winner is idempotent.
+dynamic partition overwrite.  The merged rows are staged in a hidden folder of
+the table first, so the write never reads the files it replaces.  The staged rows
+are removed once the table holds them.  After a failed write they stay: readers
+take them in place of the buckets that may be damaged, and the next merge writes
+those again first.  One job at a time may merge into a table.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.session import delete_folder, shared_folder
+from marketlens.session import create_file, delete_folder, names_in
 
 BUCKETS = "_buckets"
 BUCKET = "_bucket"
+STAGED = "_staged-"
+REPAIRED = "_repaired-"
 
 
 def pick_latest(df: DataFrame, key: str, order: Sequence[Column]) -> DataFrame:
@@ -47,10 +51,37 @@ def _placed(df: DataFrame, key: str, buckets: int) -> DataFrame:
 
 
 def _read(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table with its bucket columns; staged rows stand for the buckets of a write that failed."""
     try:
-        return spark.read.parquet(path)
+        table = spark.read.parquet(path)
     except AnalysisException:
-        return None
+        table = None
+    for staged in _unfinished(spark, path):
+        rows = spark.read.parquet(staged)
+        if table is not None:
+            # At most one number per bucket reaches the driver.
+            buckets = [r[0] for r in rows.select(BUCKET).distinct().collect()]
+            rows = rows.unionByName(table.where(~F.col(BUCKET).isin(buckets)))
+        table = rows
+    return table
+
+
+def _unfinished(spark: SparkSession, path: str) -> list[str]:
+    """Complete staged rows that the table may not hold yet: one folder at most."""
+    names = set(names_in(spark, path))
+    left = [n for n in names if n.startswith(STAGED) and n.replace(STAGED, REPAIRED) not in names]
+    return [f"{path}/{n}" for n in left if "_SUCCESS" in names_in(spark, f"{path}/{n}")]
+
+
+def _write_buckets(spark: SparkSession, path: str, staged: str) -> None:
+    (
+        spark.read.parquet(staged)
+        .repartition(BUCKET)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKETS, BUCKET)
+        .parquet(path)
+    )
 
 
 def read_keyed(spark: SparkSession, path: str) -> DataFrame | None:
@@ -87,6 +118,9 @@ def upsert(
     empty update leaves the table as it is.  ``buckets`` applies when the table
     is created; an existing table keeps its own number.
     """
+    for staged in _unfinished(spark, path):
+        _write_buckets(spark, path, staged)
+        create_file(spark, staged.replace(STAGED, REPAIRED))
     current = _read(spark, path)
     if current is not None:
         buckets = recorded_buckets(current)
@@ -102,14 +136,7 @@ def upsert(
         merged = old.unionByName(updates)
     if resolve is not None:
         merged = resolve(merged)
-    staged = shared_folder(spark, "upsert-staged")
+    staged = f"{path}/{STAGED}{uuid.uuid4().hex[:12]}"
     _placed(merged, key, buckets).write.parquet(staged)
-    (
-        spark.read.parquet(staged)
-        .repartition(BUCKET)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKETS, BUCKET)
-        .parquet(path)
-    )
+    _write_buckets(spark, path, staged)
     delete_folder(spark, staged)

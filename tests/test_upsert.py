@@ -2,9 +2,12 @@
 
 import glob
 import os
+import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
+from marketlens.operators import upsert as upserts
 from marketlens.operators.upsert import pick_latest, read_keyed, rows_in_buckets, upsert
 from marketlens.session import shared_base
 
@@ -79,3 +82,27 @@ def test_a_small_update_leaves_other_buckets_alone(spark, scratch):
 def test_staged_rows_are_removed(spark, scratch):
     upsert(spark, os.path.join(scratch, "t"), spark.createDataFrame([("a", 1, "x")], DDL), "k")
     assert not glob.glob(f"{shared_base(spark)}/marketlens/upsert-staged-*")
+
+
+def test_a_write_that_dies_midway_loses_nothing(spark, scratch, monkeypatch):
+    path = os.path.join(scratch, "t")
+    rows = [(f"k{i}", i, "old") for i in range(50)]
+    upsert(spark, path, spark.createDataFrame(rows, DDL), "k", buckets=4)
+    write = upserts._write_buckets
+
+    def die(spark, path, staged):
+        # A bucket is gone and its new files aren't there yet.
+        shutil.rmtree(glob.glob(f"{path}/_buckets=4/_bucket=*")[0])
+        raise RuntimeError("made to fail")
+
+    monkeypatch.setattr(upserts, "_write_buckets", die)
+    update = spark.createDataFrame([(f"k{i}", -i, "new") for i in range(40, 60)], DDL)
+    with pytest.raises(RuntimeError):
+        upsert(spark, path, update, "k")
+    merged = sorted(rows[:40] + [(f"k{i}", -i, "new") for i in range(40, 60)])
+    assert _rows(spark, path) == merged
+    monkeypatch.setattr(upserts, "_write_buckets", write)
+    upsert(spark, path, update, "k")
+    assert _rows(spark, path) == merged
+    upsert(spark, path, spark.createDataFrame([("k1", 7, "newer")], DDL), "k")
+    assert _rows(spark, path) == sorted([r for r in merged if r[0] != "k1"] + [("k1", 7, "newer")])
