@@ -14,8 +14,6 @@ from marketlens.sources.tables import read_table
 from marketlens.streaming.runner import replace_table, start
 from marketlens.streaming.sources import stream_table
 
-SALES_DAILY_COLUMNS = ["order_date", "item_lines", "revenue"]
-
 
 def delivered_order_dates(clean_orders: DataFrame) -> DataFrame:
     """Distinct (order, purchase day) of clean order rows with status ``delivered``."""
@@ -26,28 +24,24 @@ def delivered_order_dates(clean_orders: DataFrame) -> DataFrame:
     )
 
 
-def sales_daily_stream(items: DataFrame, order_dates: DataFrame) -> DataFrame:
-    """Running line count and exact revenue per purchase day.
+def order_totals_stream(items: DataFrame) -> DataFrame:
+    """Running line count and exact revenue per order.
 
     Stream rows are cleaned as the batch items are; the row-level distinct is
     a streaming deduplication, so a repeated line counts once even when its
-    copy arrives in a later batch.  Lines join the static delivered orders
-    (counting on each distinct date of the order) and are summed per day;
-    the aggregation state holds one row per day.
+    copy arrives in a later batch.
     """
-    lines = clean_table(items, "order_items")
-    return (
-        lines.join(order_dates, "order_id")
-        .groupBy("order_date")
-        .agg(
-            F.count(F.lit(1)).alias("item_lines"),
-            F.sum(money("price")).cast(TOTAL).alias("revenue_exact"),
-        )
+    return clean_table(items, "order_items").groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("item_lines"),
+        F.sum(money("price")).cast(TOTAL).alias("revenue"),
     )
 
 
-def finish_sales_daily(df: DataFrame) -> DataFrame:
-    return df.select("order_date", "item_lines", half_up("revenue_exact", 2).alias("revenue"))
+def sales_daily(order_totals: DataFrame, order_dates: DataFrame) -> DataFrame:
+    """Lines and revenue per purchase day; an order with several days counts on each."""
+    return order_totals.join(order_dates, "order_id").groupBy("order_date").agg(
+        F.sum("item_lines").alias("item_lines"), half_up(F.sum("revenue").cast(TOTAL), 2).alias("revenue")
+    )
 
 
 def start_sales_daily(
@@ -63,25 +57,31 @@ def start_sales_daily(
 ) -> StreamingQuery:
     """Start the streaming daily sales job.
 
-    ``items_folder`` is where order item files land; the orders are a static
-    table re-read per micro-batch, so lines meet the current orders.  By
-    default the raw orders under ``orders_location`` are cleaned on each
-    batch; on large tables pass ``clean_orders``, for instance the cleaned
+    ``items_folder`` is where order item files land.  Each micro-batch adds its
+    lines to the totals per order and joins these to the orders as they are
+    then, so lines that came before their order count once it is there.  By
+    default the raw orders under ``orders_location`` are listed and cleaned on
+    each batch; on large tables pass ``clean_orders``, for instance the cleaned
     orders a batch job publishes, so a micro-batch only scans their delivered
-    rows' id and purchase date (pruned and filtered at the scan).  The
-    complete per-day result replaces the table at ``output`` after each
-    batch; progress and state live in ``checkpoint``, so a restart with the
-    same folders resumes where the last committed batch ended.
+    rows' id and purchase date (pruned and filtered at the scan).  Its files
+    are those it had when it was read.  The complete per-day result replaces
+    the table at ``output`` after each batch; progress and state live in
+    ``checkpoint``, so a restart with the same folders resumes where the last
+    committed batch ended.
     """
     items = stream_table(spark, items_folder, "order_items", file_glob, max_files_per_trigger)
-    orders = clean_orders
-    if orders is None:
-        orders = clean_table(read_table(spark, orders_location, "shop_orders"), "shop_orders")
-    result = sales_daily_stream(items, delivered_order_dates(orders))
+
+    def with_current_orders(totals: DataFrame) -> DataFrame:
+        orders = clean_orders
+        if orders is None:
+            raw = read_table(totals.sparkSession, orders_location, "shop_orders")
+            orders = clean_table(raw, "shop_orders")
+        return sales_daily(totals, delivered_order_dates(orders))
+
     return start(
-        result,
+        order_totals_stream(items),
         checkpoint,
         "complete",
-        batch_writer=replace_table(output, finish_sales_daily),
+        batch_writer=replace_table(output, with_current_orders),
         available_now=available_now,
     )

@@ -76,6 +76,22 @@ def test_sales_daily_counts_repeats_once_across_batches_and_restarts(spark, scra
     assert rows == [(dt.date(2020, 1, 1), 3, 15.5), (dt.date(2020, 1, 2), 1, 7.25)]
 
 
+def test_orders_that_arrive_after_the_start_count(spark, scratch):
+    location = _orders_folder(spark, scratch)
+    folder = _land_flat(spark, os.path.join(scratch, "items"), [[_item("o9", 1, 4.0)], [_item("o1", 1, 1.0)]], ITEMS_DDL)
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    query = sales.start_sales_daily(spark, folder, location, out, ck, max_files_per_trigger=2, available_now=False)
+    stop_after(query, batches=1)
+    assert spark.read.parquet(out).count() == 1
+    late = ("o9", "c1", "delivered", *[ts(f"2020-02-0{day} 10:00:00") for day in range(1, 6)])
+    spark.createDataFrame([late], ORDERS_FULL_DDL).write.mode("append").parquet(f"{location}/shop_orders.parquet")
+    more = spark.createDataFrame([_item("o1", 2, 1.0)], ITEMS_DDL)
+    more.coalesce(1).write.mode("append").parquet(folder)
+    finish(sales.start_sales_daily(spark, folder, location, out, ck))
+    rows = sorted(tuple(r) for r in spark.read.parquet(out).collect())
+    assert rows == [(dt.date(2020, 1, 1), 2, 2.0), (dt.date(2020, 2, 1), 1, 4.0)]
+
+
 def test_dedup_reviews_removes_copies_arriving_far_apart(spark, scratch):
     ddl = (
         "review_id string, order_id string, review_score string, review_comment_title string, "
