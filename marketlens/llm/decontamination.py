@@ -20,6 +20,8 @@ MAX_BITS = 20
 # Items searched in one pass over the documents.
 ITEMS_PER_PASS = 5_000
 FILTER_SIZE = 1 << 22
+# Windows compared with all items at once.
+WINDOWS_AT_ONCE = 2048
 BLOCK_BITS = 8
 MARKS = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 FOUND = pa.list_(
@@ -52,9 +54,12 @@ class ItemIndex:
         rng = np.random.default_rng(5)
         self.factors = rng.integers(1, 2**63, SHINGLE_WORDS, np.uint64) * np.uint64(2) + np.uint64(1)
         items = []
-        for text in texts:
-            words = normal_words(text)
-            items.append(self.shingles([self.numbers.setdefault(w, len(self.numbers) + 1) for w in words]))
+        self.short: dict[int, dict[tuple, list[int]]] = {}
+        for item, text in enumerate(texts):
+            numbers = [self.numbers.setdefault(w, len(self.numbers) + 1) for w in normal_words(text)]
+            items.append(self.shingles(numbers))
+            if 0 < len(numbers) < SHINGLE_WORDS:
+                self.short.setdefault(len(numbers), {}).setdefault(tuple(numbers), []).append(item)
         self.counts = [Counter(s.tolist()) for s in items]
         self.sizes = np.unique([len(s) for s in items if len(s)]).astype(int)
         self.known = np.unique(np.concatenate([np.zeros(0, np.uint64), *items]))
@@ -85,24 +90,42 @@ class ItemIndex:
 
     def near(self, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(place in ``prints``, item) of all pairs that differ in max_bits or fewer."""
-        found = np.zeros((len(prints), len(self.prints)), bool)
-        for table, shift in zip(self.tables, self.shifts):
-            found |= table[prints >> np.uint64(shift) & np.uint64((1 << BLOCK_BITS) - 1)]
-        window, item = np.nonzero(found)
-        close = np.bitwise_count(prints[window] ^ self.prints[item]) <= self.max_bits
-        return window[close], self.filled[item[close]]
+        windows, items = [], []
+        for start in range(0, len(prints), WINDOWS_AT_ONCE):
+            some = prints[start : start + WINDOWS_AT_ONCE]
+            found = np.zeros((len(some), len(self.prints)), bool)
+            for table, shift in zip(self.tables, self.shifts):
+                found |= table[some >> np.uint64(shift) & np.uint64((1 << BLOCK_BITS) - 1)]
+            window, item = np.nonzero(found)
+            close = np.bitwise_count(some[window] ^ self.prints[item]) <= self.max_bits
+            windows.append(window[close] + start)
+            items.append(self.filled[item[close]])
+        return np.concatenate(windows), np.concatenate(items)
 
     def search(self, text: str) -> list[dict]:
         """The best window for each item that the text holds."""
         words = normal_words(text)
         numbers = np.fromiter(map(self.numbers.get, words, repeat(0)), np.uint64, len(words))
+        return self.search_short(numbers) + self.search_shingles(numbers)
+
+    def search_short(self, numbers: np.ndarray) -> list[dict]:
+        """The first place of each item of too few words for a shingle, word for word."""
+        found = {}
+        for size, items in self.short.items():
+            firsts = np.array([item[0] for item in items], np.uint64)
+            for at in np.flatnonzero(np.isin(numbers[: max(0, len(numbers) - size + 1)], firsts)).tolist():
+                for item in items.get(tuple(numbers[at : at + size].tolist()), ()):
+                    found.setdefault(item, {"item": item, "first_word": at, "n_words": size, "similarity": 1.0})
+        return [found[item] for item in sorted(found)]
+
+    def search_shingles(self, numbers: np.ndarray) -> list[dict]:
         hashes = self.shingles(numbers)
         at = np.flatnonzero(self.maybe[hashes & np.uint64(FILTER_SIZE - 1)])
-        if not at.size:
+        if not at.size or not self.known.size:
             return []
         place = np.minimum(np.searchsorted(self.known, hashes[at]), len(self.known) - 1)
         at = at[self.known[place] == hashes[at]]
-        if at.size < self.min_similarity * min(self.sizes[0], len(hashes)):
+        if not at.size or at.size < self.min_similarity * min(self.sizes[0], len(hashes)):
             return []
         shared = np.zeros(len(hashes) + 1, np.int64)
         shared[at + 1] = 1
@@ -169,8 +192,7 @@ def find_benchmark_items(
     ``max_bits``, and the similarity of the shingles, repeats weighted by their number,
     decides.  Case and ASCII punctuation don't count.  The best window of each item and
     document is returned, the first of equal ones.  Repeated documents are each returned;
-    null and empty texts hold nothing.  Items of fewer than five words say too little to be
-    found and are passed over.
+    null and empty texts hold nothing.  Items of fewer than five words are found word for word.
 
     Items are searched in passes of about 5,000, which bounds what each task holds.
     """

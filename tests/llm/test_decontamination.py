@@ -1,4 +1,6 @@
 import random
+import tracemalloc
+from collections import Counter
 
 import numpy as np
 
@@ -69,3 +71,44 @@ def test_odd_rows(spark):
     assert find_benchmark_items(rows.where("false"), items).isEmpty()
     assert find_benchmark_items(rows, items.where("false")).isEmpty()
     assert drop_contaminated(rows, items.where("false")).count() == rows.count()
+
+
+def test_short_items_are_found_word_for_word():
+    index = ItemIndex(["Who, me?", "forty two", "a b c d e f g"])
+    found = index.search("he asked: who me again and FORTY-two, no, forty two!")
+    assert [(f["item"], f["first_word"], f["n_words"]) for f in found] == [(0, 2, 2), (1, 8, 2)]
+    assert ItemIndex(["forty two"]).search("two forty") == []
+
+
+def test_near_copies_are_found_as_a_plain_search_finds_them():
+    rng = random.Random(8)
+    vocabulary = [f"w{i}" for i in range(500)]
+    items = [rng.choices(vocabulary, k=rng.randrange(30, 120)) for _ in range(60)]
+    index = ItemIndex([" ".join(item) for item in items])
+    shingles = lambda words: Counter(tuple(words[i : i + 5]) for i in range(len(words) - 4))
+    expected = found = 0
+    for number, item in enumerate(items * 4):
+        copy = list(item)
+        for _ in range(rng.randrange(3)):
+            copy[rng.randrange(len(copy))] = "changed"
+        text = rng.choices(vocabulary, k=20) + copy + rng.choices(vocabulary, k=20)
+        own = shingles(item)
+        best = max(
+            (own & other).total() / (own | other).total()
+            for other in (shingles(text[i : i + len(item)]) for i in range(len(text) - len(item) + 1))
+        )
+        hits = {hit["item"] for hit in index.search(" ".join(text))}
+        assert hits <= {number % 60}
+        expected += best >= 0.8
+        found += best >= 0.8 and bool(hits)
+    assert expected > 100 and found >= 0.97 * expected
+
+
+def test_a_copy_of_all_items_in_one_text():
+    rng = random.Random(9)
+    items = [" ".join(f"w{rng.randrange(3000)}" for _ in range(60)) for _ in range(2000)]
+    tracemalloc.start()
+    found = ItemIndex(items).search("\n".join(items))
+    assert [f["item"] for f in found] == list(range(2000))
+    assert tracemalloc.get_traced_memory()[1] < 400e6
+    tracemalloc.stop()
