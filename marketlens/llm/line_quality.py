@@ -94,13 +94,14 @@ def judge_documents(
     rows = documents.select(
         "doc_id",
         site_key(host).alias("site"),
-        F.xxhash64("text").alias("page"),
+        F.monotonically_increasing_id().alias("page"),
+        F.xxhash64("text").alias("text_hash"),
         F.transform(written, measured_line).alias("texts"),
         measure(F.col("text")).alias("m"),
     )
-    rows = materialise(rows.select("doc_id", "site", "page", "texts", "m.*"), "line-quality")
+    rows = materialise(rows.select("doc_id", "site", "page", "text_hash", "texts", "m.*"), "line-quality")
     lines = F.zip_with("lines", "texts", lambda line, text: F.struct(line.alias("line"), text.alias("text")))
-    pages = rows.dropna(subset=["texts"]).select("site", "page", lines.alias("lines"))
+    pages = rows.dropna(subset=["texts"]).select("site", "page", "text_hash", lines.alias("lines"))
     common = materialise(common_lines(pages, max_ratio, min_documents), "common-lines")
     left = F.zip_with("lines", "words", lambda line, n: F.when(F.array_contains("common", line), 0).otherwise(n))
     left = F.when(F.col("common").isNull(), F.col("n_words")).otherwise(

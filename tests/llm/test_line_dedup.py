@@ -10,20 +10,25 @@ from tests.llm.rows import documents, odd_documents
 
 
 def page_weights(rows, normal, min_pages=5):
-    """{(source, text): weight}, from rows whose ``measured`` has each line's (chars, pieces)."""
-    pages, on_pages, piece_on = {}, Counter(), Counter()
+    """Weight of each row, whose ``measured`` has each line's (chars, pieces)."""
+    pages, on_pages, piece_on = [], Counter(), Counter()
     for r in rows:
-        if r.text is not None:
-            pages[r.source, r.text] = [(normal(line), *m) for line, m in zip(r.text.split("\n"), r.measured) if normal(line)]
-    for (source, _), lines in pages.items():
-        on_pages.update({(source, line) for line, _, _ in lines})
-        piece_on.update({(source, p) for _, _, pieces in lines for p in pieces})
-    weights = {}
-    for (source, text), lines in pages.items():
-        own = [m for line, *m in lines if on_pages[source, line] < min_pages]
+        measured = zip((r.text or "").split("\n"), r.measured or ())
+        pages.append([(normal(line), *m) for line, m in measured if normal(line)])
+        on_pages.update({(r.source, line) for line, _, _ in pages[-1]})
+    for r, lines in zip(rows, pages):
+        if any(on_pages[r.source, line] >= min_pages for line, _, _ in lines):
+            piece_on.update({(r.source, p) for _, _, pieces in lines for p in pieces})
+    weights = []
+    for r, lines in zip(rows, pages):
+        own = [m for line, *m in lines if on_pages[r.source, line] < min_pages]
+        weights.append(0)
+        if len(own) == len(lines):
+            weights[-1] = 1
+            continue
         if own and sum(chars for chars, _ in own) >= 0.1 * sum(chars for _, chars, _ in lines):
-            copies = sorted(piece_on[source, p] for _, pieces in own for p in pieces)
-            weights[source, text] = 1 / copies[math.ceil(0.7 * len(copies)) - 1]
+            copies = sorted(n for _, pieces in own for n in ([piece_on[r.source, p] for p in pieces] or [1]))
+            weights[-1] = 1 / copies[math.ceil(0.7 * len(copies)) - 1]
     return weights
 
 
@@ -33,15 +38,13 @@ def with_measured_lines(table):
 
 def boilerplate(rows, normal, max_ratio=0.001, min_pages=5):
     """{source: lines} that are boilerplate there."""
-    weights = page_weights(rows, normal, min_pages)
-    total, seen, found_on = Counter(), defaultdict(Counter), defaultdict(Counter)
-    for source, text in {(r.source, r.text) for r in rows if r.text is not None}:
-        weight = weights.get((source, text), 0)
-        total[source] += weight
-        for line in {normal(line) for line in text.split("\n")} - {""}:
-            seen[source][line] += weight
-            found_on[source][line] += 1
-    common = lambda source, line, n: round(n, 3) >= max(min_pages, 0.25 * found_on[source][line]) and n > max_ratio * total[source]
+    total, seen, found_in = Counter(), defaultdict(Counter), defaultdict(lambda: defaultdict(set))
+    for r, weight in zip(rows, page_weights(rows, normal, min_pages)):
+        total[r.source] += weight
+        for line in {normal(line) for line in (r.text or "").split("\n")} - {""}:
+            seen[r.source][line] += weight
+            found_in[r.source][line].add(r.text)
+    common = lambda source, line, n: round(n, 3) >= max(min_pages, 0.25 * len(found_in[source][line])) and n > max_ratio * total[source]
     return {source: {line for line, n in lines.items() if common(source, line, n)} for source, lines in seen.items()}
 
 
