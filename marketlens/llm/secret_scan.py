@@ -28,13 +28,20 @@ KINDS = [*(form[0] for form in KNOWN_FORMS), RANDOM]
 # Share of false findings accepted among the random tokens of one length class.
 FALSE_DISCOVERY_RATE = 0.01
 # Ordinary words and names, by what the tests measure.  Letters: the chance that two letters
-# are equal.  Runs: the chance that the kind of character changes from one to the next.
+# are equal.  Runs: the chance that the kind of character changes from one to the next, once
+# the capitals and marks that tell words apart are taken out.
 # Order: the correlation of neighbours above which a token counts as a sequence.
 EQUAL_LETTERS = 0.065
 EQUAL_HEX_LETTERS = 0.26
-CLASS_CHANGES = 0.12
+CLASS_CHANGES = 0.08
 NEIGHBOUR_CORRELATION = 0.8
+# A capital that begins a word; a word of two letters counts if another one follows.
+CAPITALISED = "[A-Z]([a-z]{2,}|[a-z](?=[A-Z][a-z]|[0-9]*$))"
 MAX_SCORE = 700
+# A token may be random only if it is no sequence, at about the 5 % level.
+LEAST_ORDER_SCORE = 2.0
+# Matches whose places are summed up together; appending to a longer array copies too much.
+MATCHES_PER_BLOCK = 256
 
 
 def located(text: Column, pattern: str, group: int = 0) -> Column:
@@ -52,7 +59,26 @@ def located(text: Column, pattern: str, group: int = 0) -> Column:
         found = F.struct(begin.alias("start"), end.alias("end"), match["value"].alias("value"))
         return F.struct(end.alias("at"), F.array_append(done["found"], found).cast(kind).alias("found"))
 
-    return F.aggregate(F.slice(zipped, F.lit(1), F.size(hits)), start, extend, lambda done: done["found"])
+    # Places are counted from the start of a block of matches first, then from the text's.
+    number = F.greatest(F.ceil(F.size(hits) / MATCHES_PER_BLOCK).cast("int"), F.lit(1))
+    blocks = F.transform(
+        F.sequence(F.lit(0), number - 1),
+        lambda i: F.aggregate(
+            F.slice(zipped, i * MATCHES_PER_BLOCK + 1, F.least(F.size(hits) - i * MATCHES_PER_BLOCK, F.lit(MATCHES_PER_BLOCK))), start, extend
+        ),
+    )
+
+    def shift(done: Column, block: Column) -> Column:
+        return F.struct((done["at"] + block["at"]).alias("at"), F.array_append(done["starts"], done["at"]).cast("array<int>").alias("starts"))
+
+    def moved(block: Column, by: Column) -> Column:
+        return F.transform(
+            block["found"],
+            lambda m: F.struct((m["start"] + by).alias("start"), (m["end"] + by).alias("end"), m["value"].alias("value")),
+        )
+
+    none = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts"))
+    return F.flatten(F.zip_with(blocks, F.aggregate(blocks, none, shift, lambda done: done["starts"]), moved))
 
 
 def kind_spans(kind: str, found: Column) -> Column:
@@ -85,16 +111,21 @@ def letter_score(token: Column) -> Column:
 
 
 def run_score(token: Column) -> Column:
-    """Runs test: how much more often than in names the kind of character changes."""
+    """Runs test: how much more often than in names the kind of character changes.
+
+    Names change it too, but by rule: at a capital that begins a word, or at a mark between
+    words.  Those are taken out first; keys lose little by it.  The score is -ln of Chernoff's
+    bound, which holds for short tokens as well.
+    """
+    words = F.regexp_replace(F.translate(token, "+/_=-", ""), CAPITALISED, "a$1")
     kinds = F.translate(
-        token,
-        "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-",
-        "a" * 26 + "A" * 26 + "0" * 10 + "+" * 5,
+        words, "bcdefghijklmnopqrstuvwxyzBCDEFGHIJKLMNOPQRSTUVWXYZ123456789", "a" * 25 + "A" * 25 + "0" * 9
     )
     changes = F.length(F.regexp_replace(kinds, r"(.)\1*", "$1")) - 1
-    chances = F.length(token) - 1
-    expected = CLASS_CHANGES * chances
-    return tail((changes - expected) / F.sqrt(expected * (1 - CLASS_CHANGES)))
+    chances = F.greatest(F.length(words) - 1, F.lit(1)).cast("double")
+    share = changes / chances
+    same = F.when(share < 1, (1 - share) * F.log((1 - share) / (1 - CLASS_CHANGES))).otherwise(F.lit(0.0))
+    return F.when(share > CLASS_CHANGES, chances * (share * F.log(share / CLASS_CHANGES) + same)).otherwise(F.lit(0.0))
 
 
 def order_score(token: Column) -> Column:
@@ -119,12 +150,17 @@ def order_score(token: Column) -> Column:
     return F.aggregate(F.split(token, ""), zero, add, score)
 
 
+def combined(first: Column, second: Column) -> Column:
+    """-ln of the chance that two independent tests do as well together, by Fisher's method."""
+    return first + second - F.log1p(first + second)
+
+
 def scored_tokens(text: Column) -> Column:
     """array(struct(start, end, size_class, score)): tokens long enough to be tested.
 
-    ``score`` is -ln of a bound on the chance that an ordinary token does as well in all
-    three tests, rounded down to a tenth: each test rules out one ordinary explanation, so
-    the weakest of them counts.
+    ``score`` is -ln of a bound on the chance that an ordinary token does as well in the tests
+    of letters and runs together, rounded down to a tenth.  A short key shows too little in
+    one test alone.  It is 0 for a sequence such as abcdef, which only the test of order sees.
     """
     tests = F.transform(
         located(text, TOKEN),
@@ -132,7 +168,9 @@ def scored_tokens(text: Column) -> Column:
             t["start"].alias("start"),
             t["end"].alias("end"),
             F.floor(F.log2(t["end"] - t["start"])).cast("int").alias("size_class"),
-            F.least(letter_score(t["value"]), run_score(t["value"]), order_score(t["value"]), F.lit(float(MAX_SCORE))).alias("score"),
+            F.when(order_score(t["value"]) < LEAST_ORDER_SCORE, 0.0)
+            .otherwise(F.least(combined(letter_score(t["value"]), run_score(t["value"])), F.lit(float(MAX_SCORE))))
+            .alias("score"),
         ),
     )
     return F.transform(tests, lambda t: t.withField("score", F.floor(t["score"] * 10) / 10))

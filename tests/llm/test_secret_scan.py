@@ -66,6 +66,35 @@ def test_random_tokens_are_told_from_long_words(spark):
     assert len([i for i in hits if i >= 60]) <= 2
 
 
+def test_rare_short_keys_are_found_among_names(spark):
+    # Random strings stand for credentials; names, paths, versions and dates are ordinary.
+    rng = random.Random(20)
+    alphabets = [string.ascii_letters + string.digits, string.ascii_letters + string.digits + "+/"]
+    keys = ["".join(rng.choices(alphabets[i % 2], k=rng.randint(20, 35))) for i in range(60)]
+    parts = "order file image server config user theme parser index value get is on id to log data http".split()
+
+    def name(i):
+        words = rng.choices(parts, k=rng.randint(5, 8))
+        number = str(rng.choice([2, 7, 12, 64, 256, 2024]))
+        camel = words[0] + "".join(w.title() for w in words[1:])
+        date = f"{rng.randint(1990, 2030)}{'-/_'[i % 3]}{rng.randint(10, 12)}{'-/_'[i % 3]}{rng.randint(10, 31)}"
+        forms = [camel + number, "/".join(words), f"{date}_{words[0]}_{'_'.join(words)}", "_".join(words).upper() + number]
+        forms += ["-".join([*words[:2], "v" + number, *words[2:]]), f"/{date}/{words[0]}-{number}/{'-'.join(words)}"]
+        return forms[i % len(forms)].ljust(20, "x")
+
+    tokens = keys + [name(i) for i in range(5940)]
+    found = secret_scan.find_secrets(documents(spark, [f"see {t} there" for t in tokens])).collect()
+    hits = {r.doc_id for r in found if r.spans}
+    assert len([i for i in hits if i < 60]) >= 45
+    assert len([i for i in hits if i >= 60]) <= 3
+
+
+def test_places_of_very_many_matches(spark):
+    text = "é " + "0123456789abcdef" * 2 + " x"
+    (row,) = secret_scan.find_secrets(documents(spark, [text * 3000])).collect()
+    assert [tuple(s) for s in row.spans] == [(i * len(text) + 2, 2, i * len(text) + 34) for i in range(3000)]
+
+
 def test_redaction(spark):
     rows = spark.createDataFrame(
         [("é token=abcdefgh1 end", [(2, 0, 17)]), ("abcdef", [(0, 0, 3), (1, 1, 4)]), ("x", [])],
