@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -42,6 +43,8 @@ PLAIN_NAMES = re.compile(
     re.I,
 )
 
+MAX_LONG = 2**63 - 1
+
 
 def sets_apart(names: str) -> bool:
     """Whether one of an element's names says that it holds no part of the article."""
@@ -53,156 +56,200 @@ def sets_apart(names: str) -> bool:
     return False
 
 
-# The start of a path up to its outermost article or main element.
-WHOLE_ARTICLE = r"^(.*?/(?:article|main)(?:\.[^/]*)?)(?:/|$)"
+class Element(NamedTuple):
+    """A container of a page; numbers count the page's containers, the page itself being 0."""
 
+    parent: int
+    path: int  # hash of the names of all containers from the page down
+    depth: int
+    article: int  # number of the outermost article or main element around, or 0
+    is_main: bool
+    apart: bool  # never holds an article
+    named: bool  # its names say that it holds none
 
-def blocks(html: str) -> list[tuple[str, str]]:
-    """(path, text) of each block of text outside menus, notices and the like.
 
-    The path names the containers around the block, with their classes.  Text inside the
-    block has its character references decoded and its white space turned into single blanks.
-    A name sets no element apart that holds a main element or the page's longest article, or
-    most of the text of a page without either.
-    """
-    found = list(all_blocks(html))
-    if not any(named for _, _, named, _ in found):
-        return [(path, text) for path, text, _, _ in found]
-    inside, articles, around, total = Counter(), Counter(), {}, 0
-    for _, text, named, article in found:
-        total += len(text)
-        inside.update(dict.fromkeys(named, len(text)))
-        if article:
-            number, is_main, around[number] = article
-            articles[is_main, number] += len(text)
-    if articles:
-        longest = max((number for _, number in articles), key=lambda n: (articles[True, n], articles[False, n]))
-        kept = {n for is_main, number in articles if is_main or number == longest for n in around[number]}
-    else:
-        kept = {n for n, size in inside.items() if 2 * size > total}
-    return [(path, text) for path, text, named, _ in found if kept.issuperset(named)]
+PAGE = Element(-1, 0, 0, 0, False, False, False)
 
 
-def all_blocks(html: str) -> Iterator[tuple[str, str, tuple, tuple | None]]:
-    """(path, text, named, article) of each block outside elements that never hold an article.
+def read_page(html: str) -> tuple[list[Element], list[tuple[int, str]]]:
+    """A page's containers, and (container, text) of each block outside those set apart.
 
-    ``named`` has the numbers of the elements around it whose names set them apart, and
-    ``article`` the number of the outermost article or main element, whether it is a main
-    element, and what is ``named`` around that.
+    Text inside a block has its character references decoded and its white space turned into
+    single blanks.  Time and memory grow with the page's length, however deep it nests.
     """
-    # name, path, apart, named, article
-    stack: list[tuple[str, str, bool, tuple, tuple | None]] = [("", "", False, (), None)]
+    elements, stack, open_names = [PAGE], [(0, "")], Counter()
+    found: list[tuple[int, str]] = []
     parts: list[str] = []
     at = 0
 
-    def finished() -> Iterator[tuple[str, str, tuple, tuple | None]]:
+    def finish() -> None:
         text = " ".join(unescape("".join(parts)).split())
         parts.clear()
         if text:
-            yield stack[-1][1], text, *stack[-1][3:]
+            found.append((stack[-1][0], text))
 
     for tag in MARKUP.finditer(html):
-        if not stack[-1][2]:
+        number = stack[-1][0]
+        around = elements[number]
+        if not around.apart:
             parts.append(html[at : tag.start()])
         at = tag.end()
         name = (tag["name"] or "").lower()
         if not name or name in INLINE:
             continue
-        yield from finished()
+        finish()
         if name not in CONTAINERS:
             continue
         if tag["end"]:
-            for i in range(len(stack) - 1, 0, -1):
-                if stack[i][0] == name:
-                    del stack[i:]
-                    break
+            closed = "" if open_names[name] else name
+            while closed != name:
+                closed = stack.pop()[1]
+                open_names[closed] -= 1
             continue
         names = " ".join(filter(None, (x for m in NAMED.findall(tag["attributes"]) for x in m)))
-        inside = "article" in (open_name for open_name, *_ in stack)
-        apart = stack[-1][2] or name in APART or (name == "header" and not inside)
-        named, article = stack[-1][3:]
-        if name in ("article", "main"):
-            article = article or (tag.start(), name == "main", named)
-        elif name != "body" and sets_apart(names):
-            named = (*named, tag.start())
-        label = ".".join([name, *sorted(w for w in names.split() if not re.search(r"\d", w))])
-        stack.append((name, f"{stack[-1][1]}/{label}", apart, named, article))
-    if not stack[-1][2]:
+        holds_article = name in ("article", "main")
+        # A blank in front tells a container from a text, which begins with none.
+        label = ".".join([f" {name}", *sorted(w for w in names.split() if not re.search(r"\d", w))])
+        element = Element(
+            parent=number,
+            path=xxh64_intdigest(label, around.path),
+            depth=around.depth + 1,
+            article=around.article or (len(elements) if holds_article else 0),
+            is_main=around.is_main if around.article else name == "main",
+            apart=around.apart or name in APART or (name == "header" and not open_names["article"]),
+            named=not holds_article and name != "body" and sets_apart(names),
+        )
+        stack.append((len(elements), name))
+        open_names[name] += 1
+        elements.append(element)
+    if not elements[stack[-1][0]].apart:
         parts.append(html[at:])
-    yield from finished()
+    finish()
+    return elements, found
+
+
+def sizes(elements: list[Element], found: list[tuple[int, str]]) -> list[int]:
+    """Characters of text in and below each container."""
+    inside = [0] * len(elements)
+    for number, text in found:
+        inside[number] += len(text)
+    for number in range(len(elements) - 1, 0, -1):
+        inside[elements[number].parent] += inside[number]
+    return inside
+
+
+def blocks(html: str) -> tuple[list[Element], list[tuple[int, str]]]:
+    """A page's containers, and (container, text) of each block outside menus, notices and the like.
+
+    A name sets no element apart that holds a main element or the page's longest article, or
+    most of the text of a page without either.
+    """
+    elements, found = read_page(html)
+    if not any(element.named for element in elements):
+        return elements, found
+    inside = sizes(elements, found)
+    articles = dict.fromkeys(elements[number].article for number, _ in found if elements[number].article)
+    if articles:
+        kept = set()
+        for number in [a for a in articles if elements[a].is_main] or [max(articles, key=inside.__getitem__)]:
+            while number > 0 and number not in kept:
+                kept.add(number)
+                number = elements[number].parent
+    else:
+        kept = {number for number, size in enumerate(inside) if 2 * size > inside[0]}
+    hidden = [False]
+    for number, element in enumerate(elements[1:], 1):
+        hidden.append(hidden[element.parent] or (element.named and number not in kept))
+    return elements, [(number, text) for number, text in found if not hidden[number]]
+
+
+def numbered(hashes: Iterable[int]) -> Iterator[int]:
+    """A token for each hash that tells its first, second and later occurrences apart."""
+    seen = Counter()
+    for value in hashes:
+        yield (value + seen[value]) & MAX_LONG
+        seen[value] += 1
 
 
-def text_hash(path: str, text: str) -> str:
-    return f"{path}#{xxh64_intdigest(text):016x}"
+def text_tokens(elements: list[Element], found: list[tuple[int, str]]) -> Iterator[int]:
+    return numbered(xxh64_intdigest(text, elements[number].path) for number, text in found)
 
 
-TOKENS = pa.list_(pa.struct([("token", pa.string()), ("n", pa.int32()), ("chars", pa.int64())]))
+TOKENS = pa.list_(pa.struct([("token", pa.int64()), ("depth", pa.int32()), ("article", pa.int64()), ("chars", pa.int64())]))
 
 
 def page_tokens(html: Column) -> Column:
-    """array(struct(token, n, chars)): containers and blocks of text, how often each occurs.
+    """array(struct(token, depth, article, chars)): every occurrence of a container or block of text.
 
-    A container's token is its path, and ``chars`` the text in and below it; a block's is
-    its path and a hash of its text.  The empty path stands for the page itself.
+    A token stands for a path, or for a text at a path, and the number of the occurrence.
+    Blocks have no depth.  A container has the path of the ``article`` or main element around
+    it, 0 if there is none, and on the first of its path the ``chars`` in all of them.
     """
 
-    def tokens(page: str) -> list[tuple[str, int, int]]:
-        seen, chars = Counter(), Counter({"": 0})
-        for path, text in blocks(page):
-            seen[text_hash(path, text)] += 1
-            while path:
-                chars[path] += len(text)
-                path = path.rpartition("/")[0]
-            chars[""] += len(text)
-        return [*((token, n, 0) for token, n in seen.items()), *((path, 1, n) for path, n in chars.items())]
+    def tokens(page: str) -> list[tuple[int, int | None, int | None, int]]:
+        elements, found = blocks(page)
+        filled = [(element, size) for element, size in zip(elements, sizes(elements, found)) if size or element is PAGE]
+        chars = Counter()
+        for element, size in filled:
+            chars[element.path] += size
+        rows = [(token, None, None, 0) for token in text_tokens(elements, found)]
+        for (element, _), token in zip(filled, numbered(element.path for element, _ in filled)):
+            article = elements[element.article].path & MAX_LONG
+            rows.append((token, element.depth, article, chars.pop(element.path, 0)))
+        return rows
 
     def of_batch(pages: pa.Array) -> pa.Array:
         return pa.array([tokens(p.as_py() or "") for p in pages], TOKENS)
 
-    return F.arrow_udf(of_batch, "array<struct<token: string, n: int, chars: bigint>>")(html)
+    return F.arrow_udf(of_batch, "array<struct<token: bigint, depth: int, article: bigint, chars: bigint>>")(html)
 
 
 def host_templates(pages: DataFrame, min_pages: int = 5, min_support: float = 0.5) -> DataFrame:
     """(host, content, fixed) for hosts with a template; ``pages`` has columns host and html.
 
-    Tokens that occur equally often on the same pages form an equivalence class; the vector
-    of occurrences is summed up as one order-free hash.  A class is valid if it is on
-    ``min_pages`` different pages and on ``min_support`` of the host's.  Valid classes nest:
-    their containers are the template's frame and their blocks its ``fixed`` text, while
-    everything else fills its slots.  ``content`` is the whole article or main element around
-    the framing container that holds most of the host's text, or else the page, so that
-    headings and leads beside an inner container stay.
+    Tokens that occur on the same pages form an equivalence class; the vector of occurrences
+    is summed up as one order-free hash.  A class is valid if it is on ``min_pages`` different
+    pages and on ``min_support`` of the host's, and if it has a container: text that comes and
+    goes without one, such as a heading that many articles have, fills a slot.  Valid classes
+    nest by their containers: these are the template's frame and their blocks its ``fixed``
+    text, while everything else fills its slots.  ``content`` is the path of the whole article
+    or main element around the innermost frame that holds most of the host's text, or 0 for
+    the page, so that headings and leads beside an inner container stay.
     """
     tokens = pages.select("host", F.xxhash64("html").alias("page"), F.explode(page_tokens(F.col("html"))).alias("t"))
     vectors = tokens.distinct().groupBy("host", "t.token").agg(
         F.count("*").alias("pages"),
-        F.bit_xor(F.xxhash64("page", "t.n")).alias("vector"),
+        F.bit_xor(F.xxhash64("page")).alias("vector"),
+        F.max("t.depth").alias("depth"),
+        F.max("t.article").alias("article"),
         F.sum("t.chars").alias("chars"),
     )
     often = vectors.where(F.col("pages") >= min_pages)
-    whole = often.where("token = ''").select(F.col("host").alias("of"), F.col("pages").alias("all"), F.col("chars").alias("total"))
-    valid = often.join(whole, F.col("host").eqNullSafe(F.col("of"))).where(F.col("pages") >= min_support * F.col("all"))
-    is_text = F.col("token").contains("#")
-    classes = valid.groupBy("host", "vector").agg(
-        F.collect_list(F.when(is_text, F.col("token"))).alias("fixed"),
-        F.max(F.when(~is_text & (F.col("chars") > F.col("total") / 2), F.struct(F.length("token").alias("depth"), "token"))).alias("frame"),
+    whole = often.where("depth = 0").select(F.col("host").alias("of"), F.col("pages").alias("all"), F.col("chars").alias("total"))
+    supported = often.join(whole, F.col("host").eqNullSafe(F.col("of"))).where(F.col("pages") >= min_support * F.col("all"))
+    classes = supported.groupBy("host", "vector").agg(
+        F.count("depth").alias("containers"),
+        F.collect_list(F.when(F.col("depth").isNull(), F.col("token"))).alias("fixed"),
+        F.max(F.when(F.col("chars") > F.col("total") / 2, F.struct("depth", "article"))).alias("frame"),
     )
-    return classes.groupBy("host").agg(
-        F.regexp_extract(F.max("frame")["token"], WHOLE_ARTICLE, 1).alias("content"), F.flatten(F.collect_list("fixed")).alias("fixed")
+    return classes.where("containers > 0").groupBy("host").agg(
+        F.max("frame")["article"].alias("content"), F.flatten(F.collect_list("fixed")).alias("fixed")
     )
 
 
 def main_text(html: Column, content: Column, fixed: Column) -> Column:
     """The text of a page's slots inside ``content``, or anywhere if the page has no such part."""
 
-    def extract(page: str, root: str, known: set[str]) -> str:
-        found = list(blocks(page))
-        inner = [b for b in found if b[0] == root or b[0].startswith(root + "/")]
-        return " ".join(text for path, text in inner or found if not known or text_hash(path, text) not in known)
+    def extract(page: str, root: int, known: set[int]) -> str:
+        elements, found = blocks(page)
+        inner = [elements[elements[number].article].path & MAX_LONG == root for number, _ in found]
+        anywhere = not root or not any(inner)
+        rows = zip(found, inner, text_tokens(elements, found))
+        return " ".join(text for (_, text), inside, token in rows if (inside or anywhere) and token not in known)
 
     def of_batch(pages: pa.Array, roots: pa.Array, fixed: pa.Array) -> pa.Array:
         rows = zip(pages, roots, fixed)
-        return pa.array([extract(p.as_py() or "", r.as_py() or "", set(f.as_py() or ())) for p, r, f in rows], pa.string())
+        return pa.array([extract(p.as_py() or "", r.as_py() or 0, set(f.as_py() or ())) for p, r, f in rows], pa.string())
 
     return F.arrow_udf(of_batch, "string")(html, content, fixed)
 
@@ -210,8 +257,8 @@ def main_text(html: Column, content: Column, fixed: Column) -> Column:
 def extract_main_text(pages: DataFrame, min_pages: int = 5) -> DataFrame:
     """(page_id, url, text) for every row of ``pages`` (columns page_id, url and html).
 
-    Menus, notices, adverts, forms, comments and scripts are left out, and so is text that
-    a host repeats on half of its different pages or more.  Blocks follow in page order with
+    Menus, notices, adverts, forms, comments and scripts are left out, and so is the text of
+    the template that half of a host's different pages or more share.  Blocks follow in page order with
     one blank between them.  Pages without a url count as one host; those of a host with
     fewer than ``min_pages`` different pages are read without a template.  Null and empty
     pages have an empty text.

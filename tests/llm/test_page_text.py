@@ -1,4 +1,5 @@
 import re
+import time
 from html import unescape
 
 from marketlens.llm import jobs, page_text
@@ -12,6 +13,10 @@ def texts(found):
     return [r.text for r in found.orderBy("page_id").collect()]
 
 
+def shown(page):
+    return [text for _, text in page_text.blocks(page)[1]]
+
+
 def test_articles_of_the_tables(spark, data_root):
     table = {r.page_id: r.html for r in spark.read.parquet(f"{data_root}/sf0.01/pages.parquet").collect()}
     rows = jobs.page_main_text(spark, f"{data_root}/sf0.01").collect()
@@ -45,6 +50,30 @@ def test_fixed_text_of_a_host_is_template(spark):
     assert found[8] == "Read by thousands every day Title 8 story 8 o'clock"
 
 
+def test_text_belongs_to_the_template_only_with_a_container_of_its_own(spark):
+    # Six of eight recipes have the heading "Method"; six others of them have the box "Join us".
+    rows, wanted = [], []
+    for i in range(8):
+        heading, box = i < 6, i > 1
+        method = "<h2>Method</h2>" if heading else ""
+        page = f"<div class='top'><p>Our recipes</p></div><h1>Dish {i}</h1>{method}<p>Stir {i} times</p>"
+        rows.append((i, "http://food.example/", page + "<div class='joined'><p>Join us</p></div>" * box, None, None))
+        wanted.append(f"Dish {i} {'Method ' * heading}Stir {i} times")
+    assert texts(page_text.extract_main_text(pages(spark, rows))) == wanted
+
+
+def test_time_grows_with_the_page_however_deep_it_nests():
+    def seconds(n):
+        page = "<div class='ad'><p>x</p></ul>" * n + "<article>" + "<div>y" * n
+        start = time.process_time()
+        elements, found = page_text.blocks(page)
+        assert len(elements) == 2 * n + 2 and len(found) == 2 * n
+        return time.process_time() - start
+
+    seconds(1000)
+    assert seconds(32_000) < 40 * seconds(2000) + 1
+
+
 def test_all_parts_of_an_article_stay(spark):
     inner = "<h1>Title {0}</h1><p>lead {0}</p><div class='body'><p>{1}</p></div><div class='more'><p>end {0}</p></div>"
     frames = [f"<article>{inner}</article><div><p>teaser {{0}}</p></div>", f"<div class='post'>{inner}</div>"]
@@ -62,12 +91,12 @@ def test_names_of_wrappers_keep_the_article():
     names = ["layout with-sidebar", "no-sidebar", "post comments-open", "social-science", "sidebar", "main-nav"]
     for name in names:
         page = f"<div class='{name}'>{article}</div><div class='cookie-notice'>We use cookies</div>"
-        assert [text for _, text in page_text.blocks(page)] == ["A story"]
+        assert shown(page) == ["A story"]
     for name in names[:4]:
-        assert [text for _, text in page_text.blocks(f"<div class='{name}'>Short</div><p>A longer story</p>")] == ["Short", "A longer story"]
-    assert [text for _, text in page_text.blocks("<div class='promo'><p>Most of the text</p></div><p>Rest</p>")] == ["Most of the text", "Rest"]
+        assert shown(f"<div class='{name}'>Short</div><p>A longer story</p>") == ["Short", "A longer story"]
+    assert shown("<div class='promo'><p>Most of the text</p></div><p>Rest</p>") == ["Most of the text", "Rest"]
     comments = "<div id='comments'><article>First!</article></div>"
-    assert [text for _, text in page_text.blocks(f"<article>A whole story</article>{comments}")] == ["A whole story"]
+    assert shown(f"<article>A whole story</article>{comments}") == ["A whole story"]
 
 
 def test_odd_rows(spark):
