@@ -24,9 +24,9 @@ WORD_END = "</w>"
 # Special tokens may touch other words, only Python splits at these four controls, and it
 # alone lower-cases a final sigma: the tokenizer sees texts with such marks whole.
 SEEN_WHOLE = ("<|", "\x1c", "\x1d", "\x1e", "\x1f", "Σ")
-# Pieces of one length are numbered in this many groups, so that a very common length
-# doesn't end up in one task.
-RANK_GROUPS = 256
+# Pieces of one length are numbered in groups of about this many at most, so that a very
+# common length doesn't end up in one task: 160 MB of ids for full windows.
+PIECES_PER_GROUP = 10_000
 
 
 def whole_word_encoding(vocabulary: dict[str, int]) -> tiktoken.Encoding:
@@ -176,7 +176,8 @@ def pack(pieces: DataFrame, keys: list[str], window: int = WINDOW) -> DataFrame:
     the end may leave the last windows partly empty.
     """
     spark = pieces.sparkSession
-    group = F.pmod(F.xxhash64(*keys), F.lit(RANK_GROUPS)).cast("int")
+    groups = pieces.count() // PIECES_PER_GROUP + 1
+    group = F.pmod(F.xxhash64(*keys), F.lit(groups)).cast("int")
     sizes = pieces.groupBy("length", group.alias("__group")).agg(F.count("*").alias("n"))
     before = F.sum("n").over(Window.partitionBy("length").orderBy("__group")) - F.col("n")
     sizes = materialise(sizes.select("length", "__group", "n", before.alias("__before")), "piece-lengths")

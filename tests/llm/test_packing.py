@@ -98,6 +98,7 @@ def test_odd_rows(spark, tokenizer):
     assert packing.pack_documents(rows.where("false"), jobs.tokenizer_path()).isEmpty()
 
 
-def test_many_pieces_of_one_length(spark):
+def test_many_pieces_of_one_length(spark, monkeypatch):
+    monkeypatch.setattr(packing, "PIECES_PER_GROUP", 7)
     packed = packing.pack_documents(documents(spark, ["one two three"] * 1000), jobs.tokenizer_path(), window=10)
     assert check_places(packed.collect(), 10) == 500
