@@ -13,10 +13,11 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.llm.common import materialise
+from marketlens.llm.common import join_spread, materialise
 
 # Bytes of a removed string, if not given.
 LENGTH = 400
@@ -26,6 +27,8 @@ SEGMENT = 1 << POSITION_BITS
 # Suffixes are sorted by this many bytes before tries take over, and so many at a time.
 SHALLOW_BYTES = 16
 SUFFIXES_AT_ONCE = 1_000_000
+# Different surroundings of one anchor that one task sorts; those of others are spread.
+MAX_SURROUNDINGS = 5000
 
 RUN_FIELDS = ("anchor", "content", "start", "count")
 BASE = 0x9E3779B97F4A7C15
@@ -195,6 +198,40 @@ def sort_stretches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[p
         yield sorted_out()
 
 
+def string_hashes(stretch: Column, length: int) -> Column:
+    """array(long): a hash of each ``length``-byte string of a binary column, by its start."""
+
+    def of_batch(stretches: pa.Array) -> pa.Array:
+        sizes = pc.binary_length(stretches).to_numpy()
+        counts = sizes - length + 1
+        ends = np.cumsum(counts)
+        inside = np.arange(counts.sum()) - np.repeat(ends - counts, counts)
+        start = np.repeat(np.cumsum(sizes) - sizes, counts) + inside
+        data = np.frombuffer(b"".join(stretches.to_pylist()), np.uint8)
+        return pa.ListArray.from_arrays(np.r_[0, ends].astype(np.int32), pa.array(Hashes(data).of(start, length).view(np.int64)))
+
+    return F.arrow_udf(of_batch, "array<bigint>")(stretch)
+
+
+def match_spread(stretches: DataFrame, length: int) -> DataFrame:
+    """What ``sort_stretches`` finds, for anchors with too many surroundings for one task.
+
+    Their strings are dealt over all tasks by hash and counted.  This moves more data than
+    sorting suffixes, but no task holds more than its share, whatever a single anchor has.
+    """
+    strings = stretches.select("anchor", "content", F.posexplode(string_hashes(F.col("bytes"), length)).alias("at", "hash"))
+    strings = materialise(strings, "strings")
+    several = strings.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
+    found = join_spread(strings, several, "hash", "content")
+    run = F.col("at") - F.row_number().over(Window.partitionBy("anchor", "content").orderBy("at"))
+    return (
+        found.withColumn("run", run)
+        .groupBy("anchor", "content", "run")
+        .agg(F.min("at").cast("long").alias("first"), F.count("*").alias("count"))
+        .drop("run")
+    )
+
+
 def cut(text: Column, removed: Column, length: int) -> Column:
     """struct(kept, n_removed, n_spans): ``text`` without the strings that start in ``removed``."""
     kind = pa.struct([("kept", pa.binary()), ("n_removed", pa.int64()), ("n_spans", pa.int64())])
@@ -225,8 +262,9 @@ def remove_repeated_passages(documents: DataFrame, length: int = LENGTH) -> Data
     is not looked at again.  ``kept`` holds the remaining bytes and ``n_spans`` counts the
     removed stretches.  Null texts count as empty; a repeated row repeats its whole text.
 
-    Stretches of text with equal content are reduced to one before suffixes are sorted, and
-    a task holds the different surroundings of one anchor, some 1.4 ``length`` bytes each.
+    Stretches of text with equal content are reduced to one before suffixes are sorted.  A task
+    holds the different surroundings of one anchor, some 1.4 ``length`` bytes each; beyond
+    MAX_SURROUNDINGS of them, strings are matched by hash over all tasks instead.
     """
     text = F.col("text").cast("binary")
     key = [F.col("doc_id").alias("of"), F.xxhash64("text").alias("page")]
@@ -240,17 +278,25 @@ def remove_repeated_passages(documents: DataFrame, length: int = LENGTH) -> Data
     shared = per_anchor.where("different > 1 OR most > 1")
     stretches = materialise(stretches.join(shared, "anchor").drop("most"), "stretches")
 
-    to_read = stretches.where("different > 1").groupBy("place.of", "place.page").agg(
-        F.collect_list(F.struct("anchor", "content", "place.start", "place.count")).alias("reads")
-    )
     same = F.col("doc_id").eqNullSafe(F.col("of")) & (F.xxhash64("text") == F.col("page"))
-    # Of repeated rows only one is read.
-    read = documents.select("doc_id", "text").join(to_read, same).select(text.alias("bytes"), F.explode("reads").alias("r"))
-    size = (F.col("r.count") + length - 1).cast("int")
-    read = read.select("r.anchor", "r.content", F.substring("bytes", F.col("r.start").cast("int") + 1, size).alias("bytes"))
-    sorted_ = read.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
+
+    def read(wanted: DataFrame) -> DataFrame:
+        places = wanted.groupBy("place.of", "place.page").agg(
+            F.collect_list(F.struct("anchor", "content", "place.start", "place.count")).alias("reads")
+        )
+        rows = documents.select("doc_id", "text").join(places, same)
+        # Repeated rows are read once each, which adds no repeat: all their strings are repeats already.
+        rows = rows.select(text.alias("bytes"), F.explode("reads").alias("r"))
+        size = (F.col("r.count") + length - 1).cast("int")
+        return rows.select("r.anchor", "r.content", F.substring("bytes", F.col("r.start").cast("int") + 1, size).alias("bytes"))
+
+    few = read(stretches.where(f"different BETWEEN 2 AND {MAX_SURROUNDINGS}"))
+    sorted_ = few.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
         lambda batches: sort_stretches(batches, length), "anchor long, content long, first long, count long"
     )
+    many = stretches.where(f"different > {MAX_SURROUNDINGS}")
+    if not many.isEmpty():
+        sorted_ = sorted_.union(match_spread(read(many), length))
     whole = stretches.where("copies > 1").selectExpr("anchor", "content", "0L AS first", "place.count AS count")
     repeated = materialise(whole.union(sorted_), "repeated").withColumnRenamed("count", "n")
 

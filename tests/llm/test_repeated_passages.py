@@ -25,9 +25,10 @@ def result(rows):
     return [(r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in rows.orderBy("doc_id").collect()]
 
 
-@pytest.mark.parametrize("length", [40, 60])
-def test_matches_a_plain_search(spark, monkeypatch, length):
+@pytest.mark.parametrize("length, surroundings", [(40, 5000), (60, 5000), (40, 1), (60, 6)])
+def test_matches_a_plain_search(spark, monkeypatch, length, surroundings):
     monkeypatch.setattr(passages, "SUFFIXES_AT_ONCE", 300)
+    monkeypatch.setattr(passages, "MAX_SURROUNDINGS", surroundings)
     rng = random.Random(length)
     made_up = lambda n, letters="abcdé ": "".join(rng.choices(letters, k=n))
     shared = [made_up(n) for n in (30, 45, 61, 90, 200, 400)]
