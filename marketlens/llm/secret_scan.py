@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
@@ -44,6 +46,11 @@ LEAST_ORDER_SCORE = 2.0
 MATCHES_PER_BLOCK = 256
 
 
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, however often that mentions the value."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def located(text: Column, pattern: str, group: int = 0) -> Column:
     """array(struct(start, end, value)) of all matches, leftmost first, in code points."""
     gaps = F.transform(F.split(text, pattern, -1), F.length)
@@ -60,13 +67,15 @@ def located(text: Column, pattern: str, group: int = 0) -> Column:
         return F.struct(end.alias("at"), F.array_append(done["found"], found).cast(kind).alias("found"))
 
     # Places are counted from the start of a block of matches first, then from the text's.
-    number = F.greatest(F.ceil(F.size(hits) / MATCHES_PER_BLOCK).cast("int"), F.lit(1))
-    blocks = F.transform(
-        F.sequence(F.lit(0), number - 1),
-        lambda i: F.aggregate(
-            F.slice(zipped, i * MATCHES_PER_BLOCK + 1, F.least(F.size(hits) - i * MATCHES_PER_BLOCK, F.lit(MATCHES_PER_BLOCK))), start, extend
-        ),
-    )
+    def in_blocks(matches: Column) -> Column:
+        size = F.size(matches) - 1  # the last gap is followed by no match
+        number = F.greatest(F.ceil(size / MATCHES_PER_BLOCK).cast("int"), F.lit(1))
+
+        def block(i: Column) -> Column:
+            first = i * MATCHES_PER_BLOCK
+            return F.aggregate(F.slice(matches, first + 1, F.least(size - first, F.lit(MATCHES_PER_BLOCK))), start, extend)
+
+        return F.transform(F.sequence(F.lit(0), number - 1), block)
 
     def shift(done: Column, block: Column) -> Column:
         return F.struct((done["at"] + block["at"]).alias("at"), F.array_append(done["starts"], done["at"]).cast("array<int>").alias("starts"))
@@ -78,7 +87,11 @@ def located(text: Column, pattern: str, group: int = 0) -> Column:
         )
 
     none = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts"))
-    return F.flatten(F.zip_with(blocks, F.aggregate(blocks, none, shift, lambda done: done["starts"]), moved))
+
+    def joined(blocks: Column) -> Column:
+        return F.flatten(F.zip_with(blocks, F.aggregate(blocks, none, shift, lambda done: done["starts"]), moved))
+
+    return computed_once(computed_once(zipped, in_blocks), joined)
 
 
 def kind_spans(kind: str, found: Column) -> Column:
