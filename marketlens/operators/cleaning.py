@@ -3,9 +3,10 @@
 Cleaning a table is three steps, in this order: keep the analytic columns
 (projection first, so rows that differ only in a dropped column become equal),
 drop rows where any kept value is missing, then keep one copy of each distinct
-row.  The row-level distinct is a two-phase hash aggregate: copies collapse
-map-side before the shuffle, so even a group of copies holding a large share of
-a table costs one row per map task on the wire.
+row.  On its own, the row-level distinct is a two-phase hash aggregate: copies
+collapse map-side before the shuffle.  Tables that are joined by order afterwards
+are dealt by order first (:func:`distinct_by`): equal rows then meet in one
+partition, and neither the distinct nor the joins move them again.
 """
 
 from __future__ import annotations
@@ -49,9 +50,22 @@ def drop_duplicate_rows(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
+def distinct_by(df: DataFrame, key: str) -> DataFrame:
+    """One copy of each distinct row, with all rows of a ``key`` in one partition.
+
+    Joins and groupings on ``key`` that follow need no further shuffle.
+    """
+    return drop_duplicate_rows(df.repartition(key))
+
+
+def complete_rows(df: DataFrame, table: str) -> DataFrame:
+    """The analytic columns of the rows that lack none of them; repeated rows stay."""
+    return drop_null_rows(select_required_columns(df, table))
+
+
 def clean_table(df: DataFrame, table: str) -> DataFrame:
     """Projection, null removal and row-level distinct of one input table."""
-    return drop_duplicate_rows(drop_null_rows(select_required_columns(df, table)))
+    return drop_duplicate_rows(complete_rows(df, table))
 
 
 def missing_value(table: str, column: str) -> Column:
@@ -72,7 +86,11 @@ def incomplete_row(table: str) -> Column:
 
 @dataclass(frozen=True)
 class CleanTables:
-    """The cleaned inputs; each is the distinct set of complete projected rows."""
+    """The cleaned inputs; each is the distinct set of complete projected rows.
+
+    ``order_rows`` still holds repeated rows, for joins on another key than the order: the joined
+    rows are made distinct when they are dealt by order.
+    """
 
     orders: DataFrame
     items: DataFrame
@@ -80,6 +98,7 @@ class CleanTables:
     payments: DataFrame
     products: DataFrame
     reviews: DataFrame
+    order_rows: DataFrame
 
     BY_TABLE = {
         "shop_orders": "orders",
@@ -95,13 +114,15 @@ class CleanTables:
 
 
 def clean_all(raw: RawTables) -> CleanTables:
+    orders = complete_rows(raw.shop_orders, "shop_orders")
     return CleanTables(
-        orders=clean_table(raw.shop_orders, "shop_orders"),
-        items=clean_table(raw.order_items, "order_items"),
+        orders=distinct_by(orders, "order_id"),
+        items=distinct_by(complete_rows(raw.order_items, "order_items"), "order_id"),
         customers=clean_table(raw.shop_customers, "shop_customers"),
-        payments=clean_table(raw.order_payments, "order_payments"),
+        payments=distinct_by(complete_rows(raw.order_payments, "order_payments"), "order_id"),
         products=clean_table(raw.products, "products"),
-        reviews=clean_table(raw.order_reviews, "order_reviews"),
+        reviews=distinct_by(complete_rows(raw.order_reviews, "order_reviews"), "order_id"),
+        order_rows=orders,
     )
 
 

@@ -37,7 +37,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.money import TOTAL, money
-from marketlens.operators.cleaning import CleanTables, clean_all
+from marketlens.operators.cleaning import CleanTables, clean_all, distinct_by
 from marketlens.operators.features import add_order_features
 from marketlens.operators.joins import (
     join_customers_orders,
@@ -183,7 +183,7 @@ class OrderModel:
     @cached_property
     def kept_orders(self) -> DataFrame:
         """Clean order rows of known customers."""
-        return join_customers_orders(self.clean.customers, self.clean.orders)
+        return distinct_by(join_customers_orders(self.clean.customers, self.clean.order_rows), "order_id")
 
     @cached_property
     def order_lines(self) -> DataFrame:

@@ -97,3 +97,8 @@ def test_hot_product_join_is_split_and_results_hold(spark, data_root):
     assert "skew=true" in plan
     assert lines == base_lines
     assert sellers == base_sellers
+
+
+def test_tables_joined_by_order_are_shuffled_once(model):
+    joined = model.clean.payments.join(model.clean.reviews.hint("merge"), "order_id")
+    assert _plan(joined).count("Exchange hashpartitioning") == 2
