@@ -7,12 +7,14 @@ from the stored ones.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators.incremental import combine, restrict_to_days, touched_days
 from marketlens.operators.model import OrderModel
-from marketlens.session import path_exists
+from marketlens.session import names_in
 from marketlens.sources.tables import RawTables
 
 MONTH = "month"
@@ -34,26 +36,36 @@ def read_months(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _stored_months(spark: SparkSession, path: str) -> list:
+    names = [name.partition("=") for name in names_in(spark, path)]
+    return sorted(dt.date.fromisoformat(value) for column, _, value in names if column == MONTH)
+
+
+def _write_months(rows: DataFrame, path: str) -> None:
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(path)
+
+
 def write_changed_months(spark: SparkSession, path: str, enriched: DataFrame) -> list:
     """Store the months of ``enriched`` that differ from those at ``path``; returns them, sorted.
 
     ``enriched`` must hold all rows of its months.  Other months keep their files.  A write that
     fails may leave months missing; the same call then finds that they differ and writes them.
+    The rows are joined once: the first write compares nothing, later ones keep them meanwhile.
     """
     rows = enriched.withColumn(MONTH, _month("order_date"))
-    changed = _contents(rows)
-    if path_exists(spark, path) and not (stored := read_months(spark, path)).isEmpty():
-        changed = changed.join(_contents(stored), changed.columns, "left_anti")
-    months = sorted(r[MONTH] for r in changed.select(MONTH).collect())  # one row a month
-    if months:
-        (
-            rows.where(F.col(MONTH).isin(months))
-            .repartition(MONTH, F.pmod(F.xxhash64("order_id"), F.lit(8)))  # a few files a month
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(MONTH)
-            .parquet(path)
-        )
+    rows = rows.repartition(MONTH, F.pmod(F.xxhash64("order_id"), F.lit(8)))  # a few files a month
+    if not _stored_months(spark, path):
+        _write_months(rows, path)
+        return _stored_months(spark, path)
+    rows.persist()
+    try:
+        new = _contents(rows)
+        changed = new.join(_contents(read_months(spark, path)), new.columns, "left_anti")
+        months = sorted(r[MONTH] for r in changed.select(MONTH).collect())  # one row a month
+        if months:
+            _write_months(rows.where(F.col(MONTH).isin(months)), path)
+    finally:
+        rows.unpersist()
     return months
 
 

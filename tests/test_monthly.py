@@ -9,6 +9,7 @@ from marketlens.operators.model import OrderModel
 from marketlens.schemas import INPUT_TABLES
 from marketlens.sources.tables import RawTables, load_raw_tables
 from tests.compare import assert_rows_equal
+from tests.fixtures import micro_tables
 
 
 def _files(path):
@@ -37,3 +38,11 @@ def test_late_rows_rewrite_only_their_months(spark, data_root, scratch):
     assert _files(path) == after
     one = monthly.read_months(spark, path).where(F.col("month") == reviewed.order_date.replace(day=1))
     assert "PartitionFilters: [isnotnull(month" in one._jdf.queryExecution().executedPlan().toString()
+
+
+def test_first_write_compares_nothing(spark, scratch, monkeypatch):
+    monkeypatch.setattr(monthly, "_contents", None)
+    enriched = OrderModel.from_raw(micro_tables(spark)).enriched
+    months = monthly.write_changed_months(spark, f"{scratch}/lines", enriched)
+    assert months == sorted({r.order_date.replace(day=1) for r in enriched.collect()})
+    assert monthly.read_months(spark, f"{scratch}/lines").count() == enriched.count()
