@@ -16,7 +16,8 @@ HISTORY_WEEKS = 8
 
 def daily_category_sales(model: OrderModel) -> DataFrame:
     """(product_category_name, day, orders, revenue): each delivered order and line once a category."""
-    days = model.rollup_exact.groupBy("order_id").agg(F.min("order_date").alias("day"))
+    # The weighted lines are those of orders with rollup rows, so the order rows tell their days.
+    days = model.delivered_orders.groupBy("order_id").agg(F.min("order_date").alias("day"))
     lines = model.weighted_lines.groupBy("order_id", SERIES).agg(F.sum("price_m").cast(TOTAL).alias("revenue"))
     return lines.join(days, "order_id").groupBy(SERIES, "day").agg(
         F.count("*").alias("orders"), F.sum("revenue").cast("double").alias("revenue")
@@ -33,6 +34,7 @@ def forecast_sales(sales: DataFrame, weeks: int = 4, last_day: dt.date | None =
     categories sell too little for a weekly pattern of their own.  A category without sales in
     those weeks is expected to sell nothing.
     """
+    sales = sales.persist()  # a row for each category and day, read three times
     if last_day is None:
         last_day = sales.agg(F.max("day")).first()[0]
     last = F.lit(last_day).cast("date")  # null if there are no sales, and then nothing is expected

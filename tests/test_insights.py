@@ -1,6 +1,7 @@
 """Dashboard cube, baskets, buyer scores, routes and words against DuckDB, and forecasts on held-out weeks."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from marketlens.operators import forecast, insights
 from marketlens.operators.model import OrderModel
@@ -56,3 +57,9 @@ def test_no_sales_no_forecast(spark):
     sales = forecast.daily_category_sales(OrderModel.from_raw(micro_tables(spark)))
     assert forecast.forecast_sales(sales.limit(0)).count() == 0
     assert forecast.forecast_sales(sales).count() == 28 * 2
+
+
+def test_forecast_computes_the_sales_once(spark):
+    sales = forecast.daily_category_sales(OrderModel.from_raw(micro_tables(spark)))
+    forecast.forecast_sales(sales)
+    assert sales.is_cached
