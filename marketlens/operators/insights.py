@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.money import TOTAL, half_up, money
 from marketlens.functions.scores import parse_score
+from marketlens.operators.cleaning import distinct_by
 from marketlens.operators.model import LINE_COLUMNS, OrderModel
 
 CUBE = ["month", "customer_state", "product_category_name"]
@@ -38,13 +39,13 @@ def distinct_subtotals(entities: DataFrame, key: list[str], values: dict[str, Co
     ``entities`` has the ``key`` columns and those of ``CUBE``, a row for each cell that an entity
     belongs to.  Nearly all belong to one cell.  They are summed per cell first, and subtotals
     are made from the few sums.  Only entities in several cells are followed into every subtotal,
-    where each still counts once.
+    where each still counts once.  Nothing but sums is shuffled for the first kind if
+    ``entities`` is dealt by a column of the key.
     """
-    entities = entities.select(*key, *CUBE).distinct()
-    cell = F.struct(*CUBE)
-    spread = entities.groupBy(*key).agg(F.min(cell).alias("cell"), F.max(cell).alias("last"))
-    single = spread.where("cell = last").select(*key, "cell.*")
-    several = entities.join(spread.where("cell != last").select(*key), key, "left_semi")
+    cells = F.count("*").over(Window.partitionBy(*key)).alias("cells")
+    entities = entities.select(*key, *CUBE).distinct().select("*", cells)
+    single = entities.where("cells = 1").drop("cells")
+    several = entities.where("cells > 1").drop("cells")
     sums = [v.alias(name) for name, v in values.items()]
     per_cell = _subtotals(single.groupBy(*CUBE).agg(*sums))
     in_several = _subtotals(several).distinct().groupBy(*CUBE, "grain").agg(*sums)
@@ -59,19 +60,19 @@ def sales_dashboard_cube(model: OrderModel, customers: DataFrame) -> DataFrame:
     ``customers`` is the raw customers table; an order belongs to every person and state listed
     for its account.
     """
-    persons = customers.select("customer_id", "customer_unique_id", "customer_state").distinct()
+    persons = distinct_by(customers.select("customer_id", "customer_unique_id", "customer_state"), "customer_id")
     month = F.trunc("order_purchase_timestamp", "month").cast("date").alias("month")
     placed = model.delivered_orders.select("order_id", "customer_id", month).join(persons, "customer_id")
-    placed = placed.select("order_id", "month", "customer_unique_id", "customer_state").distinct()
+    placed = distinct_by(placed.select("order_id", "month", "customer_unique_id", "customer_state"), "order_id")
     lines = model.weighted_lines.select(*LINE_COLUMNS)
     sold = lines.select("order_id", "product_category_name").distinct().join(placed, "order_id")
     cells = sold.select("order_id", *CUBE).distinct()
 
     parts = [
         distinct_subtotals(cells, ["order_id"], {"orders": _rows()}),
-        distinct_subtotals(sold, ["customer_unique_id"], {"buyers": _rows()}),
+        distinct_subtotals(sold.repartition("customer_unique_id"), ["customer_unique_id"], {"buyers": _rows()}),
         distinct_subtotals(
-            lines.join(cells, ["order_id", "product_category_name"]), ITEM,
+            lines.join(placed.select("order_id", "month", "customer_state").distinct(), "order_id"), ITEM,
             {"item_lines": _rows(), "revenue": F.sum(money("price")).cast(TOTAL)},
         ),
         distinct_subtotals(

@@ -63,3 +63,11 @@ def test_forecast_computes_the_sales_once(spark):
     sales = forecast.daily_category_sales(OrderModel.from_raw(micro_tables(spark)))
     forecast.forecast_sales(sales)
     assert sales.is_cached
+
+
+def test_subtotals_of_rows_dealt_by_key_shuffle_only_sums(spark):
+    rows = [("a", "m1", "s", "c"), ("a", "m1", "s", "d"), ("b", "m1", "s", "c")]
+    cells = spark.createDataFrame(rows, ["order_id", *insights.CUBE]).repartition("order_id")
+    totals = insights.distinct_subtotals(cells, ["order_id"], {"orders": F.count("*")})
+    assert "Join" not in totals._jdf.queryExecution().executedPlan().toString()
+    assert totals.where("grain = 0").agg(F.sum("orders")).first()[0] == 2
