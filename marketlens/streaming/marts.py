@@ -1,10 +1,11 @@
 """All eleven marts kept up to date while the six raw tables arrive as streams.
 
 Rows of one table may come long before or after those they join.  Each micro-batch therefore
-stores its rows, finds the orders they can change, and joins only those orders anew from all rows
-so far.  Two tables carry the result from batch to batch: the rollup rows, from which the touched
-orders are replaced, and the totals by product, category and seller, from which the touched
-orders' earlier share is subtracted.  The marts are read off these two.
+stores its rows, and beside them what they add to two joined tables: the delivered orders of known
+customers and the item lines of known products.  Only orders with new rows are then put together
+anew, from all their rows so far.  Two more tables carry the result from batch to batch: the rollup
+rows and the weighted lines, in which the touched orders are replaced.  The marts are read off
+these two.
 
 Every batch is published as one release (see :mod:`marketlens.operators.releases`), numbered after
 the batch.  A batch that runs again after a failure either finds its release and does nothing, or
@@ -20,22 +21,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marketlens.functions.money import TOTAL
-from marketlens.operators.incremental import touched_orders
+from marketlens.operators.cleaning import complete_rows, distinct_by
+from marketlens.operators.joins import join_customers_orders, join_products
 from marketlens.operators.marts import MARTS
-from marketlens.operators.model import TOTAL_COLUMNS, OrderModel
+from marketlens.operators.model import LINE_COLUMNS, OrderModel, delivered_totals, filter_delivered
 from marketlens.operators.releases import mark_released, new_release_folder, released
 from marketlens.schemas import ANALYTIC_COLUMNS, INPUT_TABLES
 from marketlens.session import delete_folder
 from marketlens.sources.sinks import ParquetTableSink
-from marketlens.sources.tables import RawTables
 from marketlens.streaming.runner import start
 from marketlens.streaming.sources import layout_schema, stream_table
 
 BATCH = "_batch"
 ROLLUP = "_rollup_rows"
+LINES = "_weighted_lines"
 TOTALS = "_delivered_totals"
-TOUCHED = "_touched_orders"
+
+# Joined rows that are stored with each batch, and their columns.
+KNOWN_ORDERS = "known_orders"
+KNOWN_LINES = "known_lines"
+STORED_COLUMNS = {
+    **ANALYTIC_COLUMNS,
+    KNOWN_ORDERS: ANALYTIC_COLUMNS["shop_orders"],
+    KNOWN_LINES: tuple(LINE_COLUMNS),
+}
 
 
 @dataclass(frozen=True)
@@ -47,6 +56,23 @@ class CarriedTables:
     weighted_lines: None = None
 
 
+@dataclass(frozen=True)
+class OrderRows:
+    """The clean tables that the order model still joins once orders and lines are known."""
+
+    payments: DataFrame
+    reviews: DataFrame
+
+
+class KnownOrderModel(OrderModel):
+    """The order model over orders and lines that have met their customers and products."""
+
+    def __init__(self, orders: DataFrame, lines: DataFrame, payments: DataFrame, reviews: DataFrame):
+        super().__init__(OrderRows(distinct_by(payments, "order_id"), distinct_by(reviews, "order_id")))
+        self.kept_orders = distinct_by(orders, "order_id")
+        self.lines = distinct_by(lines, "order_id")
+
+
 def arriving_rows(
     spark: SparkSession, landing: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -58,45 +84,52 @@ def arriving_rows(
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), streams)
 
 
+def _store(rows: DataFrame, batch_id: int, store: str, table: str) -> None:
+    target = f"{store}/{table}/{BATCH}={batch_id}"
+    rows.write.mode("overwrite").option("compression", "zstd").parquet(target)
+
+
 def store_rows(batch: DataFrame, batch_id: int, store: str) -> None:
     """Write each table's rows to a folder of this batch, replacing what a failed try has left."""
     batch.persist()
     try:
         for table in INPUT_TABLES:
-            rows = batch.where(F.col(table).isNotNull()).select(f"{table}.*")
-            rows.write.mode("overwrite").parquet(f"{store}/{table}/{BATCH}={batch_id}")
+            _store(batch.where(F.col(table).isNotNull()).select(f"{table}.*"), batch_id, store, table)
     finally:
         batch.unpersist()
 
 
-def stored_rows(spark: SparkSession, store: str, batches: str) -> RawTables:
-    """The stored rows of the batches that satisfy the condition ``batches``."""
-    tables = {}
-    for table in INPUT_TABLES:
-        known = layout_schema(table)
-        schema = ", ".join(f"`{c}` {known[c].dataType.simpleString()}" for c in ANALYTIC_COLUMNS[table])
-        rows = spark.read.schema(f"{schema}, {BATCH} long").parquet(f"{store}/{table}")
-        tables[table] = rows.where(f"{BATCH} {batches}").drop(BATCH)
-    return RawTables(**tables)
+def stored_rows(spark: SparkSession, store: str, table: str, batches: str) -> DataFrame:
+    """The stored rows of the batches that satisfy the condition ``batches``.
+
+    Rows of raw tables come without those that lack a value.
+    """
+    types = {c.name: c.dataType.simpleString() for t in INPUT_TABLES for c in layout_schema(t)}
+    schema = ", ".join(f"`{c}` {types[c]}" for c in STORED_COLUMNS[table])
+    rows = spark.read.schema(f"{schema}, {BATCH} long").parquet(f"{store}/{table}")
+    rows = rows.where(f"{BATCH} {batches}").drop(BATCH)
+    return complete_rows(rows, table) if table in INPUT_TABLES else rows
 
 
-def rows_of_orders(raw: RawTables, orders: DataFrame) -> RawTables:
-    """All rows that the marts join for the given orders."""
-    kept = {
-        table: raw.get(table).join(orders, "order_id", "left_semi")
-        for table in ("shop_orders", "order_items", "order_payments", "order_reviews")
-    }
-    customers = raw.shop_customers.join(kept["shop_orders"].select("customer_id"), "customer_id", "left_semi")
-    products = raw.products.join(kept["order_items"].select("product_id"), "product_id", "left_semi")
-    return RawTables(**kept, shop_customers=customers, products=products)
+def store_known_rows(spark: SparkSession, batch_id: int, store: str) -> None:
+    """Store the orders and lines that are known since this batch.
+
+    New orders meet all customers so far, and earlier orders the new customers; likewise lines and
+    products.  Customers and products that only come again bring nothing new.
+    """
+    def rows(table: str, batches: str) -> DataFrame:
+        return stored_rows(spark, store, table, f"{batches} {batch_id}")
 
+    customers = rows("shop_customers", "=").join(rows("shop_customers", "<"), "customer_id", "left_anti")
+    orders = join_customers_orders(rows("shop_customers", "<="), filter_delivered(rows("shop_orders", "=")))
+    late = join_customers_orders(customers, filter_delivered(rows("shop_orders", "<")))
+    _store(orders.unionByName(late), batch_id, store, KNOWN_ORDERS)
 
-def _changed_totals(earlier: DataFrame | None, before: DataFrame, after: DataFrame) -> DataFrame:
-    lost = before.select("dimension", "key", *[(-F.col(c)).alias(c) for c in TOTAL_COLUMNS])
-    parts = [after, lost] if earlier is None else [earlier, after, lost]
-    types = dict(after.dtypes)
-    sums = [F.sum(c).cast(TOTAL if c in ("price_sum", "freight_sum") else types[c]).alias(c) for c in TOTAL_COLUMNS]
-    return reduce(DataFrame.unionByName, parts).groupBy("dimension", "key").agg(*sums).where("rows > 0")
+    columns = list(ANALYTIC_COLUMNS["products"])
+    products = distinct_by(rows("products", "=").join(rows("products", "<"), columns, "left_anti"), "product_id")
+    lines = join_products(rows("order_items", "="), distinct_by(rows("products", "<="), "product_id"))
+    late = join_products(rows("order_items", "<"), products)
+    _store(lines.unionByName(late).select(*LINE_COLUMNS), batch_id, store, KNOWN_LINES)
 
 
 def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store: str, output: str) -> str | None:
@@ -108,21 +141,32 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store: str
     if number > batch_id:
         return None
     store_rows(batch, batch_id, store)
-    folder = new_release_folder(output)
-    tables = ParquetTableSink(folder)
-    everything = stored_rows(spark, store, f"<= {batch_id}")
-    tables.write(TOUCHED, touched_orders(everything, stored_rows(spark, store, f"= {batch_id}")))
-    touched = tables.read(spark, TOUCHED)
-    after = OrderModel.from_raw(rows_of_orders(everything, touched))
-    before = OrderModel.from_raw(rows_of_orders(stored_rows(spark, store, f"< {batch_id}"), touched))
-
-    rollup, totals = after.rollup_exact, None
+    store_known_rows(spark, batch_id, store)
+    parts = (KNOWN_ORDERS, KNOWN_LINES, "order_payments", "order_reviews")
+    rows = [stored_rows(spark, store, table, f"<= {batch_id}") for table in parts]
+    kept = []
     if current is not None:
-        carried = ParquetTableSink(current)
-        rollup = carried.read(spark, ROLLUP).join(touched, "order_id", "left_anti").unionByName(rollup)
-        totals = carried.read(spark, TOTALS)
-    tables.write(ROLLUP, rollup)
-    tables.write(TOTALS, _changed_totals(totals, before.delivered_totals, after.delivered_totals))
+        new = [stored_rows(spark, store, table, f"= {batch_id}").select("order_id") for table in parts]
+        touched = reduce(DataFrame.unionAll, new).distinct()
+        kept.append(touched)
+        rows = [part.join(touched, "order_id", "left_semi") for part in rows]
+    model = KnownOrderModel(*rows)
+    kept += [model.delivered_orders, model.clean.payments, model.clean.reviews, model.weighted_lines]
+
+    folder = new_release_folder(output)
+    tables = ParquetTableSink(folder, "zstd")
+    for df in kept:
+        df.persist()
+    try:
+        for name, fresh in ((LINES, model.weighted_lines), (ROLLUP, model.rollup_exact)):
+            if current is not None:
+                earlier = ParquetTableSink(current).read(spark, name)
+                fresh = earlier.join(touched, "order_id", "left_anti").unionByName(fresh)
+            tables.write(name, fresh)
+    finally:
+        for df in kept:
+            df.unpersist()
+    tables.write(TOTALS, delivered_totals(tables.read(spark, LINES)))
 
     carried = CarriedTables(tables.read(spark, ROLLUP), tables.read(spark, TOTALS))
     for name, build in MARTS.items():

@@ -77,6 +77,22 @@ def test_any_order_of_arrival_gives_the_batch_marts(spark, data_root, scratch, a
     assert_marts_equal(spark, f"{scratch}/marts", OrderModel.from_raw(raw))
 
 
+def test_a_batch_joins_its_orders_once_and_repeated_rows_add_nothing(spark, scratch, monkeypatch):
+    raw, built, init = micro_tables(spark), [], OrderModel.__init__
+    monkeypatch.setattr(OrderModel, "__init__", lambda self, *args: built.append(self) or init(self, *args))
+    store, marts = f"{scratch}/rows", f"{scratch}/marts"
+    first = _arriving(raw, lambda table: F.lit(True))
+    # Customers and products come again, as in a source that sends them whole every time.
+    again = _arriving(raw, lambda table: F.lit(table in ("shop_customers", "products")))
+    for number, batch in enumerate((first, again)):
+        streamed.apply_batch(spark, batch, number, store, marts)
+    assert len(built) == 2
+    for table in (streamed.KNOWN_ORDERS, streamed.KNOWN_LINES):
+        assert streamed.stored_rows(spark, store, table, "= 0").count() > 0
+        assert streamed.stored_rows(spark, store, table, "= 1").count() == 0
+    assert_marts_equal(spark, marts, OrderModel.from_raw(raw))
+
+
 def test_stream_goes_on_where_it_stopped(spark, scratch):
     raw = micro_tables(spark)
     args = (spark, f"{scratch}/landing", f"{scratch}/marts", f"{scratch}/checkpoint")
