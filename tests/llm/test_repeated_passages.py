@@ -1,6 +1,8 @@
 import random
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from marketlens.llm import repeated_passages as passages
@@ -56,6 +58,39 @@ def test_texts_longer_than_a_segment():
     assert (found["start"][1:] == found["start"][:-1] + found["count"][:-1]).all()
 
 
+def near_copies(rng, anchors, copies):
+    """Made-up stretches of 550 bytes; those of an anchor differ in one byte each."""
+    rows = []
+    for anchor in range(anchors):
+        text = bytes(rng.choices(b"abcdefgh", k=550))
+        for _ in range(copies):
+            at = rng.randrange(550)
+            rows.append((anchor, len(rows), text[:at] + b"#" + text[at + 1 :]))
+    return pa.record_batch([pa.array(c) for c in zip(*rows)], ["anchor", "content", "bytes"])
+
+
+def test_sorts_no_more_suffixes_at_once_than_allowed(monkeypatch):
+    sizes = []
+    search = passages.repeated_suffixes
+    monkeypatch.setattr(passages, "repeated_suffixes", lambda data, start, *a: sizes.append(start.size) or search(data, start, *a))
+    monkeypatch.setattr(passages, "SUFFIXES_AT_ONCE", 4000)
+    list(passages.sort_stretches(iter([near_copies(random.Random(1), 10, 20)]), 400))
+    assert sum(sizes) == 10 * 20 * 151
+    assert max(sizes) <= 4000
+
+
+def test_memory_of_one_large_anchor():
+    batch = near_copies(random.Random(2), 1, 2000)
+    passages.powers(2 * passages.SEGMENT)
+    tracemalloc.start()
+    try:
+        list(passages.sort_stretches(iter([batch]), 400))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 120 * 2000 * 151  # bytes for each suffix
+
+
 def test_odd_rows(spark):
     rows = odd_documents(spark)
     got = result(passages.remove_repeated_passages(rows.where("doc_id IS NOT NULL")))
